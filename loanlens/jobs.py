@@ -12,9 +12,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from loanlens.functions import measures, rules
-from loanlens.operators import gold, reports, silver, star
-from loanlens.plans import layers
-from loanlens.session import read_table
+from loanlens.operators import analytics, audit, checks, gold, models, profiling, reports, silver, star
+from loanlens.plans import dashboard, incremental, ingest, layers, publish
+from loanlens.session import read_table, scratch_dir
+from loanlens.sources import landing
+from loanlens.streaming import bronze as stream
 
 AS_OF = rules.DEFAULT_AS_OF
 
@@ -199,3 +201,244 @@ def filter_options(spark: SparkSession, folder: str) -> DataFrame:
         "term_months")
     return reports.filter_options(stg)
 
+
+
+def filtered_kpis_per_request(spark: SparkSession, folder: str) -> DataFrame:
+    return dashboard.filtered_kpis_per_request(_star(spark, folder),
+                                               read_table(spark, folder, "report_filters"))
+
+
+def filtered_portfolio(spark: SparkSession, folder: str, request_id: int | None = None) -> DataFrame:
+    return dashboard.filtered_portfolio(_star(spark, folder),
+                                        read_table(spark, folder, "report_filters"), request_id)
+
+
+def dashboard_render(spark: SparkSession, folder: str, request_id: int | None = None) -> DataFrame:
+    stg = _stg(spark, folder)
+    options = stg.select("grade", "risk_segment", "us_region", "vintage_year",
+                         F.col("purpose").alias("purpose_name"),
+                         F.col("loan_status").alias("status_name"), "term_months")
+    return dashboard.dashboard_render(star.reporting_star(stg, AS_OF), gold.fct_loans(stg), options,
+                                      read_table(spark, folder, "report_filters"), request_id, AS_OF)
+
+
+# --- Analytics --------------------------------------------------------------------------------
+
+def approx_distinct_members_by_state(spark: SparkSession, folder: str) -> DataFrame:
+    return analytics.approx_distinct_members_by_state(_raw(spark, folder))
+
+
+def approx_fico_quantiles_by_grade(spark: SparkSession, folder: str) -> DataFrame:
+    return analytics.approx_fico_quantiles_by_grade(_star(spark, folder))
+
+
+def approx_loan_amount_median_by_vintage(spark: SparkSession, folder: str) -> DataFrame:
+    return analytics.approx_loan_amount_median_by_vintage(_star(spark, folder))
+
+
+def woe_by_risk_segment(spark: SparkSession, folder: str) -> DataFrame:
+    return analytics.woe_by_risk_segment(_star(spark, folder))
+
+
+def expected_loss_by_grade(spark: SparkSession, folder: str) -> DataFrame:
+    return analytics.expected_loss_by_grade(_star(spark, folder))
+
+
+def state_concentration(spark: SparkSession, folder: str) -> DataFrame:
+    return analytics.state_concentration(_star(spark, folder))
+
+
+def member_exposure(spark: SparkSession, folder: str) -> DataFrame:
+    return analytics.member_exposure(_stg(spark, folder))
+
+
+def default_rate_rollup(spark: SparkSession, folder: str) -> DataFrame:
+    return analytics.default_rate_rollup(_star(spark, folder))
+
+
+def cumulative_defaults_by_vintage(spark: SparkSession, folder: str) -> DataFrame:
+    return analytics.cumulative_defaults_by_vintage(_star(spark, folder))
+
+
+def status_transitions(spark: SparkSession, folder: str) -> DataFrame:
+    return profiling.status_transitions(_raw(spark, folder))
+
+
+def status_projection(spark: SparkSession, folder: str, steps: int = 12) -> DataFrame:
+    """Status mix of the accepted portfolio rolled forward `steps` periods."""
+    raw = _raw(spark, folder)
+    latest = _stg(spark, folder).select(F.col("loan_status").alias("status"))
+    return analytics.status_projection(latest, profiling.status_transitions(raw), steps)
+
+
+# --- Profiles and quarantine ------------------------------------------------------------------
+
+def exact_duplicate_records(spark: SparkSession, folder: str) -> DataFrame:
+    return profiling.exact_duplicate_records(_raw(spark, folder))
+
+
+def field_fill_rates(spark: SparkSession, folder: str) -> DataFrame:
+    return profiling.field_fill_rates(_raw(spark, folder))
+
+
+def redelivered_loans(spark: SparkSession, folder: str) -> DataFrame:
+    return profiling.redelivered_loans(_raw(spark, folder))
+
+
+def quarantine_reason_counts(spark: SparkSession, folder: str) -> DataFrame:
+    return profiling.quarantine_reason_counts(_silver(spark, folder))
+
+
+def quarantine_rate_by_file(spark: SparkSession, folder: str) -> DataFrame:
+    return profiling.quarantine_rate_by_file(_silver(spark, folder))
+
+
+# --- Checks -----------------------------------------------------------------------------------
+
+def reconciliation_check(spark: SparkSession, folder: str) -> DataFrame:
+    s = _silver(spark, folder)
+    return checks.check_reconciliation(s, silver.accepted_loans(s), silver.rejected_loans(s))
+
+
+def fico_range_check(spark: SparkSession, folder: str) -> DataFrame:
+    return checks.check_fico_range(_stg(spark, folder)).select("loan_id")
+
+
+def table_assertions(spark: SparkSession, folder: str) -> DataFrame:
+    """The 35 build tests over a fresh build of the tables in `folder`."""
+    built = publish.publish_layers(spark, _raw(spark, folder), scratch_dir(spark, "build"), AS_OF,
+                                   fail_on_violation=False)
+    return built.assertions
+
+
+def publish_layers(spark: SparkSession, folder: str) -> DataFrame:
+    """Runs the daily build into a new folder and returns its audit rows."""
+    built = publish.publish_layers(spark, _raw(spark, folder), scratch_dir(spark, "build"), AS_OF)
+    return built.audit.select("audit_id", "layer", "table_name", "rows_loaded", "rows_rejected",
+                              "status", "started_at", "completed_at")
+
+
+def incremental_fact_refresh(spark: SparkSession, folder: str,
+                             cutoff: dt.datetime = dt.datetime(2021, 4, 1)) -> DataFrame:
+    """Builds the layers from rows loaded before `cutoff`, then refreshes with the rest."""
+    raw = _raw(spark, folder)
+    at = F.lit(cutoff.isoformat(sep=" ")).cast("timestamp_ntz")
+    old_rows = raw.where(F.col("_loaded_at") < at)
+    new_rows = raw.where(F.col("_loaded_at") >= at)
+    snapshot = scratch_dir(spark, "refresh")
+    old_path = f"{snapshot}/old/silver/int_loans_cleaned"
+    silver.clean_loans(old_rows, AS_OF).write.parquet(old_path)
+    refreshed = incremental.refresh_layers(spark, spark.read.parquet(old_path), raw, new_rows,
+                                           f"{snapshot}/new", AS_OF)
+    return refreshed.fact.select("loan_id", "is_default")
+
+
+# --- Bronze, landing and the ledger -----------------------------------------------------------
+
+def _landing(spark: SparkSession, folder: str):
+    listing = read_table(spark, folder, "landing_files")
+    records = read_table(spark, folder, "landing_records")
+    seen = landing.loaded_files(_raw(spark, folder))
+    return listing, records, seen
+
+
+LOADED_AT = dt.datetime(2021, 6, 15, 6, 0, 0)
+
+
+def bronze_ingest(spark: SparkSession, folder: str, loaded_at: dt.datetime = LOADED_AT) -> DataFrame:
+    """Bronze rows a run would append for the listed CSV files not loaded before."""
+    listing, records, seen = _landing(spark, folder)
+    return ingest.plan_new_rows(listing, records, seen, loaded_at)[1]
+
+
+def sensor_triggered_ingest(spark: SparkSession, folder: str,
+                            loaded_at: dt.datetime = LOADED_AT) -> DataFrame:
+    """As bronze_ingest, but nothing when any new file is not a CSV file."""
+    listing, records, seen = _landing(spark, folder)
+    blockers = landing.landing_format_gate(landing.new_files(listing, seen))
+    rows = ingest.plan_new_rows(listing, records, seen, loaded_at)[1]
+    # Existence test: keep the rows only when no blocking file exists.
+    return rows.join(F.broadcast(blockers.limit(1)), F.lit(True), "left_anti")
+
+
+def bronze_load_audit(spark: SparkSession, folder: str, loaded_at: dt.datetime = LOADED_AT) -> DataFrame:
+    listing, records, seen = _landing(spark, folder)
+    counts = ingest.plan_new_rows(listing, records, seen, loaded_at)[2]
+    return audit.load_audit(counts, "bronze-" + loaded_at.isoformat(), loaded_at, loaded_at)
+
+
+def malformed_landing_records(spark: SparkSession, folder: str) -> DataFrame:
+    listing, records, seen = _landing(spark, folder)
+    csv = landing.new_files(listing, seen).where(landing.is_csv_name("path"))
+    return landing.malformed_records(landing.data_records(records, csv))
+
+
+def landing_format_gate(spark: SparkSession, folder: str) -> DataFrame:
+    listing, _, seen = _landing(spark, folder)
+    return landing.landing_format_gate(landing.new_files(listing, seen))
+
+
+def new_landing_files(spark: SparkSession, folder: str) -> DataFrame:
+    listing, _, seen = _landing(spark, folder)
+    return landing.new_files(listing, seen)
+
+
+def load_history(spark: SparkSession, folder: str, as_of: dt.datetime | None = None) -> DataFrame:
+    return audit.load_history(read_table(spark, folder, "load_audit_log"), as_of)
+
+
+def bronze_row_count(spark: SparkSession, folder: str, expected: int | None = None) -> DataFrame:
+    return audit.bronze_row_count(_raw(spark, folder), expected)
+
+
+def rows_per_file(spark: SparkSession, folder: str) -> DataFrame:
+    return audit.rows_per_file(_raw(spark, folder))
+
+
+def load_delta(spark: SparkSession, folder: str, loaded_at: dt.datetime | None = None) -> DataFrame:
+    return audit.load_delta(_raw(spark, folder), loaded_at)
+
+
+def ledger_vs_bronze(spark: SparkSession, folder: str) -> DataFrame:
+    return audit.ledger_vs_bronze(read_table(spark, folder, "load_audit_log"), _raw(spark, folder))
+
+
+def out_of_order_loads(spark: SparkSession, folder: str) -> DataFrame:
+    return audit.out_of_order_loads(_raw(spark, folder))
+
+
+# --- Streams over Bronze ----------------------------------------------------------------------
+
+def latest_loan_state_stream(spark: SparkSession, folder: str) -> DataFrame:
+    """Runs the current-state upsert stream over Bronze to the end and returns the state table."""
+    work = scratch_dir(spark, "latest-state")
+    source = stream.bronze_stream(spark, f"{folder.rstrip('/')}/loans_raw.parquet")
+    q = stream.start_latest_state(spark, source, f"{work}/state", f"{work}/checkpoint")
+    q.awaitTermination()
+    return spark.read.parquet(stream.latest_snapshot_path(spark, f"{work}/state")).select(
+        *stream.LATEST_STATE_COLUMNS)
+
+
+def daily_load_volume_stream(spark: SparkSession, folder: str) -> DataFrame:
+    """Runs the daily load-volume stream over Bronze to the end and returns the per-day totals."""
+    work = scratch_dir(spark, "daily-volume")
+    source = stream.bronze_stream(spark, f"{folder.rstrip('/')}/loans_raw.parquet")
+    q = stream.start_daily_load_volume(spark, source, f"{work}/out", f"{work}/checkpoint")
+    q.awaitTermination()
+    return stream.daily_load_volume(spark, f"{work}/out")
+
+
+# --- Models -----------------------------------------------------------------------------------
+
+def default_model_training(spark: SparkSession, folder: str) -> DataFrame:
+    """Trains the default classifier, saves it with its holdout AUC, returns every loan's score."""
+    trained = models.train_default_model(_stg(spark, folder))
+    work = scratch_dir(spark, "default-model")
+    trained.model.write().save(f"{work}/model")
+    spark.createDataFrame([(trained.holdout_auc, trained.grade_only_auc)],
+                          "holdout_auc double, grade_only_auc double").write.parquet(f"{work}/metrics")
+    return trained.scores
+
+
+def borrower_clusters(spark: SparkSession, folder: str) -> DataFrame:
+    return models.cluster_borrowers(_stg(spark, folder)).assignments

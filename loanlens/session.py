@@ -2,6 +2,9 @@
 
 from __future__ import annotations
 
+import tempfile
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 
 # Settings the jobs rely on: adaptive execution (runtime broadcast of small join sides, skew
@@ -31,9 +34,22 @@ def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{folder.rstrip('/')}/{name}.parquet")
 
 
-def checkpoint_dir(spark: SparkSession) -> str | None:
-    """The shared checkpoint folder the cluster names in spark.checkpoint.dir, if any."""
-    value = spark.conf.get("spark.checkpoint.dir", None)
+def checkpoint_dir(spark: SparkSession) -> str:
+    """The shared folder for checkpoints and intermediate tables.
+
+    The cluster names it in spark.checkpoint.dir. Only a local session without that setting
+    gets a fresh folder of its own under the system temporary folder.
+    """
+    value = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
     if value:
-        return value
-    return spark.sparkContext.getCheckpointDir()
+        return value.rstrip("/")
+    if not spark.sparkContext.master.startswith("local"):
+        raise RuntimeError("set spark.checkpoint.dir to a folder shared by the cluster")
+    folder = tempfile.mkdtemp(prefix="loanlens-")
+    spark.sparkContext.setCheckpointDir(folder)
+    return spark.sparkContext.getCheckpointDir().rstrip("/")
+
+
+def scratch_dir(spark: SparkSession, name: str) -> str:
+    """A new, unique folder under the checkpoint folder for one run of a job."""
+    return f"{checkpoint_dir(spark)}/{name}-{uuid.uuid4().hex}"
