@@ -7,10 +7,10 @@ history is ever gathered into one place.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from loanlens.operators.silver import SILVER_SOURCE_FIELDS
+from loanlens.operators.silver import latest_order_struct
 from loanlens.sources.schemas import BRONZE_FIELDS
 
 
@@ -46,18 +46,12 @@ def redelivered_loans(bronze: DataFrame) -> DataFrame:
                     "last_loaded_at", (F.col("_statuses") > 1).alias("status_changed")))
 
 
-def _row_hash() -> Column:
-    # The same tie-break as Silver's de-duplication, so "latest" picks the same record.
-    return F.xxhash64(*[F.col(c) for c in SILVER_SOURCE_FIELDS])
-
-
 def status_transitions(bronze: DataFrame) -> DataFrame:
     """Roll rates between each loan's first and latest delivery (loans with two load times)."""
     per_loan = (bronze.where(F.col("id").isNotNull()).groupBy("id")
-                .agg(F.min_by("loan_status", F.struct(F.col("_loaded_at"), F.col("_source_file"),
-                                                      _row_hash())).alias("from_status"),
-                     F.max_by("loan_status", F.struct(F.col("_loaded_at"), F.col("_source_file"),
-                                                      _row_hash())).alias("to_status"),
+                .agg(F.min_by("loan_status", latest_order_struct()).alias("from_status"),
+                     # The same order as Silver's de-duplication, so "latest" is the same record.
+                     F.max_by("loan_status", latest_order_struct()).alias("to_status"),
                      F.count_distinct("_loaded_at").alias("_loads"))
                 .where(F.col("_loads") >= 2))
     counts = per_loan.groupBy("from_status", "to_status").agg(F.count(F.lit(1)).alias("loans"))

@@ -76,22 +76,32 @@ def select_loan_columns(raw: DataFrame) -> DataFrame:
     return raw.select(*SILVER_SOURCE_FIELDS).where(F.col("id").isNotNull())
 
 
-def latest_per_key(df: DataFrame, key: str = "id",
-                   order: tuple[str, ...] = ("_loaded_at", "_source_file")) -> DataFrame:
-    """Keep one row per key: the greatest `order` values, ties broken by a hash of the row.
+# Order that picks a loan's latest record: load time, then source file, then the remaining
+# fields, all descending with NULLs last. The trailing fields only decide between different
+# records of one file load, which makes the choice repeatable in any engine.
+LATEST_ORDER = ("_loaded_at", "_source_file") + tuple(
+    f for f in SILVER_SOURCE_FIELDS if f not in ("id", "_loaded_at", "_source_file"))
+
+
+def latest_order_struct() -> Column:
+    """The latest-record order as one struct; the greatest struct is the latest record."""
+    return F.struct(*[F.col(c) for c in LATEST_ORDER])
+
+
+def latest_per_key(df: DataFrame, key: str = "id", order: tuple[str, ...] = LATEST_ORDER) -> DataFrame:
+    """Keep one row per key: the greatest `order` values (descending, NULLs last).
 
     row_number() = 1 plans as a window group limit, applied before and after the shuffle.
     """
     columns = df.columns
-    tiebreak = F.xxhash64(*[F.col(c) for c in columns])
-    w = Window.partitionBy(key).orderBy(*[F.col(c).desc() for c in order], tiebreak.desc())
+    w = Window.partitionBy(key).orderBy(*[F.col(c).desc_nulls_last() for c in order])
     ranked = df.select("*", F.row_number().over(w).alias("_rank"))
     return ranked.where(F.col("_rank") == 1).select(*columns)
 
 
 def dedupe_latest(df: DataFrame) -> DataFrame:
     """The most recently loaded record of each loan (ties: greatest source file)."""
-    return latest_per_key(df, "id", ("_loaded_at", "_source_file"))
+    return latest_per_key(df, "id", LATEST_ORDER)
 
 
 def standardized_columns(scale: int = 2) -> dict[str, Column]:

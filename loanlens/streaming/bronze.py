@@ -7,7 +7,7 @@ Three restartable streams, each with a checkpoint:
   read in the checkpoint, so a restart resumes without loss or repeats and a path is never
   read twice.
 * `start_latest_state` keeps the latest delivered record of each loan. A streaming aggregate
-  keeps, per loan, the greatest (load time, source file, row hash) in the state store, so an
+  keeps, per loan, the greatest (load time, source file, record) in the state store, so an
   older record arriving late can never replace a newer one; each batch's changed loans are
   merged into a new snapshot of the current-state table.
 * `start_daily_load_volume` counts rows, distinct files and distinct loans per one-day window
@@ -24,7 +24,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from loanlens.operators.silver import SILVER_SOURCE_FIELDS
+from loanlens.operators.silver import latest_order_struct
 from loanlens.sources import landing
 from loanlens.sources.schemas import BRONZE_FIELDS, LANDING_WITH_CORRUPT_SCHEMA, NULL_TOKENS
 from loanlens.functions.parsing import null_tokens
@@ -118,8 +118,7 @@ def read_stream_output(spark: SparkSession, folder: str) -> DataFrame:
 def start_latest_state(spark: SparkSession, bronze: DataFrame, state_dir: str, checkpoint: str,
                        available_now: bool = True) -> StreamingQuery:
     """Starts the current-state upsert stream over a Bronze stream."""
-    order = F.struct(F.col("_loaded_at"), F.col("_source_file"),
-                     F.xxhash64(*[F.col(c) for c in SILVER_SOURCE_FIELDS]).alias("_hash"))
+    order = latest_order_struct()
     latest = (bronze.where(F.col("id").isNotNull())
               .groupBy(F.col("id").alias("loan_id"))
               .agg(F.max(F.struct(order.alias("o"), F.col("loan_status"), F.col("total_pymnt"),
