@@ -73,7 +73,8 @@ def state_concentration(star: DataFrame) -> DataFrame:
     """Funding share per state and the Herfindahl-Hirschman index over all states."""
     g = star.groupBy("state_code").agg(F.sum("funded_amnt").cast("decimal(38,2)").alias("funded"))
     everything = Window.partitionBy()  # over one row per state
-    share = (F.col("funded") / F.sum("funded").over(everything)).cast("double")
+    # Doubles: a decimal quotient of two wide sums would keep only six places.
+    share = F.col("funded").cast("double") / F.sum(F.col("funded").cast("double")).over(everything)
     with_share = g.select("state_code", "funded", share.alias("share"))
     return with_share.select("state_code", "funded", "share",
                              F.sum(F.col("share") * F.col("share")).over(everything).alias("hhi"))
