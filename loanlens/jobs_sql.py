@@ -65,7 +65,9 @@ def _millions(cents: str, places: int) -> str:
             f"AS DOUBLE) / {10 ** places}")
 
 
-_ORDER = ", ".join(f"{c} DESC NULLS LAST" for c in ("_loaded_at", "_source_file") + _FIELDS_AFTER_KEY)
+_DIGEST = ("md5(concat_ws(chr(31), "
+           + ", ".join(f"coalesce({c}, chr(1))" for c in _FIELDS_AFTER_KEY) + "))")
+_ORDER = f"_loaded_at DESC NULLS LAST, _source_file DESC NULLS LAST, {_DIGEST} DESC"
 
 _STATES = ("'AL','AK','AZ','AR','CA','CO','CT','DE','FL','GA','HI','ID','IL','IN','IA','KS','KY',"
            "'LA','ME','MD','MA','MI','MN','MS','MO','MT','NE','NV','NH','NJ','NM','NY','NC','ND',"

@@ -14,6 +14,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from loanlens.functions import bands, rules
+from loanlens.functions.cache import per_jvm
 from loanlens.functions.parsing import months_between_calendar
 from loanlens.operators.silver import timestamp_literal
 
@@ -40,6 +41,7 @@ def _case(col: str, mapping, default=None):
     return expr.otherwise(default) if default is not None else expr
 
 
+@per_jvm
 def date_attributes(col: str, as_of: dt.date) -> dict[str, Column]:
     """Calendar attributes of a date column, keyed by dim_date's column names."""
     d = F.col(col)
@@ -153,6 +155,7 @@ def dim_purpose(stg: DataFrame) -> DataFrame:
             ))
 
 
+@per_jvm
 def status_attributes(status: str = "status_name") -> dict[str, Column]:
     """Lifecycle attributes of a loan status, keyed by dim_loan_status's column names."""
     loss = rules.DEFAULT_STATUSES
@@ -240,6 +243,7 @@ def dim_loan_terms(stg: DataFrame) -> DataFrame:
             ))
 
 
+@per_jvm
 def vintage_attributes(key: str, year: str, as_of: dt.date) -> dict[str, Column]:
     """Cohort labels of a vintage quarter start date and its year, keyed by dim_vintage's names."""
     k, y = F.col(key), F.col(year)

@@ -15,11 +15,11 @@ import datetime as dt
 from functools import reduce
 from operator import and_
 
-from pyspark import SparkContext
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from loanlens.functions import bands, rules
+from loanlens.functions.cache import per_jvm
 from loanlens.functions.parsing import (
     blank_to_null,
     months_between_calendar,
@@ -76,32 +76,41 @@ def select_loan_columns(raw: DataFrame) -> DataFrame:
     return raw.select(*SILVER_SOURCE_FIELDS).where(F.col("id").isNotNull())
 
 
-# Order that picks a loan's latest record: load time, then source file, then the remaining
-# fields, all descending with NULLs last. The trailing fields only decide between different
-# records of one file load, which makes the choice repeatable in any engine.
-LATEST_ORDER = ("_loaded_at", "_source_file") + tuple(
-    f for f in SILVER_SOURCE_FIELDS if f not in ("id", "_loaded_at", "_source_file"))
+# Order that picks a loan's latest record: load time, then source file, both descending. Records
+# of one file load that tie on both are told apart by a digest of their fields, which keeps
+# the choice repeatable (any engine can compute an MD5) while only 32 characters travel
+# through the shuffle instead of every field.
+TIEBREAK_FIELDS = tuple(f for f in SILVER_SOURCE_FIELDS if f not in ("id", "_loaded_at", "_source_file"))
+FIELD_SEPARATOR = "\u001f"
+NULL_MARK = "\u0001"
+
+
+@per_jvm
+def record_digest() -> Column:
+    """MD5 of a record's Silver fields, each NULL written as U+0001, joined by U+001F."""
+    return F.md5(F.concat_ws(FIELD_SEPARATOR, *[F.coalesce(F.col(f), F.lit(NULL_MARK))
+                                                for f in TIEBREAK_FIELDS]))
 
 
 def latest_order_struct() -> Column:
     """The latest-record order as one struct; the greatest struct is the latest record."""
-    return F.struct(*[F.col(c) for c in LATEST_ORDER])
+    return F.struct(F.col("_loaded_at"), F.col("_source_file"), record_digest().alias("_digest"))
 
 
-def latest_per_key(df: DataFrame, key: str = "id", order: tuple[str, ...] = LATEST_ORDER) -> DataFrame:
+def latest_per_key(df: DataFrame, key: str, order: list[Column]) -> DataFrame:
     """Keep one row per key: the greatest `order` values (descending, NULLs last).
 
     row_number() = 1 plans as a window group limit, applied before and after the shuffle.
     """
     columns = df.columns
-    w = Window.partitionBy(key).orderBy(*[F.col(c).desc_nulls_last() for c in order])
+    w = Window.partitionBy(key).orderBy(*[c.desc_nulls_last() for c in order])
     ranked = df.select("*", F.row_number().over(w).alias("_rank"))
     return ranked.where(F.col("_rank") == 1).select(*columns)
 
 
 def dedupe_latest(df: DataFrame) -> DataFrame:
-    """The most recently loaded record of each loan (ties: greatest source file)."""
-    return latest_per_key(df, "id", LATEST_ORDER)
+    """The most recently loaded record of each loan (ties: greatest source file, then digest)."""
+    return latest_per_key(df, "id", [F.col("_loaded_at"), F.col("_source_file"), record_digest()])
 
 
 def standardized_columns(scale: int = 2) -> dict[str, Column]:
@@ -225,26 +234,20 @@ def verdict_columns(flags: dict[str, Column]) -> dict[str, Column]:
     }
 
 
-# Column expressions are immutable; building the Silver set costs thousands of calls into the
-# JVM, so it is built once per JVM, reporting date and scale.
-_EXPRESSION_CACHE: dict[tuple, dict[str, Column]] = {}
+@per_jvm
+def _silver_expressions(as_of: dt.date, scale: int) -> dict[str, Column]:
+    std = standardized_columns(scale)
+    enr = enriched_columns(std, as_of)
+    flags = quality_flags(std, as_of)
+    return {**std, **enr, **flags, **verdict_columns(flags),
+            "loan_id": std["id"], "outstanding_principal": std["out_prncp"]}
 
 
 def silver_columns(as_of: dt.date = rules.DEFAULT_AS_OF, processed_at: dt.datetime | None = None,
                    scale: int = 2) -> dict[str, Column]:
     """All 84 Silver expressions over de-duplicated Bronze fields, in Silver order."""
-    sc = SparkContext._active_spark_context
-    cache_key = (id(sc._jvm) if sc is not None else None, as_of, scale)
-    every = _EXPRESSION_CACHE.get(cache_key)
-    if every is None:
-        std = standardized_columns(scale)
-        enr = enriched_columns(std, as_of)
-        flags = quality_flags(std, as_of)
-        every = {**std, **enr, **flags, **verdict_columns(flags),
-                 "loan_id": std["id"], "outstanding_principal": std["out_prncp"]}
-        _EXPRESSION_CACHE.clear()
-        _EXPRESSION_CACHE[cache_key] = every
-    every = {**every, "_silver_processed_at": timestamp_literal(processed_at)}
+    every = {**_silver_expressions(as_of, scale),
+             "_silver_processed_at": timestamp_literal(processed_at)}
     return {name: every[name] for name in SILVER_COLUMNS}
 
 
