@@ -90,3 +90,36 @@ def test_ingest_run_is_idempotent_and_blocks_on_strays(spark, sf001, workdir):
     second = ingest.run_ingest(spark, csv_only, records, bronze, ledger, LOADED_AT, seen=again_seen)
     assert second.loaded_files == [] and second.rows is None
     assert spark.read.parquet(bronze).count() == expected.count()
+
+
+def test_real_csv_files_read_like_the_records_table(spark, sf001, workdir):
+    """Writes the records of one landing file back as a file and reads it with the CSV reader."""
+    import os
+
+    records = read_table(spark, sf001, "landing_records")
+    name = sorted(r.source_file for r in records.select("source_file").distinct().collect())[0]
+    lines = [r.record for r in records.where(F.col("source_file") == name).orderBy("line_number")
+             .select("record").collect()]
+    path = os.path.join(workdir, name)
+    os.makedirs(os.path.dirname(path), exist_ok=True)
+    with open(path, "w", encoding="utf-8", newline="") as fh:
+        fh.write("\n".join(lines) + "\n")
+    cols = list(BRONZE_FIELDS) + ["_source_file"]
+    # Spark refuses queries of a raw CSV read that touch only the corrupt-record column, so the
+    # whole read is collected once (one small file) and split here.
+    read = landing.read_landing_csv(spark, path, landing_root=workdir).select(*cols, "_corrupt_record").collect()
+    good = sorted(tuple(r)[:-1] for r in read if r._corrupt_record is None)
+    data = landing.data_records(records, spark.createDataFrame([(name,)], "path string"))
+    parsed = landing.parse_records(data, F.lit("2021-06-15 06:00:00"))
+    assert good == sorted(tuple(r) for r in parsed.select(*cols).collect())
+    assert sum(r._corrupt_record is not None for r in read) == landing.malformed_records(data).count()
+
+
+def test_export_report_keeps_order(spark, sf001, workdir):
+    from loanlens import jobs
+    from loanlens.operators import reports
+
+    report = jobs.status_summary(spark, sf001)
+    reports.export_report(report, f"{workdir}/status_summary")
+    back = spark.read.option("header", True).csv(f"{workdir}/status_summary")
+    assert [r.status_name for r in back.collect()] == [r.status_name for r in report.collect()]
