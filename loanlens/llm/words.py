@@ -18,7 +18,6 @@ SLICE_BYTES = 1 << 20
 _BASE = 0x9E3779B97F4A7C15
 _SOLID = np.ones(256, bool)
 _SOLID[[0x20, 0x09, 0x0A, 0x0B, 0x0C, 0x0D]] = False
-_powers: list[np.ndarray] = []
 
 
 def mix(x: np.ndarray) -> np.ndarray:
@@ -28,25 +27,36 @@ def mix(x: np.ndarray) -> np.ndarray:
     return x ^ (x >> np.uint64(31))
 
 
-def powers(n: int) -> tuple[np.ndarray, np.ndarray]:
-    """The first n powers of the base and of its inverse modulo 2^64."""
-    if not _powers or len(_powers[0]) < n:
-        size = max(n, SLICE_BYTES + 1)
-        _powers[:] = [np.multiply.accumulate(np.r_[np.uint64(1), np.full(size, b, np.uint64)])
-                      for b in (_BASE, pow(_BASE, -1, 1 << 64))]
-    return _powers[0][:n], _powers[1][:n]
+class Powers:
+    """Powers of the base and of its inverse modulo 2^64, kept and extended as longer texts come."""
+
+    def __init__(self):
+        self.up = self.down = np.zeros(0, np.uint64)
+
+    def __reduce__(self):
+        return Powers, ()  # every process builds its own tables
+
+    def first(self, n: int) -> tuple[np.ndarray, np.ndarray]:
+        if len(self.up) < n:
+            size = max(n, SLICE_BYTES + 1)
+            self.up, self.down = (np.multiply.accumulate(np.r_[np.uint64(1), np.full(size, b, np.uint64)])
+                                  for b in (_BASE, pow(_BASE, -1, 1 << 64)))
+        return self.up[:n], self.down[:n]
+
+
+_POWERS = Powers()
 
 
 def prefix_hashes(text: np.ndarray) -> np.ndarray:
     """Running polynomial of the bytes; `range_hashes` takes differences of it."""
     out = np.zeros(len(text) + 1, np.uint64)
-    np.cumsum((text.astype(np.uint64) + np.uint64(1)) * powers(len(text))[0], out=out[1:])
+    np.cumsum((text.astype(np.uint64) + np.uint64(1)) * _POWERS.first(len(text))[0], out=out[1:])
     return out
 
 
 def range_hashes(prefix: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
     """Hashes of the byte ranges [start, end)."""
-    return mix((prefix[ends] - prefix[starts]) * powers(len(prefix))[1][starts])
+    return mix((prefix[ends] - prefix[starts]) * _POWERS.first(len(prefix))[1][starts])
 
 
 def utf8(column: pa.Array) -> tuple[np.ndarray, np.ndarray]:
