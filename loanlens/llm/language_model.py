@@ -197,7 +197,10 @@ def loss_differences(docs: DataFrame, target: DataFrame, id_col: str = "doc_id",
 
 
 def target_scores(spark: SparkSession, folder: str) -> DataFrame:
-    """Scores every document by its likeness to those labelled good and not toxic."""
+    """Scores every document by its likeness to those labelled good and not toxic.
+
+    The labels grow with the documents, so the two are joined by sorting, whatever their size.
+    """
     docs = read_table(spark, folder, "documents").select("doc_id", "text")
     good = read_table(spark, folder, "labels").where("quality = 1 and toxic = 0").select("doc_id")
-    return loss_differences(docs, stored(docs.join(good, "doc_id", "left_semi").select("text"), "target"))
+    return loss_differences(docs, stored(docs.join(good.hint("merge"), "doc_id", "left_semi").select("text"), "target"))
