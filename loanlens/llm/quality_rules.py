@@ -111,6 +111,16 @@ def quality_verdicts(docs: DataFrame, text_col: str = "text", rules: Mapping[str
             .drop("_text", "_words", "_lines"))
 
 
+def good_texts(docs: DataFrame, text_col: str = "text") -> DataFrame:
+    """The rows of `docs` that the rules keep.
+
+    The verdicts are written before they are used as a filter: Spark would otherwise copy the whole chain of
+    expressions into the filter, once for each place that uses a measure.
+    """
+    verdicts = quality_verdicts(docs.select("*", F.lit(True).alias("_kept")), text_col).withColumn("_kept", F.col("kept"))
+    return stored(verdicts.select(*docs.columns, "_kept"), "verdicts").where("_kept").drop("_kept")
+
+
 def judged_documents(spark: SparkSession, folder: str) -> DataFrame:
     """Per document: its measures, whether the base rule fails it and whether it is kept."""
     return quality_verdicts(read_table(spark, folder, "documents")).select(
