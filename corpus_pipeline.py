@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from loanlens.llm.decontamination import find_leaks
 from loanlens.llm.jaccard_join import jaccard_join
-from loanlens.llm.quality_rules import quality_verdicts
+from loanlens.llm.quality_rules import good_texts
 from loanlens.llm.sharding import assign_shards
 from loanlens.llm.source_mix import mix_sources, sized_documents, weighted_sources
 from loanlens.llm.storage import stored
@@ -23,7 +23,7 @@ SHARD_BYTES = 64 << 20
 
 def keep_good_texts(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Drops texts that the quality rules reject."""
-    return quality_verdicts(docs).where("kept").select(docs.columns)
+    return good_texts(docs)
 
 
 def keep_one_of_near_duplicates(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
