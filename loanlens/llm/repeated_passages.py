@@ -22,7 +22,8 @@ from loanlens.llm.words import slices, utf8
 from loanlens.session import read_table
 
 LENGTH = 100
-RANGE_BYTES = 2_000_000
+RANGE_BYTES = 500_000
+SLICE_BYTES = 1 << 17
 SAMPLE = 50_000
 RUNS = "part int, doc bigint, starts binary, shared binary, tails binary, docs binary"
 
@@ -89,7 +90,7 @@ def _sorted_runs(borders):
         for batch in batches:
             data, offsets = utf8(batch.column(1))
             ids = batch.column(0).to_numpy()
-            for a, b in slices(offsets):
+            for a, b in slices(offsets, SLICE_BYTES):
                 rows = [r for r in a + np.argsort(ids[a:b], kind="stable") if offsets[r + 1] - offsets[r] >= LENGTH]
                 if not rows:
                     continue
