@@ -95,10 +95,10 @@ def purpose_category(purpose: Column | str) -> Column:
 def vintage_era(year: Column | str) -> Column:
     """Market-cycle era of an origination year."""
     y = _col(year)
-    return (F.when(y.between(2007, 2009), "Financial Crisis Era")
-            .when(y.between(2010, 2012), "Recovery Era")
-            .when(y.between(2013, 2015), "Growth Era")
-            .when(y.between(2016, 2018), "Mature Era")
+    return (F.when(y.between(2007, 2009), "Financial Crisis")
+            .when(y.between(2010, 2012), "Recovery")
+            .when(y.between(2013, 2015), "Growth")
+            .when(y.between(2016, 2018), "Mature")
             .when(y >= 2019, "Late Cycle")
             .otherwise("Pre-Crisis"))
 

@@ -345,20 +345,27 @@ def _landing(spark: SparkSession, folder: str):
 LOADED_AT = dt.datetime(2021, 6, 15, 6, 0, 0)
 
 
-def bronze_ingest(spark: SparkSession, folder: str, loaded_at: dt.datetime = LOADED_AT) -> DataFrame:
-    """Bronze rows a run would append for the listed CSV files not loaded before."""
+def _ingest(spark: SparkSession, folder: str, loaded_at: dt.datetime, gated: bool) -> ingest.IngestResult:
+    """A run into a new Bronze folder, with the files of `loans_raw` as already loaded."""
     listing, records, seen = _landing(spark, folder)
-    return ingest.plan_new_rows(listing, records, seen, loaded_at)[1]
+    target = scratch_dir(spark, "bronze")
+    return ingest.run_ingest(spark, listing, records, f"{target}/rows", f"{target}/ledger", loaded_at, seen, gated)
+
+
+def bronze_ingest(spark: SparkSession, folder: str, loaded_at: dt.datetime = LOADED_AT) -> DataFrame:
+    """Loads the listed CSV files not loaded before and returns the rows appended to Bronze."""
+    return _appended(spark, folder, loaded_at, gated=False)
+
+
+def _appended(spark: SparkSession, folder: str, loaded_at: dt.datetime, gated: bool) -> DataFrame:
+    rows = _ingest(spark, folder, loaded_at, gated).rows
+    return ingest.plan_new_rows(*_landing(spark, folder), loaded_at)[1].limit(0) if rows is None else rows
 
 
 def sensor_triggered_ingest(spark: SparkSession, folder: str,
                             loaded_at: dt.datetime = LOADED_AT) -> DataFrame:
-    """As bronze_ingest, but nothing when any new file is not a CSV file."""
-    listing, records, seen = _landing(spark, folder)
-    blockers = landing.landing_format_gate(landing.new_files(listing, seen))
-    rows = ingest.plan_new_rows(listing, records, seen, loaded_at)[1]
-    # Existence test: keep the rows only when no blocking file exists.
-    return rows.join(F.broadcast(blockers.limit(1)), F.lit(True), "left_anti")
+    """As bronze_ingest, but nothing is loaded when any new file is not a CSV file."""
+    return _appended(spark, folder, loaded_at, gated=True)
 
 
 def bronze_load_audit(spark: SparkSession, folder: str, loaded_at: dt.datetime = LOADED_AT) -> DataFrame:
@@ -373,6 +380,12 @@ def malformed_landing_records(spark: SparkSession, folder: str) -> DataFrame:
     return landing.malformed_records(landing.data_records(records, csv))
 
 
+def landing_inventory(spark: SparkSession, folder: str) -> DataFrame:
+    """Every file of the landing folder, and whether it is loaded, pending or blocking."""
+    listing, _, seen = _landing(spark, folder)
+    return landing.landing_states(listing, seen)
+
+
 def landing_format_gate(spark: SparkSession, folder: str) -> DataFrame:
     listing, _, seen = _landing(spark, folder)
     return landing.landing_format_gate(landing.new_files(listing, seen))

@@ -178,7 +178,7 @@ cleaned AS (
             CASE WHEN NOT v12 THEN 'invalid_revolving_balance' END,
             CASE WHEN NOT v13 THEN 'invalid_credit_accounts' END,
             CASE WHEN NOT v14 THEN 'invalid_loan_date' END) AS dq_fail_reasons,
-        grade || '|' || risk_segment AS credit_profile_key,
+        grade || '||' || risk_segment AS credit_profile_key,
         CAST(term_months AS VARCHAR) || '|' || int_rate_band || '|' || application_type AS loan_terms_key
     FROM flagged
 ),
@@ -313,17 +313,17 @@ FROM accepted WHERE credit_profile_key IS NOT NULL GROUP BY credit_profile_key""
 DIM_VINTAGE_SQL = _with("""
 SELECT vintage_date_key, vintage_year, 'Q' || CAST(quarter(vintage_date_key) AS VARCHAR) AS vintage_quarter_label,
     CAST(vintage_year AS VARCHAR) || '-Q' || CAST(quarter(vintage_date_key) AS VARCHAR) AS vintage_cohort_label,
-    CASE WHEN vintage_year BETWEEN 2007 AND 2009 THEN 'Financial Crisis Era'
-         WHEN vintage_year BETWEEN 2010 AND 2012 THEN 'Recovery Era'
-         WHEN vintage_year BETWEEN 2013 AND 2015 THEN 'Growth Era'
-         WHEN vintage_year BETWEEN 2016 AND 2018 THEN 'Mature Era'
+    CASE WHEN vintage_year BETWEEN 2007 AND 2009 THEN 'Financial Crisis'
+         WHEN vintage_year BETWEEN 2010 AND 2012 THEN 'Recovery'
+         WHEN vintage_year BETWEEN 2013 AND 2015 THEN 'Growth'
+         WHEN vintage_year BETWEEN 2016 AND 2018 THEN 'Mature'
          WHEN vintage_year >= 2019 THEN 'Late Cycle' ELSE 'Pre-Crisis' END AS vintage_era,
-    CASE WHEN mob > 60 THEN 'Fully Seasoned (5+ yrs)' WHEN mob > 36 THEN 'Well Seasoned (3-5 yrs)'
-         WHEN mob > 12 THEN 'Partially Seasoned (1-3 yrs)' ELSE 'Fresh (<1 yr)' END AS seasoning_bucket,
+    CASE WHEN mob > 60 THEN 'Fully Seasoned' WHEN mob > 36 THEN 'Well Seasoned'
+         WHEN mob > 12 THEN 'Partially Seasoned' ELSE 'Fresh' END AS seasoning_bucket,
     mob AS months_on_book,
-    CASE WHEN vintage_year IN (2008, 2009, 2020) THEN 'Recession Origination'
-         WHEN vintage_year IN (2010, 2011, 2021) THEN 'Early Recovery Origination'
-         ELSE 'Expansion Origination' END AS economic_phase_at_origination,
+    CASE WHEN vintage_year IN (2008, 2009, 2020) THEN 'Recession'
+         WHEN vintage_year IN (2010, 2011, 2021) THEN 'Early Recovery'
+         ELSE 'Expansion' END AS economic_phase_at_origination,
     CASE WHEN mob > 60 THEN 'All Loans Matured' WHEN mob > 36 THEN 'Short-Term Matured'
          ELSE 'Still Maturing' END AS maturity_status
 FROM (SELECT DISTINCT vintage_quarter AS vintage_date_key, vintage_year,
@@ -392,7 +392,7 @@ WHERE path NOT IN (SELECT DISTINCT _source_file FROM loans_raw) AND NOT lower(pa
 
 LOAD_HISTORY_SQL = """
 SELECT audit_id, source_file, rows_loaded, rows_rejected, status, started_at, completed_at
-FROM load_audit_log, (SELECT max(started_at) AS m FROM load_audit_log)
+FROM load_audit_log, (SELECT max(started_at) AS m FROM load_audit_log WHERE layer = 'BRONZE')
 WHERE layer = 'BRONZE' AND started_at > m - INTERVAL 1 HOUR AND started_at <= m"""
 
 LEDGER_VS_BRONZE_SQL = """

@@ -46,8 +46,8 @@ def woe_by_risk_segment(star: DataFrame) -> DataFrame:
     g = star.groupBy("risk_segment").agg(F.count(F.lit(1)).alias("loans"),
                                          F.sum("is_default").cast("bigint").alias("defaults"))
     everything = Window.partitionBy()  # over the aggregated segments only
-    goods = (F.col("loans") - F.col("defaults")) / F.sum(F.col("loans") - F.col("defaults")).over(everything)
-    bads = F.col("defaults") / F.sum("defaults").over(everything)
+    goods = F.try_divide(F.col("loans") - F.col("defaults"), F.sum(F.col("loans") - F.col("defaults")).over(everything))
+    bads = F.try_divide(F.col("defaults"), F.sum("defaults").over(everything))
     with_gb = g.select("risk_segment", "loans", "defaults", goods.alias("g"), bads.alias("b"))
     woe = F.when((F.col("g") > 0) & (F.col("b") > 0), F.log(F.col("g") / F.col("b")))
     return with_gb.select("risk_segment", "loans", "defaults", woe.alias("woe"),

@@ -55,9 +55,9 @@ def layer_audit(spark, model_counts: Mapping[str, tuple[str, int, dt.datetime, d
 
 
 def load_history(ledger: DataFrame, as_of: dt.datetime | None = None, hours: int = 1) -> DataFrame:
-    """BRONZE loads whose start lies in (as_of − hours, as_of]; default as_of the latest start."""
+    """BRONZE loads whose start lies in (as_of − hours, as_of]; default as_of the latest such start."""
     end = (timestamp_literal(as_of) if as_of is not None
-           else ledger.select(F.max("started_at")).scalar())
+           else ledger.where(F.col("layer") == "BRONZE").select(F.max("started_at")).scalar())
     start = end - F.make_dt_interval(hours=F.lit(hours))
     return (ledger.where((F.col("layer") == "BRONZE") & (F.col("started_at") > start)
                          & (F.col("started_at") <= end))

@@ -252,13 +252,13 @@ def vintage_attributes(key: str, year: str, as_of: dt.date) -> dict[str, Column]
         "vintage_quarter_label": F.concat(F.lit("Q"), F.quarter(k)),
         "vintage_cohort_label": F.concat(y.cast("string"), F.lit("-Q"), F.quarter(k)),
         "vintage_era": bands.vintage_era(y),
-        "seasoning_bucket": F.when(mob > 60, "Fully Seasoned (5+ yrs)")
-        .when(mob > 36, "Well Seasoned (3-5 yrs)").when(mob > 12, "Partially Seasoned (1-3 yrs)")
-        .otherwise("Fresh (<1 yr)"),
+        "seasoning_bucket": F.when(mob > 60, "Fully Seasoned")
+        .when(mob > 36, "Well Seasoned").when(mob > 12, "Partially Seasoned")
+        .otherwise("Fresh"),
         "months_on_book": mob,
-        "economic_phase_at_origination": F.when(y.isin(2008, 2009, 2020), "Recession Origination")
-        .when(y.isin(2010, 2011, 2021), "Early Recovery Origination")
-        .otherwise("Expansion Origination"),
+        "economic_phase_at_origination": F.when(y.isin(2008, 2009, 2020), "Recession")
+        .when(y.isin(2010, 2011, 2021), "Early Recovery")
+        .otherwise("Expansion"),
         "maturity_status": F.when(mob > 60, "All Loans Matured").when(mob > 36, "Short-Term Matured")
         .otherwise("Still Maturing"),
     }

@@ -187,7 +187,7 @@ def enriched_columns(c: dict[str, Column], as_of: dt.date = rules.DEFAULT_AS_OF)
         "risk_segment": risk,
         "borrower_key": bands.key_of(c["home_ownership"], c["verification_status"], employment,
                                      income),
-        "credit_profile_key": bands.key_of(c["grade"], risk),
+        "credit_profile_key": bands.key_of(c["grade"], risk, sep="||"),
         "loan_terms_key": bands.key_of(c["term_months"], rate_band, c["application_type"]),
     }
 

@@ -60,21 +60,32 @@ def landing_format_gate(new: DataFrame) -> DataFrame:
 def landing_inventory(spark: SparkSession, landing_dir: str) -> DataFrame:
     """Lists a landing folder as (path, size_bytes, modified_at), paths relative to the folder.
 
-    Only file metadata is read. Spark's file listing skips empty files and names starting
-    with '_' or '.', so such files never reach the gate.
+    Every file is listed, empty ones and those named like hidden files too, so that nothing in the
+    folder escapes the gate or the audit. Only names, sizes and times are read.
     """
-    root = landing_dir.rstrip("/")
-    files = (spark.read.format("binaryFile").option("recursiveFileLookup", "true").load(root)
-             .select("path", "length", "modificationTime"))
-    rel = F.regexp_replace(F.col("path"), r"^.*?" + _escape_regex(root.split("://")[-1]) + "/", "")
-    return files.select(rel.alias("path"), F.col("length").alias("size_bytes"),
-                        F.col("modificationTime").cast("timestamp_ntz").alias("modified_at"))
+    root = spark._jvm.org.apache.hadoop.fs.Path(landing_dir)
+    store = root.getFileSystem(spark._jsc.hadoopConfiguration())
+    start = len(store.makeQualified(root).toString().rstrip("/")) + 1
+    files, rows = store.listFiles(root, True), []
+    while files.hasNext():
+        f = files.next()
+        rows.append((f.getPath().toString()[start:], f.getLen(), f.getModificationTime()))
+    return (spark.createDataFrame(rows, "path string, size_bytes long, modified long")
+            .select("path", "size_bytes", F.timestamp_millis("modified").cast("timestamp_ntz").alias("modified_at")))
 
 
 def _escape_regex(text: str) -> str:
     return "".join("\\" + ch if ch in r".^$*+?()[]{}|\\" else ch for ch in text)
 
 
+def landing_states(listing: DataFrame, seen: DataFrame) -> DataFrame:
+    """Every listed file with its state: loaded, pending, or blocking the next polling run."""
+    done = seen.select("path").distinct().withColumn("done", F.lit(True))
+    return listing.join(done, "path", "left").select(
+        "path", "size_bytes", "modified_at",
+        F.when(F.col("done"), "loaded").when(is_csv_name("path"), "pending").otherwise("blocking").alias("state"))
+
+
 def field_count(record: Column | str) -> Column:
     """Number of comma-separated fields, not counting commas inside quotes."""
     r = F.col(record) if isinstance(record, str) else record

@@ -24,10 +24,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from loanlens.functions.parsing import null_tokens
 from loanlens.operators.silver import latest_order_struct
+from loanlens.session import path_exists
 from loanlens.sources import landing
 from loanlens.sources.schemas import BRONZE_FIELDS, LANDING_WITH_CORRUPT_SCHEMA, NULL_TOKENS
-from loanlens.functions.parsing import null_tokens
 
 LATEST_STATE_COLUMNS = ("loan_id", "loan_status", "total_pymnt", "out_prncp", "_source_file",
                         "_loaded_at")
@@ -179,11 +180,10 @@ def start_daily_load_volume(spark: SparkSession, bronze: DataFrame, out_dir: str
             pairs = batch.where(F.col(col).isNotNull()).select("window_start", "window_end",
                                                                 F.col(col).alias("member")).distinct()
             seen_dir = f"{root}/_seen_{kind}"
-            try:
+            fresh = pairs
+            if path_exists(s, seen_dir):
                 seen = s.read.parquet(seen_dir).where(F.col("batch") < batch_id)
                 fresh = pairs.join(seen, ["window_start", "member"], "left_anti")
-            except Exception:  # nothing seen yet
-                fresh = pairs
             fresh.write.mode("overwrite").parquet(f"{seen_dir}/batch={batch_id}")
             stored = s.read.parquet(f"{seen_dir}/batch={batch_id}")
             counted = stored.groupBy("window_start", "window_end").agg(

@@ -5,6 +5,7 @@ import datetime as dt
 import io
 
 import duckdb
+import pytest
 from pyspark.sql import functions as F
 
 from loanlens.plans import ingest
@@ -123,3 +124,36 @@ def test_export_report_keeps_order(spark, sf001, workdir):
     reports.export_report(report, f"{workdir}/status_summary")
     back = spark.read.option("header", True).csv(f"{workdir}/status_summary")
     assert [r.status_name for r in back.collect()] == [r.status_name for r in report.collect()]
+
+
+def test_listing_leaves_no_file_out(spark, workdir):
+    for name in ("a.csv", "empty.csv", "_marker", ".hidden", "r.txt"):
+        with open(f"{workdir}/{name}", "w") as f:
+            f.write("" if name == "empty.csv" else "x")
+    found = {r.path: r.size_bytes for r in landing.landing_inventory(spark, workdir).collect()}
+    assert found == {"a.csv": 1, "empty.csv": 0, "_marker": 1, ".hidden": 1, "r.txt": 1}
+
+
+@pytest.mark.parametrize("stop", ["rows", "ledger", "manifest"])
+def test_stopped_run_loses_and_repeats_nothing(spark, sf001, workdir, monkeypatch, stop):
+    listing = read_table(spark, sf001, "landing_files").where(landing.is_csv_name("path"))
+    records = read_table(spark, sf001, "landing_records")
+    seen = landing.loaded_files(read_table(spark, sf001, "loans_raw"))
+    new = sorted(r.path for r in landing.new_files(listing, seen).select("path").collect())
+    early = listing.where(F.col("path") != new[-1])
+    run = lambda files: ingest.run_ingest(spark, files, records, f"{workdir}/b", f"{workdir}/l", LOADED_AT, seen)
+    with monkeypatch.context() as m:
+        # Fails right before, or right after, the step in question.
+        if stop == "rows":
+            m.setattr(ingest, "plan_new_rows", lambda *a: 1 / 0)
+        elif stop == "ledger":
+            m.setattr(ingest.audit, "load_audit", lambda *a: 1 / 0)
+        else:
+            m.setattr(ingest, "_manifest_path", lambda d, n=iter(range(9)): f"{d}/_loaded_files" if next(n) < 2 else 1 / 0)
+        with pytest.raises(ZeroDivisionError):
+            run(early)
+    assert run(listing).loaded_files == new
+    assert run(listing).loaded_files == []
+    want = ingest.plan_new_rows(listing, records, seen, LOADED_AT)
+    assert spark.read.parquet(f"{workdir}/b").count() == want[1].count()
+    assert spark.read.parquet(f"{workdir}/l").count() == len(new)
