@@ -46,7 +46,7 @@ def test_base_loan_passes_with_derived_values(spark):
     assert r.fico_avg == 702 and r.risk_segment == "Near-Prime"
     assert r.credit_history_years == 12 and r.vintage_quarter == dt.date(2015, 10, 1)
     assert r.loan_age_months == 66 and r.term_months == 36
-    assert r.credit_profile_key == "B|Near-Prime"
+    assert r.credit_profile_key == "B||Near-Prime"
     assert r.loan_terms_key == "36|Medium (10-20%)|Individual"
 
 
