@@ -1,7 +1,7 @@
 """Removes passages that already stand earlier in the corpus, found by a distributed merge sort.
 
 Every string of LENGTH bytes in every text is a suffix cut to that length. Tasks sort the suffixes of some
-texts and send them on as front-coded runs: each entry holds only what differs from the one before. The runs of
+texts and send them on as front-coded runs: each entry holds only what differs from the one before, and a run is compressed. The runs of
 one range of strings meet in one task, where a loser tree merges them. It remembers how long a prefix each
 waiting entry shares with the last winner, so it never compares a known prefix again, and equal
 strings show as a shared prefix of full length.
@@ -14,6 +14,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
+import zstandard
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -110,7 +111,7 @@ def _sorted_runs(borders):
                     if x < y:
                         shared[x] = 0
                         tails = text[x:y][np.arange(LENGTH) >= shared[x:y, None]]
-                        out.append((part, None, starts[x:y].astype(np.int64).tobytes(), shared[x:y].tobytes(), tails.tobytes(), docs[x:y].tobytes()))
+                        out.append((part, None, starts[x:y].astype(np.int64).tobytes(), shared[x:y].tobytes(), zstandard.compress(tails.tobytes()), docs[x:y].tobytes()))
                 kinds = (pa.int32(), pa.int64(), *[pa.binary()] * 4)
                 yield pa.RecordBatch.from_arrays([pa.array(c, k) for c, k in zip(zip(*out), kinds)], ["part", "doc", "starts", "shared", "tails", "docs"])
 
@@ -121,7 +122,7 @@ def _merge(table: pa.Table) -> pa.Table:
     """All runs of one range to (doc, starts) of the strings that stand earlier in the corpus."""
     runs, places = [], []
     for shared, tails, docs, starts in zip(*(table.column(c).to_pylist() for c in ("shared", "tails", "docs", "starts"))):
-        at, last, strings = 0, b"", []
+        tails, at, last, strings = zstandard.decompress(tails), 0, b"", []
         for k in shared:
             last = last[:k] + tails[at:at + LENGTH - k]
             at += LENGTH - k
