@@ -23,12 +23,14 @@ def test_equals_brute_force(spark):
     # Invented text: copies, shared passages, repeats inside a text, zero bytes and wide characters.
     rng = random.Random(12)
     text = lambda n: "".join(rng.choice("ab é\0\n😀") for _ in range(n))
-    passage, texts = text(150), [None, "", "a" * 99, "a" * 100, "a" * 300, "\0" * 250]
+    passage, texts = text(150), [None, "", "a" * 99, "a" * 100, "a" * 3000, "\0" * 250]
     for _ in range(40):
         own = text(rng.randint(0, 400))
         texts += [own, own[:200] + rng.choice(["", passage, passage[20:120]]) + text(50) + passage[:rng.randint(0, 150)]]
+        texts.append(own[:60] + "a" * rng.randint(40, 95) + own[:rng.randint(0, 60)])  # around one common core
     rows = [(i * 7 % 1009 - 5, t) for i, t in enumerate(texts)]
     docs = spark.createDataFrame([(d, t, "x") for d, t in rows], "doc_id long, text string, doc string").repartition(6)
-    got = remove_repeats(docs).collect()
-    assert {r.doc_id: (r.n_bytes, r.n_removed, r.n_spans, r.kept_sha256) for r in got} == plain(rows)
+    for limits in {}, {"range_bytes": 2000}, {"range_bytes": 2000, "common": 1}:  # one range, many, and common cores
+        got = remove_repeats(docs, **limits).collect()
+        assert {r.doc_id: (r.n_bytes, r.n_removed, r.n_spans, r.kept_sha256) for r in got} == plain(rows), limits
     assert remove_repeats(docs.where("false")).count() == 0
