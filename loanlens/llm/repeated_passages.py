@@ -277,7 +277,7 @@ def _plan(source: DataFrame, range_bytes: int, common: int) -> tuple[list[bytes]
     total = source.agg(F.coalesce(F.sum(F.octet_length("text")), F.lit(0))).first()[0]
     step = max(1009, total // SAMPLE)
     places = (source.withColumn("place", F.expr(f"pmod(xxhash64(id), {step})")).where("place < octet_length(text)")
-              .select(F.expr(f"transform(sequence(place, octet_length(text) - 1, {step}), i -> substring(encode(text, 'utf-8'), int(i) + 1, {LENGTH}))").alias("s")))
+              .select(F.expr(f"transform(sequence(place, greatest(place, octet_length(text) - 1), {step}), i -> substring(encode(text, 'utf-8'), int(i) + 1, {LENGTH}))").alias("s")))
     strings = sorted(bytes(r.s) for r in places.select(F.explode("s").alias("s")).where(f"octet_length(s) = {LENGTH}").toLocalIterator())
     parts = total // range_bytes + 1
     borders = sorted({strings[k * len(strings) // parts] for k in range(1, parts)}) if strings else []
