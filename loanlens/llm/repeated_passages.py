@@ -1,7 +1,7 @@
 """Removes passages that already stand earlier in the corpus, found by a distributed merge sort.
 
 Every string of LENGTH bytes has an anchor: its CORE bytes with the smallest hash. Equal strings have equal
-anchors at the same distance, so it is enough to sort the suffixes that begin at anchors, about one in thirty, and
+anchors at the same distance, so it is enough to sort the suffixes that begin at anchors, about one in forty, and
 carry along the few bytes before them. Tasks sort the suffixes of some texts and send them on as front-coded
 runs: each entry holds only what differs from the one before. The runs of one range meet in one task, where a
 loser tree merges them. It remembers how long a prefix each waiting entry shares with the last winner, so it
@@ -27,7 +27,7 @@ from loanlens.llm.words import prefix_hashes, range_hashes, utf8
 from loanlens.session import read_table
 
 LENGTH = 100
-CORE = 40
+CORE = 24
 BEFORE = LENGTH - CORE
 RANGE_BYTES = 8_000_000
 SLICE_BYTES = 1 << 22
@@ -118,21 +118,22 @@ def _suffixes(data: np.ndarray, offsets: np.ndarray, ids: np.ndarray) -> Iterato
     """The anchored suffixes of all rows, for some megabytes of string starts at a time."""
     for begin in range(int(offsets[0]), int(offsets[-1]) - LENGTH + 1, SLICE_BYTES):
         text = data[begin:min(begin + SLICE_BYTES + LENGTH - 1, int(offsets[-1]))]
-        places = np.arange(len(text) - CORE + 1)
+        places = np.arange(len(text) - CORE + 1, dtype=np.int32)
         hashes = range_hashes(prefix_hashes(text), places, places + CORE)
         best, width = places, 1
         while width <= BEFORE:  # the leftmost smallest hash of `width` places, doubled up to BEFORE + 1
             step = min(width, BEFORE + 1 - width)
             a, b = best[:-step], best[step:]
             best, width = np.where(hashes[a] <= hashes[b], a, b), width + step
-        rows = np.searchsorted(offsets, begin + np.arange(len(best)), "right") - 1
-        starts = np.flatnonzero(begin + np.arange(len(best)) + LENGTH <= offsets[rows + 1])
+        ends = np.clip(offsets - begin, 0, len(best))
+        rows = np.repeat(np.arange(len(ids), dtype=np.int32), np.diff(ends))
+        starts = np.flatnonzero(np.arange(begin + LENGTH, begin + LENGTH + len(best)) <= offsets[rows + 1])
         if not len(starts):
             continue
         anchors, rows = best[starts], rows[starts]
         first = np.flatnonzero(np.r_[True, (anchors[1:] != anchors[:-1]) | (rows[1:] != rows[:-1])])
         last = np.r_[first[1:], len(starts)] - 1
-        at, rows = anchors[first], rows[first]
+        at, rows = anchors[first].astype(np.int64), rows[first]
         near, far = at - starts[last], at - starts[first]
         padded = np.r_[np.zeros(BEFORE, np.uint8), text, np.zeros(LENGTH, np.uint8)]
         right = np.lib.stride_tricks.sliding_window_view(padded, LENGTH)[at + BEFORE]
