@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from loanlens.functions import measures, rules
-from loanlens.operators import analytics, audit, checks, gold, models, profiling, reports, silver, star
+from loanlens.operators import analytics, audit, checks, deliveries, gold, models, payments, profiling, reports, silver, star
 from loanlens.plans import dashboard, incremental, ingest, layers, publish
 from loanlens.session import read_table, scratch_dir
 from loanlens.sources import landing
@@ -333,6 +333,45 @@ def incremental_fact_refresh(spark: SparkSession, folder: str,
     return refreshed.fact.select("loan_id", "is_default")
 
 
+# --- Deliveries and payment histories ---------------------------------------------------------
+
+def loan_status_history(spark: SparkSession, folder: str) -> DataFrame:
+    """Writes the history of every loan's status and returns it."""
+    path = f"{scratch_dir(spark, 'status-history')}/loan_status_history"
+    deliveries.loan_status_history(_raw(spark, folder)).write.parquet(path)
+    return spark.read.parquet(path)
+
+
+def grade_migration(spark: SparkSession, folder: str) -> DataFrame:
+    """Loans that changed grade or status between two deliveries, per pair of files."""
+    return deliveries.grade_migration(_raw(spark, folder))
+
+
+def quarantine_repairs(spark: SparkSession, folder: str) -> DataFrame:
+    """Loans that ever failed a quality rule and were repaired by a later delivery."""
+    return deliveries.quarantine_repairs(_raw(spark, folder), AS_OF)
+
+
+def kpis_as_known(spark: SparkSession, folder: str) -> DataFrame:
+    """Headline KPIs as they stood at each month end."""
+    return deliveries.kpis_as_known(_raw(spark, folder), AS_OF)
+
+
+def monthly_roll_rates(spark: SparkSession, folder: str) -> DataFrame:
+    """How loans move between delinquency states from one month end to the next."""
+    return payments.monthly_roll_rates(read_table(spark, folder, "loan_payments"), AS_OF)
+
+
+def vintage_loss_curve(spark: SparkSession, folder: str) -> DataFrame:
+    """Cumulative net loss per vintage quarter by months on book."""
+    return payments.vintage_loss_curve(_star(spark, folder), read_table(spark, folder, "loan_payments"), AS_OF)
+
+
+def vintage_realized_return(spark: SparkSession, folder: str) -> DataFrame:
+    """Yearly return that investors realized per vintage year."""
+    return payments.vintage_realized_return(_star(spark, folder), read_table(spark, folder, "loan_payments"), AS_OF)
+
+
 # --- Bronze, landing and the ledger -----------------------------------------------------------
 
 def _landing(spark: SparkSession, folder: str):

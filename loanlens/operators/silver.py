@@ -97,7 +97,7 @@ def latest_order_struct() -> Column:
     return F.struct(F.col("_loaded_at"), F.col("_source_file"), record_digest().alias("_digest"))
 
 
-def latest_per_key(df: DataFrame, key: str, order: list[Column]) -> DataFrame:
+def latest_per_key(df: DataFrame, key: str | list[str], order: list[Column]) -> DataFrame:
     """Keep one row per key: the greatest `order` values (descending, NULLs last).
 
     row_number() = 1 plans as a window group limit, applied before and after the shuffle.
