@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from loanlens.functions import measures, rules
 from loanlens.operators import analytics, audit, checks, deliveries, gold, models, payments, profiling, reports, silver, star
-from loanlens.plans import dashboard, incremental, ingest, layers, publish
+from loanlens.plans import daily, dashboard, incremental, ingest, layers, publish
 from loanlens.session import read_table, scratch_dir
 from loanlens.sources import landing
 from loanlens.streaming import bronze as stream
@@ -407,6 +407,11 @@ def sensor_triggered_ingest(spark: SparkSession, folder: str,
     return _appended(spark, folder, loaded_at, gated=True)
 
 
+def daily_load_to_dashboard(spark: SparkSession, folder: str, loaded_at: dt.datetime = LOADED_AT) -> DataFrame:
+    """Loads the new files, rebuilds all layers and returns the headline KPIs before and after."""
+    return daily.daily_load(spark, _raw(spark, folder), *_landing(spark, folder), scratch_dir(spark, "daily"), loaded_at, AS_OF)
+
+
 def bronze_load_audit(spark: SparkSession, folder: str, loaded_at: dt.datetime = LOADED_AT) -> DataFrame:
     listing, records, seen = _landing(spark, folder)
     counts = ingest.plan_new_rows(listing, records, seen, loaded_at)[2]

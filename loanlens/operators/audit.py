@@ -36,7 +36,7 @@ def load_audit(counts: DataFrame, run_id: str, started_at: dt.datetime,
 
 
 def layer_audit(spark, model_counts: Mapping[str, tuple[str, int, dt.datetime, dt.datetime]],
-                run_id: str) -> DataFrame:
+                run_id: str, status: str = "SUCCESS") -> DataFrame:
     """One ledger row per built model, from {TABLE_NAME: (layer, rows, started, completed)}."""
     rows = [(layer, name, int(count), started.isoformat(sep=" "), completed.isoformat(sep=" "),
              (completed - started).total_seconds())
@@ -47,7 +47,7 @@ def layer_audit(spark, model_counts: Mapping[str, tuple[str, int, dt.datetime, d
     return df.select(
         audit_id(F.lit(run_id), F.col("layer"), F.col("table_name")).alias("audit_id"),
         "layer", "table_name", F.lit(None).cast("string").alias("source_file"), "rows_loaded",
-        F.lit(0).cast("bigint").alias("rows_rejected"), F.lit("SUCCESS").alias("status"),
+        F.lit(0).cast("bigint").alias("rows_rejected"), F.lit(status).alias("status"),
         F.col("started").cast("timestamp_ntz").alias("started_at"),
         F.col("completed").cast("timestamp_ntz").alias("completed_at"),
         "duration_seconds",

@@ -16,12 +16,13 @@ from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from loanlens.operators import audit
 from loanlens.operators.silver import timestamp_literal
 from loanlens.session import path_exists
 from loanlens.sources import landing
-from loanlens.sources.schemas import BRONZE_COLUMNS
+from loanlens.sources.schemas import BRONZE_COLUMNS, BRONZE_SCHEMA
 
 
 @dataclass
@@ -52,6 +53,15 @@ def loaded_file_set(spark: SparkSession, bronze_dir: str) -> DataFrame:
     return _files(spark, _manifest_path(bronze_dir)).select("path")
 
 
+def appended_rows(spark: SparkSession, bronze_dir: str) -> DataFrame:
+    """All rows of the batches that earlier runs completed (none before the first run)."""
+    if not path_exists(spark, _manifest_path(bronze_dir)):
+        return spark.createDataFrame([], BRONZE_SCHEMA)
+    rows = spark.read.schema(T.StructType(BRONZE_SCHEMA.fields + [T.StructField("batch", T.StringType())])).parquet(bronze_dir)
+    done = _files(spark, _manifest_path(bronze_dir)).select("batch").distinct()
+    return rows.join(done, "batch", "left_semi").select(*BRONZE_COLUMNS)
+
+
 def plan_new_rows(listing: DataFrame, records: DataFrame, seen: DataFrame,
                   loaded_at: dt.datetime) -> tuple[DataFrame, DataFrame, DataFrame]:
     """(new CSV files, their Bronze rows, their per-file counts) for files not yet seen."""

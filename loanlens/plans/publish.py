@@ -1,16 +1,18 @@
-"""The daily build: write Silver once, derive and replace the Gold tables, audit, assert.
+"""The daily build: write Silver once, derive the Gold tables, test them, log them, publish them.
 
 Silver is written once and every Gold table, count and assertion reads that written copy, so
 the de-duplication shuffle runs once per build and the lineage of Gold starts at a stored
-table (a lost executor costs a re-read, not a rebuild). Each run writes to its own snapshot
-folder under the output root; a table is replaced whole by pointing readers at the new
-snapshot, never by overwriting the folder being read.
+table (a lost executor costs a re-read, not a rebuild). Each run writes to its own folder under the
+output root. Readers ask `published_tables` for the current build. A build becomes current by one
+small write after its assertions have passed, so all tables change together; a build that fails is logged as
+FAILED and changes nothing for readers.
 """
 
 from __future__ import annotations
 
 import datetime as dt
 import uuid
+from collections.abc import Callable, Mapping
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
@@ -38,15 +40,38 @@ def _now() -> dt.datetime:
     return dt.datetime.now(dt.timezone.utc).replace(tzinfo=None)
 
 
+def new_run_id() -> str:
+    return uuid.uuid4().hex
+
+
+def _builds_path(output_root: str) -> str:
+    return f"{output_root.rstrip('/')}/published_builds"
+
+
+def _stored_tables(spark: SparkSession, run_dir: str) -> dict[str, DataFrame]:
+    cleaned = spark.read.parquet(f"{run_dir}/silver/int_loans_cleaned")
+    return {"int_loans_cleaned": cleaned, "stg_loans": silver.accepted_loans(cleaned),
+            "stg_loans_rejected": silver.rejected_loans(cleaned),
+            **{name: spark.read.parquet(f"{run_dir}/gold/{name}") for name in GOLD_TABLES + ("mart_vintage_performance",)}}
+
+
+def published_tables(spark: SparkSession, output_root: str) -> dict[str, DataFrame]:
+    """The tables of the build published last under `output_root`, by name."""
+    current = spark.read.parquet(_builds_path(output_root)).agg(F.max_by("run_dir", "published_at")).first()[0]
+    return _stored_tables(spark, current)
+
+
 def publish_layers(spark: SparkSession, bronze: DataFrame, output_root: str,
                    as_of: dt.date = rules.DEFAULT_AS_OF, fail_on_violation: bool = True,
-                   run_id: str | None = None) -> PublishedBuild:
-    """Rebuilds Silver and the nine Gold tables under a new snapshot folder.
+                   run_id: str | None = None,
+                   adjust: Mapping[str, Callable[[DataFrame], DataFrame]] | None = None) -> PublishedBuild:
+    """Rebuilds Silver and the nine Gold tables in a new folder and publishes them if they pass all assertions.
 
     Returns the tables (read back from storage), one audit row per model and the assertion
-    results. Raises BuildAssertionError when an assertion fails and `fail_on_violation`.
+    results. A build that fails an assertion is never published; it raises BuildAssertionError too if
+    `fail_on_violation`. `adjust` holds last changes to Gold tables by name, made before they are written.
     """
-    run_id = run_id or uuid.uuid4().hex
+    run_id = run_id or new_run_id()
     run_dir = f"{output_root.rstrip('/')}/build-{run_id}"
     counts: dict[str, tuple[str, int, dt.datetime, dt.datetime]] = {}
 
@@ -55,34 +80,27 @@ def publish_layers(spark: SparkSession, bronze: DataFrame, output_root: str,
     silver.clean_loans(bronze, as_of, processed_at=started).write.mode("errorifexists").parquet(silver_path)
     cleaned = spark.read.parquet(silver_path)
     stg = silver.accepted_loans(cleaned)
-    rejected = silver.rejected_loans(cleaned)
-    counts["INT_LOANS_CLEANED"] = ("SILVER", cleaned.count(), started, _now())
-    for name, df in (("STG_LOANS", stg), ("STG_LOANS_REJECTED", rejected)):
-        t0 = _now()
-        counts[name] = ("SILVER", df.count(), t0, _now())
+    for name, df in (("INT_LOANS_CLEANED", cleaned), ("STG_LOANS", stg), ("STG_LOANS_REJECTED", silver.rejected_loans(cleaned))):
+        counts[name] = ("SILVER", df.count(), started, _now())
 
-    tables: dict[str, DataFrame] = {"int_loans_cleaned": cleaned, "stg_loans": stg,
-                                    "stg_loans_rejected": rejected}
-    built = {"fct_loans": gold.fct_loans(stg, processed_at=started),
-             **gold.build_dimensions(stg, as_of)}
+    built = {"fct_loans": gold.fct_loans(stg, processed_at=started), **gold.build_dimensions(stg, as_of)}
     for name in GOLD_TABLES:
         t0 = _now()
         path = f"{run_dir}/gold/{name}"
-        built[name].write.mode("errorifexists").parquet(path)
-        tables[name] = spark.read.parquet(path)
-        counts[name.upper()] = ("GOLD", tables[name].count(), t0, _now())
-
-    reporting = star.star_join(tables["fct_loans"], tables)
-    mart_path = f"{run_dir}/gold/mart_vintage_performance"
-    reports.vintage_performance_mart(reporting).write.mode("errorifexists").parquet(mart_path)
-    tables["mart_vintage_performance"] = spark.read.parquet(mart_path)
-
-    ledger = audit.layer_audit(spark, counts, run_id)
+        change = (adjust or {}).get(name, lambda table: table)
+        change(built[name]).write.mode("errorifexists").parquet(path)
+        counts[name.upper()] = ("GOLD", spark.read.parquet(path).count(), t0, _now())
+    mart = reports.vintage_performance_mart(star.reporting_star(stg, as_of))
+    mart.write.mode("errorifexists").parquet(f"{run_dir}/gold/mart_vintage_performance")
+
+    tables = _stored_tables(spark, run_dir)
+    checks.table_assertions(tables).write.mode("errorifexists").parquet(f"{run_dir}/assertions")
+    assertions = spark.read.parquet(f"{run_dir}/assertions")
+    failed = [r.test_name for r in assertions.where(~F.col("passed")).select("test_name").collect()]
+    ledger = audit.layer_audit(spark, counts, run_id, "FAILED" if failed else "SUCCESS")
     ledger.write.mode("append").parquet(f"{output_root.rstrip('/')}/audit/pipeline_audit_log")
-    assertions = checks.table_assertions(tables)
-    if fail_on_violation:
-        failed = assertions.where(~F.col("passed"))
-        if not failed.isEmpty():
-            names = [r.test_name for r in failed.select("test_name").collect()]
-            raise BuildAssertionError(f"build {run_id} failed table assertions: {names}")
+    if failed and fail_on_violation:
+        raise BuildAssertionError(f"build {run_id} failed table assertions: {failed}")
+    if not failed:
+        spark.createDataFrame([(run_dir, _now().isoformat())], "run_dir string, published_at string").coalesce(1).write.mode("append").parquet(_builds_path(output_root))
     return PublishedBuild(run_dir, tables, ledger, assertions)
