@@ -15,7 +15,8 @@ from __future__ import annotations
 
 import hashlib
 from collections import Counter
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
+from itertools import batched
 
 import numpy as np
 import pyarrow as pa
@@ -30,7 +31,8 @@ LENGTH = 100
 CORE = 24
 BEFORE = LENGTH - CORE
 RANGE_BYTES = 8_000_000
-SLICE_BYTES = 1 << 22
+SLICE_BYTES = 1 << 20
+RUN_SLICES = 4
 SAMPLE = 50_000
 COMMON = 200_000
 RUN_COLUMNS = ["part", "shared", "strings", "docs", "at", "near", "far"]
@@ -100,6 +102,10 @@ class Suffixes:
     def take(self, rows: np.ndarray) -> Suffixes:
         return Suffixes(*(c[rows] for c in (self.right, self.left, self.docs, self.at, self.near, self.far)))
 
+    @staticmethod
+    def joined(some: Iterable[Suffixes]) -> Suffixes:
+        return Suffixes(*map(np.concatenate, zip(*((s.right, s.left, s.docs, s.at, s.near, s.far) for s in some))))
+
     def sorted(self) -> Suffixes:
         return self.take(np.argsort(_strings(self.right), kind="stable"))
 
@@ -115,7 +121,7 @@ def _shared(rows: np.ndarray) -> np.ndarray:
 
 
 def _suffixes(data: np.ndarray, offsets: np.ndarray, ids: np.ndarray) -> Iterator[Suffixes]:
-    """The anchored suffixes of all rows, for some megabytes of string starts at a time."""
+    """The anchored suffixes of all rows, for SLICE_BYTES of string starts at a time."""
     for begin in range(int(offsets[0]), int(offsets[-1]) - LENGTH + 1, SLICE_BYTES):
         text = data[begin:min(begin + SLICE_BYTES + LENGTH - 1, int(offsets[-1]))]
         places = np.arange(len(text) - CORE + 1, dtype=np.int32)
@@ -181,8 +187,8 @@ def _run(found: Suffixes, parts: np.ndarray) -> Iterator[tuple]:
         some = found.take(slice(x, y))
         shared = _shared(some.right)
         tails = some.right[np.arange(LENGTH) >= shared[:, None]]
-        pack = lambda *columns: zstandard.compress(b"".join(c.tobytes() for c in columns))
-        yield (int(parts[x]), shared.tobytes(), pack(tails, some.left), pack(some.docs), pack(some.at), some.near.tobytes(), some.far.tobytes())
+        pack = lambda *columns: zstandard.compress(b"".join(c.tobytes() for c in columns), 6)
+        yield (int(parts[x]), shared.tobytes(), pack(tails, some.left[:, ::-1]), pack(some.docs), pack(some.at), some.near.tobytes(), some.far.tobytes())
 
 
 def _sorted_runs(plan):
@@ -194,8 +200,8 @@ def _sorted_runs(plan):
         common = np.array(common, f"S{CORE}")
         for batch in batches:
             data, offsets = utf8(batch.column(1))
-            for found in _suffixes(data, offsets, batch.column(0).to_numpy()):
-                found = found.sorted()
+            for some in batched(_suffixes(data, offsets, batch.column(0).to_numpy()), RUN_SLICES):
+                found = Suffixes.joined(some).sorted()
                 which, distance = _repeats(found, _shared(found.right))
                 docs, first, last = _stretches(found.docs[which], found.at[which] - distance)
                 known = np.bincount(which, minlength=len(found)) > found.far.astype(int) - found.near
@@ -240,7 +246,7 @@ def _merge(table: pa.Table) -> pa.Table:
             x += LENGTH - k
             right.append(last)
         runs.append((list(shared), right))
-        columns.append((np.frombuffer(b"".join(right), np.uint8).reshape(-1, LENGTH), np.frombuffer(strings, np.uint8, offset=x).reshape(-1, BEFORE),
+        columns.append((np.frombuffer(b"".join(right), np.uint8).reshape(-1, LENGTH), np.frombuffer(strings, np.uint8, offset=x).reshape(-1, BEFORE)[:, ::-1],
                         np.frombuffer(zstandard.decompress(docs), np.int64), np.frombuffer(zstandard.decompress(at), np.int64),
                         np.frombuffer(near, np.uint8), np.frombuffer(far, np.uint8)))
     if runs:
