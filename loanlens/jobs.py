@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from loanlens.functions import measures, rules
-from loanlens.operators import analytics, audit, checks, deliveries, gold, models, payments, profiling, reports, silver, star
+from loanlens.operators import analytics, audit, checks, deliveries, early_warning, gold, models, payments, profiling, reports, silver, star
 from loanlens.plans import daily, dashboard, incremental, ingest, layers, publish
 from loanlens.session import read_table, scratch_dir
 from loanlens.sources import landing
@@ -180,10 +180,7 @@ def vintage_curve(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def borrower_risk(spark: SparkSession, folder: str, min_loans: int = 100) -> DataFrame:
-    stg = _stg(spark, folder)
-    s = star.reporting_star(stg, AS_OF)
-    return reports.borrower_risk(star.borrower_join(s, {"dim_borrower": gold.dim_borrower(stg)}),
-                                 min_loans)
+    return reports.borrower_risk(_star(spark, folder), min_loans)
 
 
 def vintage_performance_mart(spark: SparkSession, folder: str) -> DataFrame:
@@ -372,6 +369,17 @@ def vintage_realized_return(spark: SparkSession, folder: str) -> DataFrame:
     return payments.vintage_realized_return(_star(spark, folder), read_table(spark, folder, "loan_payments"), AS_OF)
 
 
+def early_warning_scores(spark: SparkSession, folder: str) -> DataFrame:
+    """Each loan's chance of becoming over 30 days late within three months; saves the model and how well it did."""
+    work = scratch_dir(spark, "early-warning")
+    history = read_table(spark, folder, "loan_payments")
+    early_warning.loan_months(history).write.parquet(f"{work}/months")
+    trained = early_warning.early_warning(spark.read.parquet(f"{work}/months"), history)
+    trained.model.write().save(f"{work}/model")
+    spark.createDataFrame([(trained.auc,)], "auc double").write.parquet(f"{work}/metrics")
+    return trained.scores
+
+
 # --- Bronze, landing and the ledger -----------------------------------------------------------
 
 def _landing(spark: SparkSession, folder: str):

@@ -74,8 +74,7 @@ def bronze_row_count(bronze: DataFrame, expected: int | None = None) -> DataFram
 
 def rows_per_file(bronze: DataFrame) -> DataFrame:
     """Row count per source file, ordered by file."""
-    return (bronze.groupBy("_source_file").agg(F.count(F.lit(1)).alias("rows"))
-            .orderBy("_source_file").coalesce(1))
+    return bronze.groupBy("_source_file").agg(F.count(F.lit(1)).alias("rows")).orderBy("_source_file")
 
 
 def load_delta(bronze: DataFrame, loaded_at: dt.datetime | None = None) -> DataFrame:

@@ -9,7 +9,9 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
+from loanlens.functions import rules
 from loanlens.operators.silver import latest_order_struct
 from loanlens.sources.schemas import BRONZE_FIELDS
 
@@ -17,9 +19,14 @@ from loanlens.sources.schemas import BRONZE_FIELDS
 def exact_duplicate_records(bronze: DataFrame) -> DataFrame:
     """One row per distinct full row that occurs more than once, with its number of copies.
 
-    Grouping keys compare NULLs as equal, which is what "the same row" means here.
+    NULLs compare as equal. All text fields but the two returned ones, some of them several KB long, go
+    through the shuffle as one SHA-256 digest of their names and values.
     """
-    return (bronze.groupBy(*bronze.columns).agg(F.count(F.lit(1)).alias("copies"))
+    shown = ["id", "_source_file"]
+    texts = [f.name for f in bronze.schema if isinstance(f.dataType, T.StringType) and f.name not in shown]
+    others = [c for c in bronze.columns if c not in texts]
+    digest = F.sha2(F.to_json(F.struct(*texts)), 256).alias("_digest")
+    return (bronze.select(*others, digest).groupBy(*others, "_digest").agg(F.count(F.lit(1)).alias("copies"))
             .where(F.col("copies") > 1)
             .select("id", "_source_file", "copies"))
 
@@ -63,12 +70,12 @@ def status_transitions(bronze: DataFrame) -> DataFrame:
 
 def quarantine_reason_counts(silver: DataFrame) -> DataFrame:
     """How many cleaned loans fail each rule, and their share of all cleaned loans."""
-    total = silver.select(F.count(F.lit(1))).scalar()
-    reasons = (silver.where(~F.col("is_dq_passed"))
-               .select(F.explode(F.split("dq_fail_reasons", ", ")).alias("reason")))
-    g = reasons.groupBy("reason").agg(F.count(F.lit(1)).alias("rejected_loans"))
-    return g.select("reason", "rejected_loans",
-                    (F.col("rejected_loans") / total).cast("double").alias("share"))
+    counts = silver.agg(F.count(F.lit(1)).alias("_total"),
+                        *[F.count_if(~F.col(flag)).alias(flag) for flag, _ in rules.QUALITY_RULES])
+    pairs = F.array(*[F.struct(F.lit(code).alias("reason"), F.col(flag).alias("rejected_loans"))
+                      for flag, code in rules.QUALITY_RULES])
+    return (counts.select("_total", F.inline(pairs)).where(F.col("rejected_loans") > 0)
+            .select("reason", "rejected_loans", (F.col("rejected_loans") / F.col("_total")).cast("double").alias("share")))
 
 
 def quarantine_rate_by_file(silver: DataFrame) -> DataFrame:

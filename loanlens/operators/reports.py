@@ -65,8 +65,8 @@ def date_bounds(fact: DataFrame, as_of: dt.date = rules.DEFAULT_AS_OF) -> DataFr
 def filter_options(star_or_loans: DataFrame) -> DataFrame:
     """Distinct choices per dashboard filter, numbered in ascending order; rate bands fixed.
 
-    One pass: each row offers one (filter, value) pair per attribute, de-duplicated by a single
-    aggregate, then numbered within each filter (a handful of values per filter).
+    The loans are reduced to their distinct combinations of the attributes before each one is turned
+    into (filter, value) pairs, so the second aggregate sees a number of rows that data size doesn't raise.
     """
     attrs = [("grade", "grade", False), ("risk_segment", "risk_segment", False),
              ("us_region", "us_region", False), ("vintage_year", "vintage_year", True),
@@ -76,7 +76,8 @@ def filter_options(star_or_loans: DataFrame) -> DataFrame:
                                (F.col(col).cast("double") if numeric else F.lit(None).cast("double"))
                                .alias("num"))
                       for name, col, numeric in attrs])
-    distinct = (star_or_loans.select(F.inline(pairs)).where(F.col("value").isNotNull())
+    combinations = star_or_loans.select(*[col for _, col, _ in attrs]).distinct()
+    distinct = (combinations.select(F.inline(pairs)).where(F.col("value").isNotNull())
                 .distinct())
     w = Window.partitionBy("filter").orderBy(F.col("num").asc_nulls_last(), F.col("value"))
     ranked = distinct.select("filter", "value", F.row_number().over(w).cast("int").alias("position"))
@@ -206,10 +207,12 @@ def vintage_curve(star: DataFrame) -> DataFrame:
                     F.col("vintage_year"))
 
 
-def borrower_risk(star_with_borrower: DataFrame, min_loans: int = 100) -> DataFrame:
-    """Per purpose and home ownership (borrower dimension) with at least `min_loans` loans."""
-    g = (star_with_borrower
-         .groupBy("purpose_name", F.col("borrower_home_ownership").alias("home_ownership"))
+def borrower_risk(star: DataFrame, min_loans: int = 100) -> DataFrame:
+    """Per purpose and home ownership with at least `min_loans` loans, of the loans with a known borrower profile.
+
+    Home ownership is part of the borrower key, so the borrower dimension has nothing to add.
+    """
+    g = (star.where(F.col("borrower_key").isNotNull()).groupBy("purpose_name", "home_ownership")
          .agg(*_group_measures(), _sum_money("annual_inc").alias("_inc_sum"),
               F.count("annual_inc").alias("_inc_n"))
          .where(F.col("loans") >= min_loans))
