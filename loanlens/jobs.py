@@ -55,8 +55,9 @@ def accepted_loans_table(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def quarantine_rejected_loans(spark: SparkSession, folder: str) -> DataFrame:
-    """Latest record of each failing loan with its reasons."""
-    return silver.rejected_loans(_silver(spark, folder)).select(
+    """Writes the accepted and the quarantined loans; returns the quarantined ones with their reasons."""
+    tables = layers.write_loan_tables(spark, _raw(spark, folder), scratch_dir(spark, "quarantine"), AS_OF)
+    return tables["stg_loans_rejected"].select(
         "loan_id", "_source_file", "_loaded_at", "dq_fail_reasons")
 
 
@@ -128,6 +129,13 @@ def dim_vintage(spark: SparkSession, folder: str) -> DataFrame:
     return gold.dim_vintage(_stg(spark, folder), AS_OF)
 
 
+def _exported(spark: SparkSession, report: DataFrame, name: str) -> DataFrame:
+    """Exports a report as CSV in its own row order and returns what the file holds."""
+    path = f"{scratch_dir(spark, 'export')}/{name}"
+    reports.export_report(report, path)
+    return spark.read.schema(report.schema).option("header", True).csv(path)
+
+
 # --- Star and reports -------------------------------------------------------------------------
 
 def star_join(spark: SparkSession, folder: str) -> DataFrame:
@@ -152,7 +160,8 @@ def volume_by_quarter(spark: SparkSession, folder: str, year: int = 2016) -> Dat
 
 
 def status_summary(spark: SparkSession, folder: str) -> DataFrame:
-    return reports.status_summary(_star(spark, folder))
+    """Portfolio by loan status, also exported as CSV."""
+    return _exported(spark, reports.status_summary(_star(spark, folder)), "status_summary")
 
 
 def risk_segment_profile(spark: SparkSession, folder: str) -> DataFrame:
@@ -168,7 +177,8 @@ def fico_histogram(spark: SparkSession, folder: str, width: int = 20) -> DataFra
 
 
 def geographic_risk(spark: SparkSession, folder: str, min_loans: int = 100) -> DataFrame:
-    return reports.geographic_risk(_star(spark, folder), min_loans)
+    """Risk by region and state, also exported as CSV."""
+    return _exported(spark, reports.geographic_risk(_star(spark, folder), min_loans), "geographic_risk")
 
 
 def vintage_era_profile(spark: SparkSession, folder: str, top: int = 5) -> DataFrame:
@@ -180,11 +190,18 @@ def vintage_curve(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def borrower_risk(spark: SparkSession, folder: str, min_loans: int = 100) -> DataFrame:
-    return reports.borrower_risk(_star(spark, folder), min_loans)
+    """Risk by purpose and home ownership, also exported as CSV."""
+    return _exported(spark, reports.borrower_risk(_star(spark, folder), min_loans), "borrower_risk")
 
 
 def vintage_performance_mart(spark: SparkSession, folder: str) -> DataFrame:
-    return reports.vintage_performance_mart(_star(spark, folder))
+    """Writes the mart and returns it; raises ValueError if a default rate lies outside 0..1."""
+    path = f"{scratch_dir(spark, 'mart')}/mart_vintage_performance"
+    reports.vintage_performance_mart(_star(spark, folder)).write.parquet(path)
+    mart = spark.read.parquet(path)
+    if not checks.check_rate_bounds(mart).isEmpty():
+        raise ValueError("the vintage mart has default rates outside 0..1")
+    return mart
 
 
 def date_bounds(spark: SparkSession, folder: str) -> DataFrame:
@@ -211,12 +228,9 @@ def filtered_portfolio(spark: SparkSession, folder: str, request_id: int | None
 
 
 def dashboard_render(spark: SparkSession, folder: str, request_id: int | None = None) -> DataFrame:
-    stg = _stg(spark, folder)
-    options = stg.select("grade", "risk_segment", "us_region", "vintage_year",
-                         F.col("purpose").alias("purpose_name"),
-                         F.col("loan_status").alias("status_name"), "term_months")
-    return dashboard.dashboard_render(star.reporting_star(stg, AS_OF), gold.fct_loans(stg), options,
-                                      read_table(spark, folder, "report_filters"), request_id, AS_OF)
+    """All that one page of the dashboard shows for a saved filter (by default the first one requested)."""
+    return dashboard.dashboard_render(_stg(spark, folder), read_table(spark, folder, "report_filters"),
+                                      scratch_dir(spark, "dashboard"), request_id, AS_OF)
 
 
 # --- Analytics --------------------------------------------------------------------------------
@@ -293,7 +307,10 @@ def quarantine_rate_by_file(spark: SparkSession, folder: str) -> DataFrame:
 # --- Checks -----------------------------------------------------------------------------------
 
 def reconciliation_check(spark: SparkSession, folder: str) -> DataFrame:
-    s = _silver(spark, folder)
+    """Nothing if the cleaned loans are the accepted and the rejected ones, else the three counts."""
+    path = scratch_dir(spark, "reconciliation")
+    _silver(spark, folder).select("loan_id", "is_dq_passed").write.parquet(path)
+    s = spark.read.parquet(path)
     return checks.check_reconciliation(s, silver.accepted_loans(s), silver.rejected_loans(s))
 
 
@@ -325,8 +342,7 @@ def incremental_fact_refresh(spark: SparkSession, folder: str,
     snapshot = scratch_dir(spark, "refresh")
     old_path = f"{snapshot}/old/silver/int_loans_cleaned"
     silver.clean_loans(old_rows, AS_OF).write.parquet(old_path)
-    refreshed = incremental.refresh_layers(spark, spark.read.parquet(old_path), raw, new_rows,
-                                           f"{snapshot}/new", AS_OF)
+    refreshed = incremental.refresh_layers(spark, spark.read.parquet(old_path), new_rows, f"{snapshot}/new", AS_OF)
     return refreshed.fact.select("loan_id", "is_default")
 
 

@@ -258,6 +258,15 @@ def clean_loans(raw: DataFrame, as_of: dt.date = rules.DEFAULT_AS_OF,
     return latest.select(*[c.alias(n) for n, c in silver_columns(as_of, processed_at, scale).items()])
 
 
+def as_of_day(silver: DataFrame, as_of: dt.date) -> DataFrame:
+    """Silver rows with everything that depends on the day of the build (age, date rule, verdict) as of `as_of`."""
+    issued = F.col("issue_date")
+    flags = {f: F.col(f) for f in FLAG_COLUMNS}
+    flags["is_valid_loan_date"] = F.coalesce(issued <= F.lit(as_of), F.lit(False))
+    return silver.withColumns({"loan_age_months": months_between_calendar(F.lit(as_of), issued),
+                               "is_valid_loan_date": flags["is_valid_loan_date"], **verdict_columns(flags)})
+
+
 def quality_verdicts(silver: DataFrame) -> DataFrame:
     """Verdict and ordered failure reasons per loan."""
     return silver.select("loan_id", "is_dq_passed", "dq_fail_reasons")

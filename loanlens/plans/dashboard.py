@@ -65,20 +65,34 @@ def filtered_kpis_per_request(star_df: DataFrame, requests: DataFrame) -> DataFr
         measures.mean("_fico_sum", "_fico_n", 0).alias("avg_fico"))
 
 
-def dashboard_render(star_df: DataFrame, fact: DataFrame, options_source: DataFrame,
-                     requests: DataFrame, request_id: int | None = None,
+# What the reports, options and filters read of an accepted loan.
+RENDER_FIELDS = (
+    "loan_id", "issue_date", "vintage_year", "vintage_quarter", "grade", "risk_segment", "us_region", "addr_state",
+    "purpose", "purpose_category", "loan_status", "term_months", "int_rate_band", "application_type", "home_ownership",
+    "credit_profile_key", "loan_terms_key", "borrower_key", "is_default", "fico_avg", "int_rate", "dti", "annual_inc",
+    "loan_amnt", "funded_amnt", "outstanding_principal", "total_pymnt", "recoveries")
+
+
+def dashboard_render(stg: DataFrame, requests: DataFrame, work_dir: str, request_id: int | None = None,
                      as_of: dt.date = rules.DEFAULT_AS_OF, drill_year: int = 2016) -> DataFrame:
     """One cold render: options, date bounds and every report for one saved filter selection.
 
     Returns (section, position, row) with each report row encoded as JSON; `position`
-    increases with the report's own row order.
+    increases with the report's own row order. The accepted loans, then the selected ones, are written to
+    `work_dir` once, so that no report cleans the loans or filters them again.
     """
+    spark = stg.sparkSession
+    stg.select(*RENDER_FIELDS).write.parquet(f"{work_dir}/loans")
+    loans = spark.read.parquet(f"{work_dir}/loans")
     req = request_columns(select_request(requests, request_id))
-    sliced = star_df.join(F.broadcast(req), star.request_predicate(prefix="r_"), "left_semi")
+    selected = star.reporting_star(loans, as_of).join(F.broadcast(req), star.request_predicate(prefix="r_"), "left_semi")
+    selected.write.parquet(f"{work_dir}/selected")
+    sliced = spark.read.parquet(f"{work_dir}/selected")
     kpis = reports.portfolio_kpis(sliced)
+    named = {"purpose": "purpose_name", "loan_status": "status_name", "issue_date": "date_key"}
     sections = {
-        "filter_options": reports.filter_options(options_source),
-        "date_bounds": reports.date_bounds(fact, as_of),
+        "filter_options": reports.filter_options(loans.withColumnsRenamed(named)),
+        "date_bounds": reports.date_bounds(loans.withColumnsRenamed(named), as_of),
         "portfolio_kpis": kpis,
         "lifecycle_waterfall": reports.lifecycle_waterfall(kpis),
         "volume_by_year": reports.volume_by_year(sliced),
@@ -90,6 +104,7 @@ def dashboard_render(star_df: DataFrame, fact: DataFrame, options_source: DataFr
         "geographic_risk": reports.geographic_risk(sliced),
         "vintage_era_profile": reports.vintage_era_profile(sliced),
         "vintage_curve": reports.vintage_curve(sliced),
+        "borrower_risk": reports.borrower_risk(sliced),
     }
     parts = []
     for name, df in sections.items():

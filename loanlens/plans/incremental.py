@@ -1,10 +1,9 @@
-"""Incremental refresh of Silver and the fact from newly loaded Bronze rows.
+"""Incremental refresh of Silver and Gold from newly loaded Bronze rows.
 
-A loan's Silver row depends only on that loan's own Bronze records, so a refresh re-cleans just
-the loans named in the new rows (from all of their records) and keeps every other loan's row
-as it was. The result equals a full rebuild row for row: a re-delivered loan that now fails
-leaves the accepted set and one that now passes enters it. Dimensions are small aggregates and
-are always rebuilt from the refreshed accepted loans.
+A loan's Silver row is that of its latest record alone, so the new rows are cleaned by themselves and
+replace the stored rows of the loans that they deliver again; no old Bronze row is read. The stored rows that
+stay get the age, date rule and verdict of the new day. The result equals a full rebuild row for row: a
+re-delivered loan that now fails leaves the accepted set and one that now passes enters it.
 """
 
 from __future__ import annotations
@@ -26,33 +25,34 @@ class RefreshedLayers:
     dims: dict[str, DataFrame]
 
 
-def refresh_silver(old_silver: DataFrame, bronze: DataFrame, new_rows: DataFrame,
-                   as_of: dt.date = rules.DEFAULT_AS_OF,
-                   processed_at: dt.datetime | None = None) -> DataFrame:
-    """Silver after applying `new_rows`; `bronze` must already contain them.
+def refresh_silver(old_silver: DataFrame, new_loans: DataFrame, as_of: dt.date = rules.DEFAULT_AS_OF) -> DataFrame:
+    """Silver after applying `new_loans`, the stored Silver rows of newly loaded records.
 
-    The touched ids are a semi-join key set: Spark broadcasts it when it is small and
-    shuffles both sides on the id otherwise.
+    A stored row of a later load stays. The records of one load must all be old or all be new. Old rows are
+    matched by id only, so Spark broadcasts the new loans while they are few and shuffles by id otherwise.
     """
-    touched = new_rows.where(F.col("id").isNotNull()).select(F.col("id").alias("loan_id")).distinct()
-    history = bronze.join(touched.withColumnRenamed("loan_id", "id"), "id", "left_semi")
-    recleaned = silver.clean_loans(history, as_of, processed_at)
-    kept = old_silver.join(touched, "loan_id", "left_anti")
-    return kept.unionByName(recleaned)
+    order = F.struct("_loaded_at", "_source_file")
+    stored = (old_silver.select("loan_id", order.alias("_stored"))
+              .join(new_loans.select("loan_id"), "loan_id", "left_semi"))
+    newer = (new_loans.join(stored, "loan_id", "left")
+             .where(F.col("_stored").isNull() | (order >= F.col("_stored"))).drop("_stored"))
+    kept = old_silver.join(newer.select("loan_id"), "loan_id", "left_anti")
+    return silver.as_of_day(kept, as_of).unionByName(newer)
 
 
-def refresh_layers(spark: SparkSession, old_silver: DataFrame, bronze: DataFrame,
-                   new_rows: DataFrame, snapshot_dir: str,
+def refresh_layers(spark: SparkSession, old_silver: DataFrame, new_rows: DataFrame, snapshot_dir: str,
                    as_of: dt.date = rules.DEFAULT_AS_OF) -> RefreshedLayers:
-    """Writes the refreshed Silver and fact as a new snapshot and rebuilds the dimensions.
+    """Writes the refreshed Silver, fact and dimensions as a new snapshot.
 
     The snapshot folder must be new: the previous snapshot is still being read.
     """
-    refreshed = refresh_silver(old_silver, bronze, new_rows, as_of)
-    silver_path = f"{snapshot_dir.rstrip('/')}/silver/int_loans_cleaned"
-    refreshed.write.mode("errorifexists").parquet(silver_path)
-    stored = spark.read.parquet(silver_path)
-    stg = silver.accepted_loans(stored)
-    fact_path = f"{snapshot_dir.rstrip('/')}/gold/fct_loans"
-    gold.fct_loans(stg).write.mode("errorifexists").parquet(fact_path)
-    return RefreshedLayers(stored, spark.read.parquet(fact_path), gold.build_dimensions(stg, as_of))
+    def stored(df: DataFrame, name: str) -> DataFrame:
+        path = f"{snapshot_dir.rstrip('/')}/{name}"
+        df.write.mode("errorifexists").parquet(path)
+        return spark.read.parquet(path)
+
+    new_loans = stored(silver.clean_loans(new_rows, as_of), "silver/new_loans")
+    refreshed = stored(refresh_silver(old_silver, new_loans, as_of), "silver/int_loans_cleaned")
+    stg = silver.accepted_loans(refreshed)
+    dims = {name: stored(dim, f"gold/{name}") for name, dim in gold.build_dimensions(stg, as_of).items()}
+    return RefreshedLayers(refreshed, stored(gold.fct_loans(stg), "gold/fct_loans"), dims)

@@ -9,10 +9,10 @@ from __future__ import annotations
 import datetime as dt
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 
 from loanlens.functions import rules
-from loanlens.operators import gold, silver, star
+from loanlens.operators import checks, gold, silver, star
 
 
 @dataclass
@@ -38,3 +38,24 @@ def build_star(raw: DataFrame, as_of: dt.date = rules.DEFAULT_AS_OF) -> DataFram
     """The reporting star from Bronze rows (see `star.reporting_star`)."""
     stg = silver.accepted_loans(build_silver(raw, as_of))
     return star.reporting_star(stg, as_of)
+
+
+def write_loan_tables(spark: SparkSession, raw: DataFrame, folder: str,
+                      as_of: dt.date = rules.DEFAULT_AS_OF) -> dict[str, DataFrame]:
+    """Writes all cleaned loans, the accepted and the quarantined ones, each with all Silver columns.
+
+    Raises ValueError unless every cleaned loan is in exactly one of the other two tables.
+    """
+    tables: dict[str, DataFrame] = {}
+
+    def write(name: str, df: DataFrame) -> None:
+        df.write.parquet(f"{folder}/{name}")
+        tables[name] = spark.read.parquet(f"{folder}/{name}")
+
+    write("int_loans_cleaned", build_silver(raw, as_of))
+    write("stg_loans", silver.accepted_loans(tables["int_loans_cleaned"]))
+    write("stg_loans_rejected", silver.rejected_loans(tables["int_loans_cleaned"]))
+    missing = checks.check_reconciliation(*tables.values()).first()
+    if missing:
+        raise ValueError(f"accepted and quarantined loans don't add up to the cleaned ones: {missing.asDict()}")
+    return tables

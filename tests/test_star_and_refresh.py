@@ -10,7 +10,7 @@ from loanlens.session import read_table
 
 
 def _rows(df, cols):
-    return sorted(tuple(r) for r in df.select(*cols).collect())
+    return sorted((tuple(r) for r in df.select(*cols).collect()), key=repr)
 
 
 def test_reporting_star_equals_star_join(spark, odd):
@@ -33,13 +33,19 @@ def test_star_join_broadcasts_bounded_dimensions(spark, sf001):
 def test_incremental_refresh_equals_full_build(spark, odd, workdir):
     raw = read_table(spark, odd, "loans_raw")
     cutoff = F.lit("2021-02-01 00:00:00").cast("timestamp_ntz")
-    old = silver.clean_loans(raw.where(F.col("_loaded_at") < cutoff))
+    # The old build is of a day on which some issue dates still lay ahead.
+    old = silver.clean_loans(raw.where(F.col("_loaded_at") < cutoff), dt.date(2016, 3, 1))
     old.write.parquet(f"{workdir}/old")
-    refreshed = incremental.refresh_layers(spark, spark.read.parquet(f"{workdir}/old"), raw,
-                                           raw.where(F.col("_loaded_at") >= cutoff), f"{workdir}/new")
-    full = gold.fct_loans(silver.accepted_loans(silver.clean_loans(raw)))
-    cols = [c for c in gold.FACT_COLUMNS if c != "_gold_processed_at"]
-    assert _rows(refreshed.fact, cols) == _rows(full, cols)
+    for day in dt.date(2021, 6, 15), dt.date(2021, 8, 1):
+        refreshed = incremental.refresh_layers(spark, spark.read.parquet(f"{workdir}/old"),
+                                               raw.where(F.col("_loaded_at") >= cutoff), f"{workdir}/{day}", day)
+        full = silver.clean_loans(raw, day)
+        cols = [c for c in silver.SILVER_COLUMNS if c != "_silver_processed_at"]
+        assert _rows(refreshed.silver.na.fill("?"), cols) == _rows(full.na.fill("?"), cols)
+        cols = [c for c in gold.FACT_COLUMNS if c != "_gold_processed_at"]
+        assert refreshed.fact.select(cols).exceptAll(gold.fct_loans(silver.accepted_loans(full)).select(cols)).isEmpty()
+        dims = gold.build_dimensions(silver.accepted_loans(full), day)
+        assert all(_rows(refreshed.dims[n], dims[n].columns) == _rows(dims[n], dims[n].columns) for n in dims)
 
 
 def test_publish_builds_every_table_and_passes_assertions(spark, sf001, workdir):
