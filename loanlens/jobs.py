@@ -490,20 +490,29 @@ def out_of_order_loads(spark: SparkSession, folder: str) -> DataFrame:
 
 # --- Streams over Bronze ----------------------------------------------------------------------
 
+def bronze_stream_ingest(spark: SparkSession, folder: str) -> DataFrame:
+    """Streams the landing listing to its end, loading each new CSV file, and returns the rows appended to Bronze."""
+    work = scratch_dir(spark, "landing-stream")
+    _, records, loaded = _landing(spark, folder)
+    listing = stream.table_stream(spark, f"{folder.rstrip('/')}/landing_files.parquet")
+    stream.start_listing_ingest(spark, listing, records, loaded, f"{work}/bronze", f"{work}/ledger",
+                                f"{work}/checkpoint").awaitTermination()
+    return stream.read_stream_output(spark, f"{work}/bronze")
+
+
 def latest_loan_state_stream(spark: SparkSession, folder: str) -> DataFrame:
     """Runs the current-state upsert stream over Bronze to the end and returns the state table."""
     work = scratch_dir(spark, "latest-state")
-    source = stream.bronze_stream(spark, f"{folder.rstrip('/')}/loans_raw.parquet")
+    source = stream.table_stream(spark, f"{folder.rstrip('/')}/loans_raw.parquet")
     q = stream.start_latest_state(spark, source, f"{work}/state", f"{work}/checkpoint")
     q.awaitTermination()
-    return spark.read.parquet(stream.latest_snapshot_path(spark, f"{work}/state")).select(
-        *stream.LATEST_STATE_COLUMNS)
+    return stream.latest_state(spark, f"{work}/state")
 
 
 def daily_load_volume_stream(spark: SparkSession, folder: str) -> DataFrame:
     """Runs the daily load-volume stream over Bronze to the end and returns the per-day totals."""
     work = scratch_dir(spark, "daily-volume")
-    source = stream.bronze_stream(spark, f"{folder.rstrip('/')}/loans_raw.parquet")
+    source = stream.table_stream(spark, f"{folder.rstrip('/')}/loans_raw.parquet")
     q = stream.start_daily_load_volume(spark, source, f"{work}/out", f"{work}/checkpoint")
     q.awaitTermination()
     return stream.daily_load_volume(spark, f"{work}/out")

@@ -1,15 +1,17 @@
 """Structured Streaming over the landing folder and the Bronze table.
 
-Three restartable streams, each with a checkpoint:
+Four restartable streams, each with a checkpoint:
 
 * `start_landing_ingest` reads landing CSV files as they appear and appends well-formed rows
   to Bronze, with one audit row per file and batch. The file source records every file it has
   read in the checkpoint, so a restart resumes without loss or repeats and a path is never
   read twice.
+* `start_listing_ingest` does the same where the landing folder is given as a listing and the records of its
+  files as a table.
 * `start_latest_state` keeps the latest delivered record of each loan. A streaming aggregate
   keeps, per loan, the greatest (load time, source file, record) in the state store, so an
-  older record arriving late can never replace a newer one; each batch's changed loans are
-  merged into a new snapshot of the current-state table.
+  older record arriving late can never replace a newer one. Each batch appends the loans that it changed;
+  now and then a batch also writes a snapshot of all loans, from which readers go on.
 * `start_daily_load_volume` counts rows, distinct files and distinct loans per one-day window
   of load time. Distinct counts are kept exact by remembering which (day, file) and (day, loan)
   pairs were already counted; no row is dropped as late.
@@ -20,12 +22,15 @@ is replayed after a failure overwrites its own output instead of duplicating it.
 
 from __future__ import annotations
 
+import datetime as dt
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from loanlens.functions.parsing import null_tokens
-from loanlens.operators.silver import latest_order_struct
+from loanlens.operators.audit import load_audit
+from loanlens.operators.silver import latest_order_struct, timestamp_literal
 from loanlens.session import path_exists
 from loanlens.sources import landing
 from loanlens.sources.schemas import BRONZE_FIELDS, LANDING_WITH_CORRUPT_SCHEMA, NULL_TOKENS
@@ -34,8 +39,8 @@ LATEST_STATE_COLUMNS = ("loan_id", "loan_status", "total_pymnt", "out_prncp", "_
                         "_loaded_at")
 
 
-def bronze_stream(spark: SparkSession, path: str, max_files_per_trigger: int | None = None) -> DataFrame:
-    """Bronze rows as a stream. `path` is a Bronze folder, or a single Parquet file."""
+def table_stream(spark: SparkSession, path: str, max_files_per_trigger: int | None = None) -> DataFrame:
+    """A stored table as a stream. `path` is its folder, or a single Parquet file."""
     schema = spark.read.parquet(path).schema
     reader = spark.readStream.schema(schema)
     if max_files_per_trigger:
@@ -98,6 +103,36 @@ def start_landing_ingest(spark: SparkSession, landing_dir: str, bronze_dir: str,
     return _start(records.writeStream.foreachBatch(write_batch), checkpoint, available_now)
 
 
+def start_listing_ingest(spark: SparkSession, listing: DataFrame, records: DataFrame, loaded: DataFrame,
+                         bronze_dir: str, ledger_dir: str, checkpoint: str, available_now: bool = True) -> StreamingQuery:
+    """Starts the landing → Bronze stream over a streamed listing of files and the table of their records.
+
+    A path is loaded once, however often it is listed; `loaded` (column `path`) names files loaded before the
+    stream. Every CSV file gets an audit row, empty ones too.
+    """
+    files_dir = f"{bronze_dir.rstrip('/')}/_stream_files"
+
+    def write_batch(batch: DataFrame, batch_id: int) -> None:
+        s, part, started = batch.sparkSession, f"stream_batch={batch_id}", _utc_now()
+        new = landing.new_files(batch.dropDuplicates(["path"]), loaded).where(landing.is_csv_name("path"))
+        if path_exists(s, files_dir):
+            earlier = s.read.schema("path string, stream_batch long").parquet(files_dir)
+            new = landing.new_files(new, earlier.where(F.col("stream_batch") < batch_id).select("path"))
+        new.select("path").write.mode("overwrite").parquet(f"{files_dir}/{part}")
+        files = s.read.schema("path string").parquet(f"{files_dir}/{part}")
+        data = landing.data_records(records, files)
+        rows = landing.parse_records(data, timestamp_literal(started))
+        rows.write.mode("overwrite").parquet(f"{bronze_dir.rstrip('/')}/{part}")
+        counts = landing.file_load_counts(files, data)
+        load_audit(counts, part, started, _utc_now()).write.mode("overwrite").parquet(f"{ledger_dir.rstrip('/')}/{part}")
+
+    return _start(listing.writeStream.foreachBatch(write_batch), checkpoint, available_now)
+
+
+def _utc_now() -> dt.datetime:
+    return dt.datetime.now(dt.timezone.utc).replace(tzinfo=None)
+
+
 def _quote(text: str) -> str:
     return "".join("\\" + ch if ch in r".^$*+?()[]{}|\\" else ch for ch in text)
 
@@ -116,9 +151,12 @@ def read_stream_output(spark: SparkSession, folder: str) -> DataFrame:
 
 # --- Latest state per loan ---------------------------------------------------------------------
 
+SNAPSHOT_EVERY = 20  # batches
+
+
 def start_latest_state(spark: SparkSession, bronze: DataFrame, state_dir: str, checkpoint: str,
-                       available_now: bool = True) -> StreamingQuery:
-    """Starts the current-state upsert stream over a Bronze stream."""
+                       available_now: bool = True, snapshot_every: int = SNAPSHOT_EVERY) -> StreamingQuery:
+    """Starts the current-state upsert stream over a Bronze stream; read the result with `latest_state`."""
     order = latest_order_struct()
     latest = (bronze.where(F.col("id").isNotNull())
               .groupBy(F.col("id").alias("loan_id"))
@@ -129,80 +167,83 @@ def start_latest_state(spark: SparkSession, bronze: DataFrame, state_dir: str, c
                             F.col("m.o._loaded_at").alias("_loaded_at"))
     root = state_dir.rstrip("/")
 
-    def merge_batch(batch: DataFrame, batch_id: int) -> None:
-        previous = latest_snapshot_path(batch.sparkSession, root, before=batch_id)
-        merged = batch
-        if previous is not None:
-            old = batch.sparkSession.read.parquet(previous)
-            merged = old.join(batch.select("loan_id"), "loan_id", "left_anti").unionByName(batch)
-        merged.write.mode("overwrite").parquet(f"{root}/version={batch_id:012d}")
+    def append_batch(batch: DataFrame, batch_id: int) -> None:
+        batch.write.mode("overwrite").parquet(f"{root}/changes/batch={batch_id}")
+        if (batch_id + 1) % snapshot_every == 0:
+            state = latest_state(batch.sparkSession, root, before=batch_id)
+            state.write.mode("overwrite").parquet(f"{root}/snapshots/batch={batch_id}")
 
-    return _start(changed.writeStream.outputMode("update").foreachBatch(merge_batch),
+    return _start(changed.writeStream.outputMode("update").foreachBatch(append_batch),
                   checkpoint, available_now)
 
 
-def latest_snapshot_path(spark: SparkSession, root: str, before: int | None = None) -> str | None:
-    """Folder of the newest state snapshot (optionally older than a batch id), if any."""
-    jvm = spark.sparkContext._jvm
-    conf = spark.sparkContext._jsc.hadoopConfiguration()
-    path = jvm.org.apache.hadoop.fs.Path(root)
-    fs = path.getFileSystem(conf)
-    if not fs.exists(path):
+def latest_state(spark: SparkSession, state_dir: str, before: int | None = None) -> DataFrame:
+    """The current state per loan: the newest snapshot (older than batch `before`) and the changes since."""
+    root = state_dir.rstrip("/")
+    newest = _newest_snapshot(spark, f"{root}/snapshots", before)
+    rows = spark.read.parquet(f"{root}/changes")
+    if newest is not None:
+        stored = spark.read.parquet(f"{root}/snapshots/batch={newest}").withColumn("batch", F.lit(newest))
+        rows = rows.where(F.col("batch") > newest).unionByName(stored)
+    values = [c for c in LATEST_STATE_COLUMNS if c != "loan_id"]
+    last = rows.groupBy("loan_id").agg(F.max(F.struct("batch", *values)).alias("s"))
+    return last.select("loan_id", *[F.col(f"s.{c}").alias(c) for c in values])
+
+
+def _newest_snapshot(spark: SparkSession, folder: str, before: int | None) -> int | None:
+    """The batch of the newest finished snapshot, if there is one."""
+    if not path_exists(spark, folder):
         return None
-    versions = []
-    for status in fs.listStatus(path):
-        name = status.getPath().getName()
-        if status.isDirectory() and name.startswith("version="):
-            v = int(name.split("=", 1)[1])
-            if before is None or v < before:
-                if fs.exists(jvm.org.apache.hadoop.fs.Path(status.getPath(), "_SUCCESS")):
-                    versions.append(v)
-    return f"{root}/version={max(versions):012d}" if versions else None
+    root = spark._jvm.org.apache.hadoop.fs.Path(folder)
+    found = [int(f.getPath().getName().split("=")[1])
+             for f in root.getFileSystem(spark._jsc.hadoopConfiguration()).listStatus(root)]
+    done = [n for n in found if (before is None or n < before) and path_exists(spark, f"{folder}/batch={n}/_SUCCESS")]
+    return max(done, default=None)
 
 
 # --- Daily load volume -------------------------------------------------------------------------
 
+SEEN_SCHEMA = "window_start timestamp_ntz, window_end timestamp_ntz, member string, batch long, day date"
+
+
 def start_daily_load_volume(spark: SparkSession, bronze: DataFrame, out_dir: str, checkpoint: str,
                             available_now: bool = True) -> StreamingQuery:
-    """Starts the per-day load volume stream; read the result with `daily_load_volume`."""
+    """Starts the per-day load volume stream; read the result with `daily_load_volume`.
+
+    The files and loans already counted are kept by day, and a batch reads only those of its own days.
+    """
     root = out_dir.rstrip("/")
-    day = F.window(F.col("_loaded_at"), "1 day")
-    keyed = bronze.select(day.start.alias("window_start"), day.end.alias("window_end"),
-                          "_source_file", "id")
+    window = F.window(F.col("_loaded_at"), "1 day")
+    keyed = bronze.select(window.start.alias("window_start"), window.end.alias("window_end"), "_source_file", "id")
 
     def add_batch(batch: DataFrame, batch_id: int) -> None:
         s = batch.sparkSession
-        rows = batch.groupBy("window_start", "window_end").agg(F.count(F.lit(1)).alias("rows"))
-        increments = [rows.select("window_start", "window_end", "rows",
-                                  F.lit(0).cast("bigint").alias("files"),
-                                  F.lit(0).cast("bigint").alias("loans"))]
+        batch.persist()
+        total = batch.groupBy("window_start", "window_end").agg(F.count(F.lit(1)).alias("rows"))
+        days = [r.day for r in total.select(F.to_date("window_start").alias("day")).collect()]
+        increments = [total]
         for kind, col in (("files", "_source_file"), ("loans", "id")):
-            pairs = batch.where(F.col(col).isNotNull()).select("window_start", "window_end",
-                                                                F.col(col).alias("member")).distinct()
+            fresh = (batch.where(F.col(col).isNotNull())
+                     .select("window_start", "window_end", F.col(col).alias("member")).distinct())
             seen_dir = f"{root}/_seen_{kind}"
-            fresh = pairs
             if path_exists(s, seen_dir):
-                seen = s.read.parquet(seen_dir).where(F.col("batch") < batch_id)
-                fresh = pairs.join(seen, ["window_start", "member"], "left_anti")
-            fresh.write.mode("overwrite").parquet(f"{seen_dir}/batch={batch_id}")
-            stored = s.read.parquet(f"{seen_dir}/batch={batch_id}")
-            counted = stored.groupBy("window_start", "window_end").agg(
-                F.count(F.lit(1)).alias(kind))
-            increments.append(counted.select(
-                "window_start", "window_end", F.lit(0).cast("bigint").alias("rows"),
-                *[(F.col(k) if k == kind else F.lit(0).cast("bigint")).alias(k) for k in ("files", "loans")]))
+                seen = s.read.schema(SEEN_SCHEMA).parquet(seen_dir).where((F.col("batch") < batch_id) & F.col("day").isin(days))
+                fresh = fresh.join(seen, ["window_start", "member"], "left_anti")
+            path = f"{seen_dir}/batch={batch_id}"
+            fresh.withColumn("day", F.to_date("window_start")).write.mode("overwrite").partitionBy("day").parquet(path)
+            counted = s.read.schema(SEEN_SCHEMA).parquet(path).groupBy("window_start", "window_end")
+            increments.append(counted.agg(F.count(F.lit(1)).alias(kind)))
         out = increments[0]
-        for inc in increments[1:]:
-            out = out.unionByName(inc)
+        for more in increments[1:]:
+            out = out.unionByName(more, allowMissingColumns=True)
         out.write.mode("overwrite").parquet(f"{root}/increments/batch={batch_id}")
+        batch.unpersist()
 
     return _start(keyed.writeStream.foreachBatch(add_batch), checkpoint, available_now)
 
 
 def daily_load_volume(spark: SparkSession, out_dir: str) -> DataFrame:
     """Per-day totals from the increments the stream wrote."""
-    inc = spark.read.parquet(f"{out_dir.rstrip('/')}/increments")
-    return (inc.groupBy("window_start", "window_end")
-            .agg(F.sum("rows").cast("bigint").alias("rows"), F.sum("files").cast("bigint").alias("files"),
-                 F.sum("loans").cast("bigint").alias("loans")))
-
+    total = lambda c: F.coalesce(F.sum(c), F.lit(0)).cast("bigint").alias(c)
+    return (spark.read.parquet(f"{out_dir.rstrip('/')}/increments").groupBy("window_start", "window_end")
+            .agg(total("rows"), total("files"), total("loans")))

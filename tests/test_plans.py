@@ -4,24 +4,34 @@ pushdown reach the scan, and the reports run without joins and with one de-dupli
 import pytest
 
 from loanlens import jobs
+from loanlens.operators import reports
+from loanlens.plans import layers
+from loanlens.session import read_table
 
 REPORT_JOBS = ("segment_default_rates", "status_summary", "geographic_risk", "vintage_curve",
                "portfolio_kpis", "default_rate_rollup", "filtered_kpis_per_request")
 
 
+def _report(spark, folder, name):
+    """The report itself, where the job returns what it exported."""
+    if name in ("status_summary", "geographic_risk"):
+        return getattr(reports, name)(layers.build_star(read_table(spark, folder, "loans_raw")))
+    return getattr(jobs, name)(spark, folder)
+
+
 def _plan(df) -> str:
     return df._jdf.queryExecution().executedPlan().toString()
 
 
 @pytest.mark.parametrize("name", REPORT_JOBS + ("quality_verdicts", "bronze_ingest", "status_transitions"))
 def test_no_python_evaluation(spark, sf001, name):
-    plan = _plan(getattr(jobs, name)(spark, sf001))
+    plan = _plan(_report(spark, sf001, name))
     assert "EvalPython" not in plan and "PythonUDF" not in plan
 
 
 @pytest.mark.parametrize("name", REPORT_JOBS[:5])
 def test_reports_have_no_join_and_prune_columns(spark, sf001, name):
-    df = getattr(jobs, name)(spark, sf001)
+    df = _report(spark, sf001, name)
     plan = _plan(df)
     assert "Join" not in plan
     assert "PushedFilters: [IsNotNull(id)]" in plan
