@@ -26,3 +26,17 @@ def test_stages_take_effect(spark, workdir):
     out = corpus_pipeline.run(spark, workdir)
     assert out.columns == ["doc_id", "text", "lang", "source", "n_chars", "shard", "shard_bytes"]
     assert {r.doc_id for r in out.collect()} <= clean and out.count() > 30
+
+
+def test_stages_on_odd_rows(spark, workdir):
+    # Made-up rows: empty fields, a repeated row and a column named like one that the sharding adds.
+    schema = "doc_id long, text string, lang string, source string, n_chars int"
+    words = " ".join(f"word{i}" for i in range(80))
+    rows = [(1, words, None, None, None), (1, words, None, None, None), (2, None, None, None, None), (3, "", "en", "", 0)]
+    spark.createDataFrame([(None, None), (1, "")], "item_id long, text string").write.parquet(f"{workdir}/benchmark.parquet")
+    docs = spark.createDataFrame(rows, schema)
+    for name, stage in corpus_pipeline.STAGES:
+        assert stage(spark, docs.where("false"), workdir).count() == 0, name
+        out = stage(spark, docs.selectExpr("*", "1 as shard"), workdir)
+        assert out.columns[:5] == docs.columns and 1 in {r.doc_id for r in out.collect()}, name
+    assert corpus_pipeline.keep_one_of_near_duplicates(spark, docs, workdir).count() == 3
