@@ -114,9 +114,9 @@ def status_projection(latest_status: DataFrame, transitions: DataFrame, steps: i
     """Projects the status mix `steps` periods ahead with the observed roll-rate matrix.
 
     `latest_status` has one row per loan with `status`; `transitions` has from_status,
-    to_status and share. A status with no observed transitions keeps its loans. The mix and the
-    matrix are tiny (one row per status or status pair), so each step is a broadcast join and
-    a small aggregate over a checkpointed previous step.
+    to_status and share. A status with no observed transitions keeps its loans. The mix has one row per
+    status and the matrix one per status pair, as delivered, so Spark chooses the join by their measured sizes.
+    Each step is an aggregate over the checkpointed step before it.
     """
     mix = latest_status.groupBy("status").agg(F.count(F.lit(1)).cast("double").alias("loans"))
     moves = transitions.select(F.col("from_status").alias("status"), "to_status", "share")
@@ -132,7 +132,7 @@ def status_projection(latest_status: DataFrame, transitions: DataFrame, steps: i
     frames = [current.withColumn("step", F.lit(0))]
     for step in range(1, steps + 1):
         # Each step is checkpointed so the plan of step k does not repeat steps 1..k-1.
-        current = (current.join(F.broadcast(matrix), F.col("status").eqNullSafe(F.col("_from")))
+        current = (current.join(matrix, F.col("status").eqNullSafe(F.col("_from")))
                    .groupBy(F.col("to_status").alias("status"))
                    .agg(F.sum(F.col("loans") * F.col("share")).alias("loans"))).checkpoint()
         frames.append(current.withColumn("step", F.lit(step)))
