@@ -16,6 +16,7 @@ from loanlens.operators import analytics, audit, checks, deliveries, early_warni
 from loanlens.plans import daily, dashboard, incremental, ingest, layers, publish
 from loanlens.session import read_table, scratch_dir
 from loanlens.sources import landing
+from loanlens.sources.schemas import AUDIT_SCHEMA
 from loanlens.streaming import bronze as stream
 
 AS_OF = rules.DEFAULT_AS_OF
@@ -437,9 +438,11 @@ def daily_load_to_dashboard(spark: SparkSession, folder: str, loaded_at: dt.date
 
 
 def bronze_load_audit(spark: SparkSession, folder: str, loaded_at: dt.datetime = LOADED_AT) -> DataFrame:
+    """Loads the new CSV files and returns the audit rows that the run appended to the ledger."""
     listing, records, seen = _landing(spark, folder)
-    counts = ingest.plan_new_rows(listing, records, seen, loaded_at)[2]
-    return audit.load_audit(counts, "bronze-" + loaded_at.isoformat(), loaded_at, loaded_at)
+    target = scratch_dir(spark, "bronze")
+    run = ingest.run_ingest(spark, listing, records, f"{target}/rows", f"{target}/ledger", loaded_at, seen, gated=False)
+    return spark.createDataFrame([], AUDIT_SCHEMA) if run.audit is None else spark.read.parquet(f"{target}/ledger")
 
 
 def malformed_landing_records(spark: SparkSession, folder: str) -> DataFrame:

@@ -80,3 +80,10 @@ def test_latest_state_over_snapshots(spark, odd, workdir):
     bronze.start_daily_load_volume(spark, source, f"{workdir}/volume", f"{workdir}/volume-checkpoint").awaitTermination()
     days = bronze.daily_load_volume(spark, f"{workdir}/volume")
     assert days.exceptAll(jobs.daily_load_volume_stream(spark, odd)).isEmpty() and not days.isEmpty()
+
+
+def test_load_audit_names_every_new_file(spark, sf001):
+    rows = jobs.bronze_load_audit(spark, sf001).collect()
+    loaded = {r._source_file: r["count"] for r in jobs.bronze_ingest(spark, sf001).groupBy("_source_file").count().collect()}
+    assert {r.source_file: r.rows_loaded for r in rows if r.rows_loaded} == loaded
+    assert all(r.status == ("PARTIAL" if r.rows_rejected else "SUCCESS") and r.completed_at >= r.started_at for r in rows)
