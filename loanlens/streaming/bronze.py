@@ -91,6 +91,15 @@ def start_landing_ingest(spark: SparkSession, landing_dir: str, bronze_dir: str,
         counts = tagged.groupBy(F.col("_path").alias("source_file")).agg(
             F.count_if("_ok").cast("bigint").alias("rows_loaded"),
             F.count_if(~F.col("_ok")).cast("bigint").alias("rows_rejected"))
+        # The file source passes over empty files, so these come from the folder's listing.
+        s, zero = batch.sparkSession, F.lit(0).cast("bigint")
+        empty = (landing.landing_inventory(s, root).where((F.col("size_bytes") == 0) & landing.is_csv_name("path"))
+                 .select(F.concat(F.lit(root.rsplit("/", 1)[-1] + "/"), "path").alias("source_file"),
+                         zero.alias("rows_loaded"), zero.alias("rows_rejected")))
+        if path_exists(s, ledger_dir):
+            logged = s.read.parquet(ledger_dir).where(F.col("stream_batch") < batch_id)
+            empty = empty.join(logged.select("source_file"), "source_file", "left_anti")
+        counts = counts.unionByName(empty)
         audit = counts.select(
             F.xxhash64(F.lit(batch_id), F.col("source_file")).alias("audit_id"),
             F.lit("BRONZE").alias("layer"), F.lit("LOANS_RAW").alias("table_name"), "source_file",

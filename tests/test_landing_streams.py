@@ -60,13 +60,15 @@ def test_file_stream_reads_new_files_only(spark, workdir):
         return sorted(r.id for r in bronze.read_stream_output(spark, f"{workdir}/bronze").collect())
 
     os.mkdir(f"{workdir}/landing")
+    open(f"{workdir}/landing/empty.csv", "w").close()
     put("a.csv", ["1", "2"])
     put("bad.CSV", ["3"], extra=",")
     assert run() == ["1", "2"]
     put("b.csv", ["4"])
     assert run() == ["1", "2", "4"]
-    ledger = {r.source_file: (r.rows_loaded, r.rows_rejected) for r in bronze.read_stream_output(spark, f"{workdir}/ledger").collect()}
-    assert ledger == {"landing/a.csv": (2, 0), "landing/bad.CSV": (0, 1), "landing/b.csv": (1, 0)}
+    ledger = bronze.read_stream_output(spark, f"{workdir}/ledger").collect()
+    assert sorted((r.source_file, r.rows_loaded, r.rows_rejected) for r in ledger) == [
+        ("landing/a.csv", 2, 0), ("landing/b.csv", 1, 0), ("landing/bad.CSV", 0, 1), ("landing/empty.csv", 0, 0)]
 
 
 def test_latest_state_over_snapshots(spark, odd, workdir):
