@@ -43,6 +43,19 @@ def test_losses_equal_plain_python(spark):
     assert all(r.n_words == len((texts[i] or "").split()) for i, r in out.items())
 
 
+def test_rare_words_and_pairs_count_in_a_large_corpus(spark):
+    # Invented words, most of them rare among more than 200,000.
+    rng = random.Random(8)
+    texts = [" ".join(f"w{int(rng.paretovariate(0.4)) % 90_000}" for _ in range(700)) for _ in range(320)]
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string").repartition(3)
+    known = {w for t in texts for w in t.split()}
+    want = list(zip(plain_losses(texts, texts[:90], known), plain_losses(texts, texts, known)))
+    for block_words in (lm.BLOCK_WORDS, 20_000):
+        out = lm.loss_differences(docs, docs.where("doc_id < 90"), block_words=block_words).collect()
+        assert len(out) == len(texts)
+        assert all((r.target_loss, r.background_loss) == pytest.approx(want[r.doc_id]) for r in out)
+
+
 def test_rare_words_are_one_unknown_word(spark):
     docs = spark.createDataFrame([(1, "a a a a b"), (2, "a a a a c"), (2, "a a a a c")], "doc_id long, text string")
     scores = {r.background_loss for r in lm.loss_differences(docs, docs, share=0.2).collect()}
