@@ -1,9 +1,9 @@
 """Benchmark decontamination: test items found in training texts, edited copies included.
 
-A text and an item that share a rare word sequence are candidates. Of every few consecutive sequences of an
-item the one that the corpus holds least often becomes a seed, so any unbroken copy of
-SEED + SPAN - 1 words has one, while common phrases seldom do. Around its seeds a text is then
-aligned with the item by Smith-Waterman over words, which allows for changed, added and missing words.
+A copy is judged by aligning it with the item by Smith-Waterman over words, which allows for changed, added and
+missing words. A score that counts as a leak needs some number of matching words, so only so many of an item's words
+can be missing. Its seeds are that many of its words and HITS more, those that the corpus holds least often: every
+leak has at least HITS of them, however the edits fall, while few other texts do. Only around them is a text aligned.
 """
 
 from __future__ import annotations
@@ -16,17 +16,17 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from loanlens.llm.storage import stored
-from loanlens.llm.words import shingles, words
+from loanlens.llm.words import words
 from loanlens.session import read_table
 
-SEED = 3
-SPAN = 3
+LEAST_ITEM = 3
+HITS = 3
 MATCH, MISMATCH, GAP = 2, 1, 1
 FILTER_BITS = 22
 
 
 class Seeds:
-    """Numbers for word sequences: `find` gives the places of known ones in an array of hashes."""
+    """Numbers for words: `find` gives the places of known ones in an array of hashes."""
 
     def __init__(self, hashes: np.ndarray):
         self.known = np.unique(hashes)
@@ -42,6 +42,11 @@ class Seeds:
         return at[same], number[same]
 
 
+def least_scores(length: np.ndarray, share: float, least_words: int) -> np.ndarray:
+    """The alignment scores from which on copies of items of these lengths are leaks."""
+    return MATCH * np.maximum(np.ceil(share * length), np.minimum(length, least_words)).astype(np.int64)
+
+
 def alignment_scores(items: list[np.ndarray], passages: list[np.ndarray]) -> np.ndarray:
     """Smith-Waterman scores of many pairs of word sequences at once."""
     n, height, width = len(items), max(map(len, items)), max(map(len, passages))
@@ -61,16 +66,15 @@ def alignment_scores(items: list[np.ndarray], passages: list[np.ndarray]) -> np.
 
 
 def _frequencies(seeds):
-    """Texts to (seed, texts): in how many texts of the partition each sequence occurs."""
+    """Texts to (seed, texts): in how many texts of the partition each word occurs."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         own = seeds.value
         total = np.zeros(len(own.known), np.int64)
         for batch in batches:
             for w in words(batch.column(0)):
-                grams, rows = shingles(w.hashes, w.rows, SEED)
-                at, number = own.find(grams)
-                text = np.searchsorted(rows, at, "right")
+                at, number = own.find(w.hashes)
+                text = np.searchsorted(w.rows, at, "right")
                 total += np.bincount(np.unique(text * len(total) + number) % len(total), minlength=len(total))
         hit = np.flatnonzero(total)
         yield pa.RecordBatch.from_arrays([pa.array(hit), pa.array(total[hit])], ["seed", "texts"])
@@ -86,30 +90,39 @@ def _matches(shared, share: float, least_words: int, id_type):
         first = np.searchsorted(of_seed, np.arange(len(seeds.known)))
         number_of = np.searchsorted(of_seed, np.arange(len(seeds.known)), "right") - first
         length = np.array([len(x) for x in items])
-        need = MATCH * np.maximum(np.ceil(share * length), np.minimum(length, least_words))
+        need = least_scores(length, share, least_words)
+        hits = np.minimum(HITS, need // MATCH)
+        reach = np.maximum(4, length // 4)
         for batch in batches:
             for w in words(batch.column(1)):
-                grams, rows = shingles(w.hashes, w.rows, SEED)
-                at, number = seeds.find(grams)
+                at, number = seeds.find(w.hashes)
                 # Each place of a seed once for every item that has it.
                 times = number_of[number]
                 entry = np.repeat(first[number], times) + np.arange(times.sum()) - np.repeat(np.cumsum(times) - times, times)
                 at = np.repeat(at, times)
-                text = np.searchsorted(rows, at, "right") - 1
+                text = np.searchsorted(w.rows, at, "right") - 1
                 item, offset = item_at[entry].T
-                start = at - rows[text] - offset
+                start = at - w.rows[text] - offset
                 order = np.lexsort((start, item, text))
                 text, item, start = text[order], item[order], start[order]
-                slack = np.maximum(4, length[item] // 4)
-                cut = np.r_[True, (text[1:] != text[:-1]) | (item[1:] != item[:-1]) | (np.diff(start) > slack[1:])][:len(text)]
+                # Keep seeds with enough others of the same item near them.
+                one = np.arange(len(text))
+                last = one + hits[item] - 1
+                one, last = one[last < len(text)], last[last < len(text)]
+                near = (text[last] == text[one]) & (item[last] == item[one]) & (start[last] - start[one] <= reach[item[one]])
+                edge = np.bincount(one[near], minlength=len(text) + 1) - np.bincount(last[near] + 1, minlength=len(text) + 1)
+                kept = np.cumsum(edge)[:-1] > 0
+                text, item, start = text[kept], item[kept], start[kept]
+                cut = np.r_[True, (text[1:] != text[:-1]) | (item[1:] != item[:-1]) | (np.diff(start) > reach[item[1:]])][:len(text)]
                 begin = np.flatnonzero(cut)
                 end = np.r_[begin[1:], len(text)][:len(begin)] - 1
-                text, item, slack = text[begin], item[begin], slack[begin]
+                text, item = text[begin], item[begin]
+                slack = reach[item]
                 low = np.maximum(start[begin] - slack, 0) + w.rows[text]
                 high = np.minimum(start[end] + length[item] + slack + w.rows[text], w.rows[text + 1])
                 found = []
                 # Passages of like size together, as many as keep the matrices small.
-                order = np.argsort(length[item], kind="stable")
+                order = np.lexsort((high - low, length[item]))
                 k = 0
                 while k < len(order):
                     step = order[k:k + 256]
@@ -154,35 +167,33 @@ def find_leaks(docs: DataFrame, items: DataFrame, id_col: str = "doc_id", text_c
     out = None
     for block in range(blocks):
         part = items.where(F.pmod(F.xxhash64("item_id", "text"), F.lit(blocks)) == block).toArrow()
-        texts, seqs, at = [], [], []
+        texts, rows = [], []
         for w in words(part.column("text").combine_chunks()) if part.num_rows else ():
             for i in range(len(w.rows) - 1):
                 own = w.hashes[w.rows[i]:w.rows[i + 1]]
-                if len(own) >= SEED:
-                    grams = shingles(own, np.array([0, len(own)]), SEED)[0]
-                    at.append(np.stack([np.full(len(grams), len(texts)), np.arange(len(grams))], 1))
+                if len(own) >= LEAST_ITEM:
                     texts.append(own)
-                    seqs.append((w.first + i, grams))
+                    rows.append(w.first + i)
         if not texts:
             continue
-        grams, at = np.concatenate([g for _, g in seqs]), np.concatenate(at)
-        seeds = Seeds(grams)
-        counts = (source.select("text").mapInArrow(_frequencies(spark.sparkContext.broadcast(seeds)), "seed bigint, texts bigint")
+        length, all_words = np.array([len(x) for x in texts]), np.concatenate(texts)
+        known = Seeds(all_words)
+        counts = (source.select("text").mapInArrow(_frequencies(spark.sparkContext.broadcast(known)), "seed bigint, texts bigint")
                   .groupBy("seed").agg(F.sum("texts").alias("texts")).toArrow())
-        often = np.zeros(len(seeds.known), np.int64)
+        often = np.zeros(len(known.known), np.int64)
         often[counts.column("seed").to_numpy()] = counts.column("texts").to_numpy()
-        rank = often[np.searchsorted(seeds.known, grams)]
-        keep = np.zeros(len(grams), bool)
-        edges = np.r_[0, np.cumsum([len(g) for _, g in seqs])]
-        for a, b in zip(edges[:-1], edges[1:]):
-            spans = np.lib.stride_tricks.sliding_window_view(rank[a:b], min(SPAN, b - a))
-            keep[a + np.arange(len(spans)) + spans.argmin(1)] = True
-        chosen = Seeds(grams[keep])
-        of_seed = np.searchsorted(chosen.known, grams[keep])
+        often = often[np.searchsorted(known.known, all_words)]
+        # By item, its rarest words first: as many as a leak can lack, and those that it then must have.
+        item = np.repeat(np.arange(len(texts)), length)
+        order, begin = np.lexsort((often, item)), np.repeat(np.cumsum(length) - length, length)
+        matches = least_scores(length, share, least_words) // MATCH
+        keep = order[np.arange(len(order)) - begin < (length - matches + np.minimum(HITS, matches))[item]]
+        seeds = Seeds(all_words[keep])
+        of_seed = np.searchsorted(seeds.known, all_words[keep])
         order = np.argsort(of_seed, kind="stable")
+        at = np.stack([item[keep], keep - begin[keep]], 1)[order]
         ids = part.column("item_id").to_pylist()
-        shared = spark.sparkContext.broadcast(
-            (chosen, of_seed[order], at[keep][order], texts, [ids[i] for i, _ in seqs]))
+        shared = spark.sparkContext.broadcast((seeds, of_seed[order], at, texts, [ids[i] for i in rows]))
         found = source.mapInArrow(_matches(shared, share, least_words, part.schema.field("item_id").type), schema)
         out = found if out is None else out.unionByName(found)
     if out is None:

@@ -48,6 +48,30 @@ def test_finds_copies_and_edited_copies_only(spark):
     assert sorted(map(tuple, blocks)) == sorted(map(tuple, got))
 
 
+def test_finds_copies_with_every_fourth_or_fifth_word_changed(spark):
+    # Invented words, most of them common in the other texts; the changed ones stand nowhere else.
+    rng = random.Random(9)
+    text = lambda n: [f"w{int(rng.paretovariate(0.7)) % 5000}" for _ in range(n)]
+    items = [text(rng.randint(15, 59)) for _ in range(40)]
+    edited = {}
+    for i, item in enumerate(items):
+        for step in (4, 5):
+            edited[i, step] = [f"new{i}-{k}" if k % step == step - 1 else w for k, w in enumerate(item)]
+        edited[i, 2] = [x for k, w in enumerate(item) for x in ([w, f"more{k}"] if k % 2 else [w])]
+        edited[i, 0] = [f"other{k}" if k in rng.sample(range(len(item)), len(item) // 4) else w for k, w in enumerate(item)]
+    passages = [text(60) + x + text(60) for x in edited.values()] + [text(200) for _ in range(100)]
+    docs = spark.createDataFrame([(d, " ".join(t)) for d, t in enumerate(passages)], "doc_id long, text string")
+    table = spark.createDataFrame([(i, " ".join(t)) for i, t in enumerate(items)], "item_id long, text string")
+    number = {w: k + 2 for k, w in enumerate({w for t in items + passages for w in t})}
+    coded = lambda t: np.array([number[w] for w in t], np.uint64)
+    want = set()
+    for i, item in enumerate(items):
+        scores = alignment_scores([coded(item)] * len(passages), [coded(t) for t in passages])
+        want |= {(d, i) for d in np.flatnonzero(scores >= 2 * np.ceil(0.6 * len(item))).tolist()}
+    assert len(want) >= 3 * len(items)
+    assert {(r.doc_id, r.item_id) for r in find_leaks(docs, table).collect()} == want
+
+
 def test_empty_tables(spark):
     docs = spark.createDataFrame([(1, "a b c d")], "doc_id long, text string")
     none = spark.createDataFrame([], "item_id long, text string")
