@@ -92,7 +92,7 @@ def _matches(shared, share: float, least_words: int, id_type):
         length = np.array([len(x) for x in items])
         need = least_scores(length, share, least_words)
         hits = np.minimum(HITS, need // MATCH)
-        reach = np.maximum(4, length // 4)
+        reach = MATCH * length - need  # all words that a leak can add or leave out
         for batch in batches:
             for w in words(batch.column(1)):
                 at, number = seeds.find(w.hashes)

@@ -72,6 +72,14 @@ def test_finds_copies_with_every_fourth_or_fifth_word_changed(spark):
     assert {(r.doc_id, r.item_id) for r in find_leaks(docs, table).collect()} == want
 
 
+def test_finds_a_copy_with_other_text_in_its_middle(spark):
+    item = [f"w{k}" for k in range(40)]
+    rows = [(n, " ".join(["before"] * 50 + item[:20] + [f"other{k}" for k in range(n)] + item[20:] + ["after"] * 50)) for n in (25, 32, 33)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string")
+    found = find_leaks(docs, spark.createDataFrame([(1, " ".join(item))], "item_id long, text string")).collect()
+    assert {r.doc_id: r.score for r in found} == {25: 55 / 80, 32: 48 / 80}
+
+
 def test_empty_tables(spark):
     docs = spark.createDataFrame([(1, "a b c d")], "doc_id long, text string")
     none = spark.createDataFrame([], "item_id long, text string")
