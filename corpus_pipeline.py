@@ -3,6 +3,7 @@
 Each stage takes (spark, docs, folder) and returns the documents that the next one works on, with the
 same columns; the last adds the shard. `run` applies them to `<folder>/documents.parquet` and writes every
 result to the shared checkpoint folder, so a lost executor costs part of one stage at most.
+Documents without an id are told apart by their texts.
 """
 
 from __future__ import annotations
@@ -21,6 +22,14 @@ from loanlens.session import read_table
 SHARD_BYTES = 64 << 20
 
 
+def _keyed(docs: DataFrame) -> DataFrame:
+    """`docs` with a `_key` that is never null: the id, or after all ids a hash of the text where it is missing."""
+    key = F.col("doc_id")
+    if not docs.where("doc_id is null").isEmpty():
+        key = F.struct(F.isnull("doc_id").alias("missing"), F.coalesce("doc_id", F.xxhash64("text")).alias("id"))
+    return docs.withColumn("_key", key)
+
+
 def keep_good_texts(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Drops texts that the quality rules reject."""
     return good_texts(docs)
@@ -28,14 +37,16 @@ def keep_good_texts(spark: SparkSession, docs: DataFrame, folder: str) -> DataFr
 
 def keep_one_of_near_duplicates(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Keeps the document with the smallest id of each class of near duplicates."""
-    first = jaccard_join(docs).where("doc_id = class_id").select("doc_id")
-    return docs.join(first, "doc_id", "left_semi").dropDuplicates(["doc_id", "text"])
+    keyed = _keyed(docs)
+    first = jaccard_join(keyed, "_key").where("_key = class_id").select("_key")
+    return keyed.join(first, "_key", "left_semi").dropDuplicates(["doc_id", "text"]).select(docs.columns)
 
 
 def drop_benchmark_leaks(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Drops texts that hold an item of `<folder>/benchmark.parquet`, edited copies included."""
-    leaks = find_leaks(docs, read_table(spark, folder, "benchmark")).select("doc_id").distinct()
-    return docs.join(leaks, "doc_id", "left_anti")
+    keyed = _keyed(docs)
+    leaks = find_leaks(keyed, read_table(spark, folder, "benchmark"), "_key").select("_key").distinct()
+    return keyed.join(leaks, "_key", "left_anti").select(docs.columns)
 
 
 def mix_to_weights(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
@@ -43,10 +54,11 @@ def mix_to_weights(spark: SparkSession, docs: DataFrame, folder: str) -> DataFra
 
     A document appears once for every time that the mix begins it.
     """
-    sized = stored(sized_documents(docs), "sizes")
+    keyed = _keyed(docs)
+    sized = stored(sized_documents(keyed.withColumn("doc_id", F.col("_key"))), "sizes")
     pieces = mix_sources(sized, stored(weighted_sources(sized), "sources"))
-    times = pieces.where("first_word = 0").groupBy("doc_id").agg(F.count("*").alias("times"))
-    return (docs.join(times, "doc_id").withColumn("copy", F.explode(F.expr("sequence(1L, times)")))
+    times = pieces.where("first_word = 0").groupBy(F.col("doc_id").alias("_key")).agg(F.count("*").alias("times"))
+    return (keyed.join(times, "_key").withColumn("copy", F.explode(F.expr("sequence(1L, times)")))
             .select(docs.columns))
 
 

@@ -40,3 +40,22 @@ def test_stages_on_odd_rows(spark, workdir):
         out = stage(spark, docs.selectExpr("*", "1 as shard"), workdir)
         assert out.columns[:5] == docs.columns and 1 in {r.doc_id for r in out.collect()}, name
     assert corpus_pipeline.keep_one_of_near_duplicates(spark, docs, workdir).count() == 3
+
+
+def test_documents_without_an_id_stay(spark, workdir):
+    # Invented words: clean texts without an id, a near copy of one, a copy of a text with an id, and a test item.
+    rng = random.Random(10)
+    text = lambda n: " ".join("".join(rng.choices("abcdefgh", k=6)) for _ in range(n))
+    item, clean = text(30), [text(150) for _ in range(6)]
+    near = clean[0].split()
+    near[75] = "changed"
+    rows = [(7, clean[5]), *((None, t) for t in [*clean, " ".join(near), f"{text(80)} {item} {text(80)}"])]
+    spark.createDataFrame([(1, item)], "item_id long, text string").write.parquet(f"{workdir}/benchmark.parquet")
+    docs = spark.createDataFrame([(i, t, "en", "s", len(t)) for i, t in rows], "doc_id long, text string, lang string, source string, n_chars int")
+    one = corpus_pipeline.keep_one_of_near_duplicates(spark, docs, workdir)
+    left = {(r.doc_id, r.text) for r in one.collect()}
+    assert len(left) == 7 and {(7, clean[5]), *((None, t) for t in clean[1:5]), rows[-1]} < left
+    kept = corpus_pipeline.drop_benchmark_leaks(spark, one, workdir)
+    assert {(r.doc_id, r.text) for r in kept.collect()} == left - {rows[-1]}
+    mixed = corpus_pipeline.mix_to_weights(spark, kept, workdir)
+    assert mixed.columns == docs.columns and {(r.doc_id, r.text) for r in mixed.collect()} == left - {rows[-1]}
