@@ -24,6 +24,7 @@ import zstandard
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from loanlens.llm.storage import stored
 from loanlens.llm.words import prefix_hashes, range_hashes, utf8
 from loanlens.session import read_table
 
@@ -292,23 +293,33 @@ def _plan(source: DataFrame, range_bytes: int, common: int) -> tuple[list[bytes]
     return borders, [c for c, n in counts.items() if n > 1 and n * step > common]
 
 
+def _keyed(source: DataFrame) -> DataFrame:
+    """(id, text, key): distinct numbers in the order of the texts, which are the ids if these are filled and distinct."""
+    if source.groupBy("id").count().where("id is null or count > 1").isEmpty():
+        return source.withColumn("key", F.col("id"))
+    return stored(source.orderBy(F.asc_nulls_last("id"), "text").withColumn("key", F.monotonically_increasing_id()), "keyed-texts")
+
+
 def remove_repeats(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text",
                    range_bytes: int = RANGE_BYTES, common: int = COMMON) -> DataFrame:
     """(id, n_bytes, n_removed, n_spans, kept_sha256, kept) for every row of `docs`.
 
     A byte goes if a string of LENGTH bytes around it also starts earlier: in a text with a smaller id, or before it
     in the same text. All strings are judged on the whole input. `kept` is what is left as bytes, as a cut may
-    fall inside a character. Ids are distinct whole numbers; a null text is empty, and shorter texts stay whole.
+    fall inside a character. Ids are whole numbers; a null text is empty, and shorter texts stay whole. Rows with the same
+    id follow each other in the order of their texts, those without an id come last, and of equal rows one is the first.
 
     One task merges the suffixes of about `range_bytes` of text. Strings around a core that stands in more than
     `common` places are sorted one by one.
     """
     spark = docs.sparkSession
     source = docs.select(F.col(id_col).cast("long").alias("id"), F.col(text_col).alias("text"))
-    plan = spark.sparkContext.broadcast(_plan(source, range_bytes, common))
-    merged = source.mapInArrow(_sorted_runs(plan), RUNS).groupBy("part").applyInArrow(_merge, "doc bigint, first bigint, last bigint")
+    source = _keyed(source)
+    texts = source.select(F.col("key").alias("id"), "text")
+    plan = spark.sparkContext.broadcast(_plan(texts, range_bytes, common))
+    merged = texts.mapInArrow(_sorted_runs(plan), RUNS).groupBy("part").applyInArrow(_merge, "doc bigint, first bigint, last bigint")
     marks = merged.groupBy("doc").agg(F.collect_list(F.struct("first", "last")).alias("stretches"))
-    return (source.join(marks, F.col("id") == F.col("doc"), "left").select("id", "text", "stretches")
+    return (source.join(marks, F.col("key") == F.col("doc"), "left").select("id", "text", "stretches")
             .mapInArrow(_cut, "id bigint, n_bytes bigint, n_removed bigint, n_spans bigint, kept_sha256 string, kept binary")
             .withColumnRenamed("id", id_col))
 

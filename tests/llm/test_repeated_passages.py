@@ -34,3 +34,15 @@ def test_equals_brute_force(spark):
         got = remove_repeats(docs, **limits).collect()
         assert {r.doc_id: (r.n_bytes, r.n_removed, r.n_spans, r.kept_sha256) for r in got} == plain(rows), limits
     assert remove_repeats(docs.where("false")).count() == 0
+
+
+def test_repeated_rows_and_missing_ids(spark):
+    # Invented text: equal rows, one id with two texts, and rows without an id.
+    rng = random.Random(13)
+    a, b, c = ("".join(rng.choice("abcd ") for _ in range(300)) for _ in range(3))
+    rows = [(5, a), (5, a), (3, b), (3, b[:150] + c), (None, c), (None, c), (None, None), (9, None), (4, a[100:] + b[:120])]
+    docs = spark.createDataFrame(rows, "doc_id long, text string").repartition(3)
+    order = sorted(rows, key=lambda r: (r[0] is None, r[0] or 0, r[1] is not None, r[1] or ""))
+    want = [(order[k][0], *v) for k, v in plain(list(enumerate(t for _, t in order))).items()]
+    got = [(r.doc_id, r.n_bytes, r.n_removed, r.n_spans, r.kept_sha256) for r in remove_repeats(docs).collect()]
+    assert sorted(got, key=str) == sorted(want, key=str)
