@@ -524,12 +524,12 @@ def daily_load_volume_stream(spark: SparkSession, folder: str) -> DataFrame:
 # --- Models -----------------------------------------------------------------------------------
 
 def default_model_training(spark: SparkSession, folder: str) -> DataFrame:
-    """Trains the default classifier, saves it with its holdout AUC, returns every loan's score."""
+    """Trains the default classifier, saves it with its holdout AUC and log loss, returns every loan's score."""
     trained = models.train_default_model(_stg(spark, folder))
     work = scratch_dir(spark, "default-model")
     trained.model.write().save(f"{work}/model")
-    spark.createDataFrame([(trained.holdout_auc, trained.grade_only_auc)],
-                          "holdout_auc double, grade_only_auc double").write.parquet(f"{work}/metrics")
+    spark.createDataFrame([(trained.holdout_auc, trained.grade_only_auc, trained.holdout_log_loss)],
+                          "holdout_auc double, grade_only_auc double, holdout_log_loss double").write.parquet(f"{work}/metrics")
     return trained.scores
 
 

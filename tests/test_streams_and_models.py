@@ -47,6 +47,13 @@ def test_default_model_scores_every_loan_and_beats_grade_ranking(spark, sf001):
     assert 0.0 <= probs[0] <= probs[1] <= 1.0 and probs[2] == stg.count()
 
 
+def test_default_model_holdout_log_loss(spark, sf001):
+    stg, trained = _trained(spark, sf001)
+    held = models.labelled_loans(stg).where(models.holdout_flag()).select("loan_id", F.col("label").cast("double"))
+    p = F.when(F.col("label") == 1, F.col("probability")).otherwise(1 - F.col("probability"))
+    assert trained.holdout_log_loss == pytest.approx(held.join(trained.scores, "loan_id").agg(F.avg(-F.log(p))).first()[0])
+
+
 @pytest.mark.xfail(strict=True, reason="issue-time fields of these tables carry almost no default "
                    "signal (best single field AUC about 0.54); the 0.60 bar is not reached")
 def test_default_model_holdout_auc_reaches_060(spark, sf001):
