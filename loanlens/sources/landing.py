@@ -3,10 +3,9 @@
 Landing files arrive as CSV with one header line and 151 fields by position. A file's content
 is available either as real files (`read_landing_csv`) or as a table of its records
 (`source_file`, `line_number`, `record`) where a record is one CSV row, possibly spanning
-several physical lines. Parsing a records table is a narrow, per-row job: the field count
-comes from a regular expression that drops quoted text before counting commas, and the fields
-come from Spark's own CSV parser (`from_csv`); nothing is grouped by file, so one huge file
-spreads over as many tasks as its records need.
+several physical lines. Both are split by the same rule (`csv_records`), which also counts the fields: a
+record is loaded with the values that this rule gives or set aside, never with values in other columns.
+Nothing is grouped by file, so one huge file spreads over as many tasks as its records need.
 """
 
 from __future__ import annotations
@@ -15,25 +14,8 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from loanlens.functions.parsing import null_tokens
-from loanlens.sources.schemas import (
-    BRONZE_FIELDS,
-    LANDING_FIELDS,
-    LANDING_SCHEMA,
-    LANDING_WITH_CORRUPT_SCHEMA,
-    NULL_TOKENS,
-)
-
-# A double-quoted CSV field, with "" standing for a quote inside it. The loop is unrolled
-# ("[^"]*" runs between doubled quotes) so the regex engine does not recurse per character.
-QUOTED_FIELD = r'"[^"]*(?:""[^"]*)*"'
-
-CSV_OPTIONS = {
-    "quote": '"',
-    "escape": '"',
-    "ignoreLeadingWhiteSpace": "false",
-    "ignoreTrailingWhiteSpace": "false",
-    "mode": "PERMISSIVE",
-}
+from loanlens.sources.csv_records import quotes_closed, read_records, split_fields
+from loanlens.sources.schemas import BRONZE_FIELDS, LANDING_FIELDS, NULL_TOKENS
 
 
 def is_csv_name(path: Column | str) -> Column:
@@ -74,10 +56,6 @@ def landing_inventory(spark: SparkSession, landing_dir: str) -> DataFrame:
             .select("path", "size_bytes", F.timestamp_millis("modified").cast("timestamp_ntz").alias("modified_at")))
 
 
-def _escape_regex(text: str) -> str:
-    return "".join("\\" + ch if ch in r".^$*+?()[]{}|\\" else ch for ch in text)
-
-
 def landing_states(listing: DataFrame, seen: DataFrame) -> DataFrame:
     """Every listed file with its state: loaded, pending, or blocking the next polling run."""
     done = seen.select("path").distinct().withColumn("done", F.lit(True))
@@ -86,41 +64,38 @@ def landing_states(listing: DataFrame, seen: DataFrame) -> DataFrame:
         F.when(F.col("done"), "loaded").when(is_csv_name("path"), "pending").otherwise("blocking").alias("state"))
 
 
-def field_count(record: Column | str) -> Column:
-    """Number of comma-separated fields, not counting commas inside quotes."""
-    r = F.col(record) if isinstance(record, str) else record
-    bare = F.regexp_replace(r, QUOTED_FIELD, "")
-    return (F.length(bare) - F.length(F.replace(bare, F.lit(","), F.lit(""))) + 1).cast("int")
+def with_fields(records: DataFrame) -> DataFrame:
+    """`records` with their `fields`, `field_count`, and whether they are `well_formed`: 151 fields and no open quote."""
+    return (records.withColumn("fields", split_fields("record"))
+            .withColumn("field_count", F.size("fields"))
+            .withColumn("well_formed", (F.col("field_count") == len(LANDING_FIELDS)) & quotes_closed("record")))
 
 
 def data_records(records: DataFrame, files: DataFrame) -> DataFrame:
-    """Records of the given files (column `path`), without each file's header line, with field counts."""
+    """Records of the given files (column `path`), without each file's header line, with their fields."""
     chosen = records.join(files.select(F.col("path").alias("source_file")), "source_file", "left_semi")
-    return (chosen.where(F.col("line_number") > 1)
-            .withColumn("field_count", field_count("record")))
+    return with_fields(chosen.where(F.col("line_number") > 1))
+
+
+def _bronze_fields() -> list[Column]:
+    """The Bronze fields by position."""
+    return [null_tokens(F.get("fields", F.lit(LANDING_FIELDS.index(name))), NULL_TOKENS).alias(name) for name in BRONZE_FIELDS]
 
 
 def parse_records(data: DataFrame, loaded_at: Column) -> DataFrame:
     """Well-formed data records as Bronze rows: text fields by position, lineage attached."""
-    parsed = (data.where(F.col("field_count") == len(LANDING_FIELDS))
-              .select("source_file", F.from_csv("record", LANDING_SCHEMA.simpleString(),
-                                                CSV_OPTIONS).alias("f")))
-    return parsed.select(
-        *[null_tokens(F.col("f." + name), NULL_TOKENS).alias(name) for name in BRONZE_FIELDS],
-        F.col("source_file").alias("_source_file"),
-        loaded_at.cast("timestamp_ntz").alias("_loaded_at"),
-    )
+    return data.where("well_formed").select(
+        *_bronze_fields(), F.col("source_file").alias("_source_file"), loaded_at.cast("timestamp_ntz").alias("_loaded_at"))
 
 
 def malformed_records(data: DataFrame) -> DataFrame:
-    """Data records whose field count is wrong, kept aside with the record unchanged."""
-    return (data.where(F.col("field_count") != len(LANDING_FIELDS))
-            .select("source_file", "line_number", "field_count", "record"))
+    """Data records with a wrong number of fields or an open quote, kept aside with the record unchanged."""
+    return data.where("not well_formed").select("source_file", "line_number", "field_count", "record")
 
 
 def file_load_counts(files: DataFrame, data: DataFrame) -> DataFrame:
     """Per file (every file listed, also those without data records): loaded and rejected rows."""
-    ok = F.col("field_count") == len(LANDING_FIELDS)
+    ok = F.col("well_formed")
     counts = data.groupBy("source_file").agg(
         F.count_if(ok).alias("rows_loaded"), F.count_if(~ok).alias("rows_rejected"))
     return (files.select(F.col("path").alias("source_file"))
@@ -130,26 +105,26 @@ def file_load_counts(files: DataFrame, data: DataFrame) -> DataFrame:
                     F.coalesce("rows_rejected", F.lit(0)).cast("bigint").alias("rows_rejected")))
 
 
+def landing_file_records(spark: SparkSession, paths: list[str] | str, landing_root: str | None = None) -> DataFrame:
+    """The records of real landing files as (source_file, line_number, record), by many tasks for a large file.
+
+    With `landing_root`, `source_file` is relative to that folder, as `landing_inventory` lists it.
+    """
+    path = F.col("path")
+    if landing_root:
+        root = landing_root.rstrip("/").split("://")[-1] + "/"
+        path = F.substring_index(path, root, -1) if root != "/" else path
+    return read_records(spark, paths).select(path.alias("source_file"), "line_number", "record")
+
+
 def read_landing_csv(spark: SparkSession, paths: list[str] | str, landing_root: str | None = None,
                      loaded_at: Column | None = None) -> DataFrame:
     """Reads real landing CSV files by position as text, with lineage and a malformed marker.
 
-    Returns the Bronze columns plus `_corrupt_record` (non-NULL for a record with the wrong
-    number of fields). Quoted fields may span lines, which makes each file one split.
+    Returns the Bronze columns plus `_corrupt_record`: the whole record where it is malformed, else NULL.
     """
-    schema = LANDING_WITH_CORRUPT_SCHEMA
-    df = (spark.read.schema(schema)
-          .options(**CSV_OPTIONS, header="true", multiLine="true", enforceSchema="true",
-                   columnNameOfCorruptRecord="_corrupt_record")
-          .csv(paths))
-    path = F.col("_metadata.file_path")
-    if landing_root:
-        path = F.regexp_replace(path, r"^.*?" + _escape_regex(landing_root.rstrip("/").split("://")[-1])
-                                + "/", "")
-    return df.select(
-        *[null_tokens(F.col(n), NULL_TOKENS).alias(n) for n in BRONZE_FIELDS],
-        path.alias("_source_file"),
-        (loaded_at if loaded_at is not None else F.current_timestamp()).cast("timestamp_ntz")
-        .alias("_loaded_at"),
-        F.col("_corrupt_record"),
-    )
+    data = with_fields(landing_file_records(spark, paths, landing_root).where("line_number > 1"))
+    return data.select(
+        *_bronze_fields(), F.col("source_file").alias("_source_file"),
+        (loaded_at if loaded_at is not None else F.current_timestamp()).cast("timestamp_ntz").alias("_loaded_at"),
+        F.when(~F.col("well_formed"), F.col("record")).alias("_corrupt_record"))

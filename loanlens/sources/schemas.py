@@ -55,12 +55,6 @@ BRONZE_COLUMNS = BRONZE_FIELDS + LINEAGE_FIELDS
 # Tokens that mean "no value" in a landing field.
 NULL_TOKENS = ("", "NA")
 
-LANDING_SCHEMA = T.StructType([T.StructField(n, T.StringType(), True) for n in LANDING_FIELDS])
-
-# The landing layout plus the column where the CSV reader puts a record it cannot split.
-LANDING_WITH_CORRUPT_SCHEMA = T.StructType(
-    LANDING_SCHEMA.fields + [T.StructField("_corrupt_record", T.StringType(), True)])
-
 BRONZE_SCHEMA = T.StructType(
     [T.StructField(n, T.StringType(), True) for n in BRONZE_FIELDS]
     + [T.StructField("_source_file", T.StringType(), True),

@@ -3,9 +3,9 @@
 Four restartable streams, each with a checkpoint:
 
 * `start_landing_ingest` reads landing CSV files as they appear and appends well-formed rows
-  to Bronze, with one audit row per file and batch. The file source records every file it has
-  read in the checkpoint, so a restart resumes without loss or repeats and a path is never
-  read twice.
+  to Bronze, with one audit row per file, empty ones included. The checkpoint records every file
+  listed, so a restart resumes without loss or repeats, a path is never read twice and a batch's work depends on
+  its new files alone.
 * `start_listing_ingest` does the same where the landing folder is given as a listing and the records of its
   files as a table.
 * `start_latest_state` keeps the latest delivered record of each loan. A streaming aggregate
@@ -28,12 +28,13 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from loanlens.functions.parsing import null_tokens
 from loanlens.operators.audit import load_audit
 from loanlens.operators.silver import latest_order_struct, timestamp_literal
 from loanlens.session import path_exists
 from loanlens.sources import landing
-from loanlens.sources.schemas import BRONZE_FIELDS, LANDING_WITH_CORRUPT_SCHEMA, NULL_TOKENS
+from loanlens.sources.csv_records import literal_path
+
+FILE_SCHEMA = "path string, modificationTime timestamp, length long, content binary"
 
 LATEST_STATE_COLUMNS = ("loan_id", "loan_status", "total_pymnt", "out_prncp", "_source_file",
                         "_loaded_at")
@@ -54,62 +55,54 @@ def table_stream(spark: SparkSession, path: str, max_files_per_trigger: int | No
 
 # --- Landing CSV → Bronze ----------------------------------------------------------------------
 
-def landing_csv_stream(spark: SparkSession, landing_dir: str,
-                       max_files_per_trigger: int | None = None) -> DataFrame:
-    """Landing CSV files (any letter case of '.csv') as a stream of positional text records."""
-    reader = (spark.readStream.schema(LANDING_WITH_CORRUPT_SCHEMA)
-              .options(**landing.CSV_OPTIONS, header="true", multiLine="true",
-                       columnNameOfCorruptRecord="_corrupt_record", recursiveFileLookup="true",
-                       pathGlobFilter="*.[cC][sS][vV]", maxFileAge="36500d"))
-    if max_files_per_trigger:
-        reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
-    return reader.csv(landing_dir)
+def landing_file_stream(spark: SparkSession, landing_dir: str, max_files_per_trigger: int = 1000) -> DataFrame:
+    """Landing CSV files (any letter case of '.csv') as a stream of their paths; Spark passes over empty ones.
+
+    The checkpoint of a query over it is the log of files listed so far. No file is opened here.
+    """
+    return (spark.readStream.format("binaryFile").schema(FILE_SCHEMA)
+            .option("recursiveFileLookup", True).option("pathGlobFilter", "*.[cC][sS][vV]").option("maxFileAge", "36500d")
+            .option("maxFilesPerTrigger", max_files_per_trigger).load(landing_dir).select("path"))
+
+
+def log_empty_files(spark: SparkSession, landing_dir: str, ledger_dir: str) -> None:
+    """Appends an audit row for each empty CSV file of the folder that has none yet."""
+    root, part = landing_dir.rstrip("/"), f"{ledger_dir.rstrip('/')}/stream_batch=-1"
+    empty = landing.landing_inventory(spark, root).where((F.col("size_bytes") == 0) & landing.is_csv_name("path"))
+    files = empty.select(F.concat(F.lit(root.rsplit("/", 1)[-1] + "/"), "path").alias("path"))
+    if path_exists(spark, f"{part}/_SUCCESS"):
+        files = landing.new_files(files, spark.read.parquet(part).select(F.col("source_file").alias("path")))
+    if not files.isEmpty():
+        zero, now = F.lit(0).cast("bigint"), _utc_now()
+        counts = files.select(F.col("path").alias("source_file"), zero.alias("rows_loaded"), zero.alias("rows_rejected"))
+        load_audit(counts, "empty", now, now).coalesce(1).write.mode("append").parquet(part)
 
 
 def start_landing_ingest(spark: SparkSession, landing_dir: str, bronze_dir: str, ledger_dir: str,
-                         checkpoint: str, max_files_per_trigger: int | None = None,
+                         checkpoint: str, max_files_per_trigger: int = 1000,
                          available_now: bool = True) -> StreamingQuery:
     """Starts the landing → Bronze stream; `_loaded_at` is the time of the reading trigger.
 
     `_source_file` is the file's path relative to the parent of `landing_dir`, so files under
-    `.../landing/20210614/` are recorded as `landing/20210614/<name>`.
+    `.../landing/20210614/` are recorded as `landing/20210614/<name>`. A batch reads its own files only; their
+    names, `max_files_per_trigger` at most, pass through Spark's driver. Empty files are logged at each start.
     """
-    root = landing_dir.rstrip("/")
-    parent = root.split("://")[-1].rsplit("/", 1)[0]
-    records = landing_csv_stream(spark, root, max_files_per_trigger).select(
-        "*", F.regexp_replace(F.col("_metadata.file_path"), r"^.*?" + _quote(parent) + "/", "")
-        .alias("_path"))
+    parent = landing_dir.rstrip("/").rsplit("/", 1)[0]
+    log_empty_files(spark, landing_dir, ledger_dir)
 
     def write_batch(batch: DataFrame, batch_id: int) -> None:
-        loaded_at = F.current_timestamp().cast("timestamp_ntz")
-        tagged = batch.withColumn("_ok", F.col("_corrupt_record").isNull())
-        rows = tagged.where("_ok").select(
-            *[null_tokens(F.col(n), NULL_TOKENS).alias(n) for n in BRONZE_FIELDS],
-            F.col("_path").alias("_source_file"),
-            loaded_at.alias("_loaded_at"))
-        rows.write.mode("overwrite").parquet(f"{bronze_dir.rstrip('/')}/stream_batch={batch_id}")
-        counts = tagged.groupBy(F.col("_path").alias("source_file")).agg(
-            F.count_if("_ok").cast("bigint").alias("rows_loaded"),
-            F.count_if(~F.col("_ok")).cast("bigint").alias("rows_rejected"))
-        # The file source passes over empty files, so these come from the folder's listing.
-        s, zero = batch.sparkSession, F.lit(0).cast("bigint")
-        empty = (landing.landing_inventory(s, root).where((F.col("size_bytes") == 0) & landing.is_csv_name("path"))
-                 .select(F.concat(F.lit(root.rsplit("/", 1)[-1] + "/"), "path").alias("source_file"),
-                         zero.alias("rows_loaded"), zero.alias("rows_rejected")))
-        if path_exists(s, ledger_dir):
-            logged = s.read.parquet(ledger_dir).where(F.col("stream_batch") < batch_id)
-            empty = empty.join(logged.select("source_file"), "source_file", "left_anti")
-        counts = counts.unionByName(empty)
-        audit = counts.select(
-            F.xxhash64(F.lit(batch_id), F.col("source_file")).alias("audit_id"),
-            F.lit("BRONZE").alias("layer"), F.lit("LOANS_RAW").alias("table_name"), "source_file",
-            "rows_loaded", "rows_rejected",
-            F.when(F.col("rows_rejected") == 0, "SUCCESS").otherwise("PARTIAL").alias("status"),
-            loaded_at.alias("started_at"), loaded_at.alias("completed_at"),
-            F.lit(None).cast("double").alias("duration_seconds"))
-        audit.write.mode("overwrite").parquet(f"{ledger_dir.rstrip('/')}/stream_batch={batch_id}")
-
-    return _start(records.writeStream.foreachBatch(write_batch), checkpoint, available_now)
+        s, part, started = batch.sparkSession, f"stream_batch={batch_id}", _utc_now()
+        paths = [r.path for r in batch.select("path").collect()]
+        root = parent.split("://")[-1] + "/"
+        files = s.createDataFrame([(p.split(root, 1)[-1],) for p in paths], "path string")
+        records = landing.landing_file_records(s, [literal_path(p) for p in paths], parent)
+        data = landing.with_fields(records.where("line_number > 1"))
+        landing.parse_records(data, timestamp_literal(started)).write.mode("overwrite").parquet(f"{bronze_dir.rstrip('/')}/{part}")
+        counts = landing.file_load_counts(files, data)
+        load_audit(counts, part, started, _utc_now()).write.mode("overwrite").parquet(f"{ledger_dir.rstrip('/')}/{part}")
+
+    files = landing_file_stream(spark, landing_dir, max_files_per_trigger)
+    return _start(files.writeStream.foreachBatch(write_batch), checkpoint, available_now)
 
 
 def start_listing_ingest(spark: SparkSession, listing: DataFrame, records: DataFrame, loaded: DataFrame,
@@ -142,10 +135,6 @@ def _utc_now() -> dt.datetime:
     return dt.datetime.now(dt.timezone.utc).replace(tzinfo=None)
 
 
-def _quote(text: str) -> str:
-    return "".join("\\" + ch if ch in r".^$*+?()[]{}|\\" else ch for ch in text)
-
-
 def _start(writer, checkpoint: str, available_now: bool) -> StreamingQuery:
     writer = writer.option("checkpointLocation", checkpoint)
     writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="30 seconds")

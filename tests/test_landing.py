@@ -56,7 +56,7 @@ def test_made_up_quoting_cases(spark):
     record = ",".join(fields)
     df = spark.createDataFrame([("landing/a.csv", 2, record), ("landing/a.csv", 3, "1,2")],
                                "source_file string, line_number long, record string")
-    df = df.withColumn("field_count", landing.field_count("record"))
+    df = landing.with_fields(df)
     assert [r.field_count for r in df.orderBy("line_number").collect()] == [151, 2]
     (row,) = landing.parse_records(df, F.lit("2021-06-15 06:00:00")).collect()
     assert row.desc == 'a, b "quoted"\nsecond line'
@@ -106,8 +106,6 @@ def test_real_csv_files_read_like_the_records_table(spark, sf001, workdir):
     with open(path, "w", encoding="utf-8", newline="") as fh:
         fh.write("\n".join(lines) + "\n")
     cols = list(BRONZE_FIELDS) + ["_source_file"]
-    # Spark refuses queries of a raw CSV read that touch only the corrupt-record column, so the
-    # whole read is collected once (one small file) and split here.
     read = landing.read_landing_csv(spark, path, landing_root=workdir).select(*cols, "_corrupt_record").collect()
     good = sorted(tuple(r)[:-1] for r in read if r._corrupt_record is None)
     data = landing.data_records(records, spark.createDataFrame([(name,)], "path string"))
