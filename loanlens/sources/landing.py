@@ -66,7 +66,8 @@ def landing_states(listing: DataFrame, seen: DataFrame) -> DataFrame:
 
 def with_fields(records: DataFrame) -> DataFrame:
     """`records` with their `fields`, `field_count`, and whether they are `well_formed`: 151 fields and no open quote."""
-    return (records.withColumn("fields", split_fields("record"))
+    # Through explode, a record is split once, and not again for every condition and column that reads its fields.
+    return (records.select("*", F.explode(F.array(split_fields("record"))).alias("fields"))
             .withColumn("field_count", F.size("fields"))
             .withColumn("well_formed", (F.col("field_count") == len(LANDING_FIELDS)) & quotes_closed("record")))
 
