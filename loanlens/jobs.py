@@ -335,16 +335,20 @@ def publish_layers(spark: SparkSession, folder: str) -> DataFrame:
 
 def incremental_fact_refresh(spark: SparkSession, folder: str,
                              cutoff: dt.datetime = dt.datetime(2021, 4, 1)) -> DataFrame:
-    """Builds the layers from rows loaded before `cutoff`, then refreshes with the rest."""
-    raw = _raw(spark, folder)
-    at = F.lit(cutoff.isoformat(sep=" ")).cast("timestamp_ntz")
-    old_rows = raw.where(F.col("_loaded_at") < at)
-    new_rows = raw.where(F.col("_loaded_at") >= at)
-    snapshot = scratch_dir(spark, "refresh")
-    old_path = f"{snapshot}/old/silver/int_loans_cleaned"
-    silver.clean_loans(old_rows, AS_OF).write.parquet(old_path)
-    refreshed = incremental.refresh_layers(spark, spark.read.parquet(old_path), new_rows, f"{snapshot}/new", AS_OF)
-    return refreshed.fact.select("loan_id", "is_default")
+    """Builds the tables from rows loaded before `cutoff`, refreshes them with the rest and writes the dimensions."""
+    raw, at = _raw(spark, folder), silver.timestamp_literal(cutoff)
+    root = scratch_dir(spark, "refresh")
+    tables = incremental.LoanTables(spark, f"{root}/loans")
+    tables.refresh(raw.where(F.col("_loaded_at") < at), AS_OF)
+    tables.refresh(raw.where(F.col("_loaded_at") >= at), AS_OF)
+    layers.write_together(tables.dimensions(AS_OF), f"{root}/gold")
+    return tables.fact(AS_OF).select("loan_id", "is_default")
+
+
+def mart_changes_by_load(spark: SparkSession, folder: str) -> DataFrame:
+    """Brings the stored vintage mart up to date load by load; returns what each load changed in which vintage."""
+    tables = incremental.LoanTables(spark, scratch_dir(spark, "vintage-mart"))
+    return incremental.apply_loads(tables, _raw(spark, folder), AS_OF)
 
 
 # --- Deliveries and payment histories ---------------------------------------------------------

@@ -8,6 +8,7 @@ of the few result rows. Sums stay exact decimals until the final rounding (half
 from __future__ import annotations
 
 import datetime as dt
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -221,15 +222,44 @@ def borrower_risk(star: DataFrame, min_loans: int = 100) -> DataFrame:
                     F.col("default_rate").desc(), F.col("purpose_name"), F.col("home_ownership"))
 
 
-def vintage_performance_mart(star: DataFrame) -> DataFrame:
-    """Pre-aggregated vintage mart at quarter grain; default rate as a 0..1 fraction."""
-    g = star.groupBy("vintage_date_key", "vintage_cohort_label").agg(*_group_measures())
-    return g.select(
+VINTAGE_SUMS = {"loans": "bigint", "_defaults": "bigint", "_funded": "decimal(38,2)", "_rate_sum": "decimal(38,2)", "_rate_n": "bigint"}
+
+
+def vintage_sums(star: DataFrame, *keys: str, sign: int = 1) -> DataFrame:
+    """The exact sums behind the vintage mart, per `keys`; negative ones take rows off other sums."""
+    one = F.lit(1)
+    sums = {"loans": F.count(one), "_defaults": _defaults(), "_funded": _sum_money("funded_amnt"),
+            "_rate_sum": _sum_money("int_rate"), "_rate_n": F.count("int_rate")}
+    grouped = star.groupBy(*keys).agg(*[c.alias(n) for n, c in sums.items()])
+    return grouped.select(*keys, *[(F.lit(sign) * F.col(n)).cast(t).alias(n) for n, t in VINTAGE_SUMS.items()])
+
+
+def total_sums(parts: list[DataFrame], *keys: str) -> DataFrame:
+    """The sums of several `vintage_sums` together; keys without a loan left have no row."""
+    total = reduce(DataFrame.unionByName, parts).groupBy(*keys).agg(*[F.sum(n).cast(t).alias(n) for n, t in VINTAGE_SUMS.items()])
+    return total.where("loans <> 0")
+
+
+def _vintage_mart(sums: DataFrame) -> DataFrame:
+    return sums.select(
         "vintage_date_key", "vintage_cohort_label", "loans", F.col("_defaults").alias("defaults"),
         (F.col("_defaults") / F.col("loans")).alias("default_rate"),
         _avg_rate(), F.col("_funded").alias("funded"))
 
 
+def vintage_performance_mart(star: DataFrame) -> DataFrame:
+    """Pre-aggregated vintage mart at quarter grain; default rate as a 0..1 fraction."""
+    return _vintage_mart(vintage_sums(star, "vintage_date_key", "vintage_cohort_label"))
+
+
+def vintage_mart_of_sums(sums: DataFrame) -> DataFrame:
+    """The vintage mart from `vintage_sums` per issue date (`date_key`)."""
+    label = F.concat(F.year("vintage_date_key"), F.lit("-Q"), F.quarter("vintage_date_key"))
+    quarters = (sums.withColumn("vintage_date_key", F.trunc("date_key", "quarter"))
+                .withColumn("vintage_cohort_label", label).drop("date_key"))
+    return _vintage_mart(total_sums([quarters], "vintage_date_key", "vintage_cohort_label"))
+
+
 def export_report(df: DataFrame, path: str) -> None:
     """Writes a report as one CSV file with a header, keeping the report's row order."""
     df.coalesce(1).write.mode("overwrite").option("header", True).csv(path)

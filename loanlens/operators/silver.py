@@ -15,8 +15,9 @@ import datetime as dt
 from functools import reduce
 from operator import and_
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructField, StructType
 
 from loanlens.functions import bands, rules
 from loanlens.functions.cache import per_jvm
@@ -267,6 +268,23 @@ def as_of_day(silver: DataFrame, as_of: dt.date) -> DataFrame:
                                "is_valid_loan_date": flags["is_valid_loan_date"], **verdict_columns(flags)})
 
 
+def passes_but_date() -> Column:
+    """Whether a Silver row passes all rules on the day of its issue or later."""
+    return reduce(and_, [F.col(f) for f in FLAG_COLUMNS if f != "is_valid_loan_date"]) & F.col("issue_date").isNotNull()
+
+
+def accepted_on_some_day(silver: DataFrame) -> DataFrame:
+    """Loans that pass every rule, now or once their issue date has come."""
+    return silver.where(passes_but_date())
+
+
+@per_jvm
+def silver_schema() -> StructType:
+    """The columns of int_loans_cleaned."""
+    raw = ", ".join(f"{f} {'timestamp_ntz' if f == '_loaded_at' else 'string'}" for f in SILVER_SOURCE_FIELDS)
+    return StructType([StructField(f.name, f.dataType) for f in clean_loans(SparkSession.active().createDataFrame([], raw)).schema])
+
+
 def quality_verdicts(silver: DataFrame) -> DataFrame:
     """Verdict and ordered failure reasons per loan."""
     return silver.select("loan_id", "is_dq_passed", "dq_fail_reasons")

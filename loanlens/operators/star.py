@@ -75,6 +75,11 @@ STAR_KEYS = ("credit_profile_key", "state_code", "date_key", "vintage_date_key",
              "status_name", "loan_terms_key")
 
 
+def reportable_loans(stg: DataFrame) -> DataFrame:
+    """Accepted loans with the fact's keys, all seven of them known."""
+    return gold.with_fact_keys(stg).where(reduce(and_, [F.col(k).isNotNull() for k in STAR_KEYS]))
+
+
 def reporting_star(stg: DataFrame, as_of: dt.date = rules.DEFAULT_AS_OF) -> DataFrame:
     """The star of the accepted loans, without joins.
 
@@ -87,8 +92,7 @@ def reporting_star(stg: DataFrame, as_of: dt.date = rules.DEFAULT_AS_OF) -> Data
     date_attrs = gold.date_attributes("date_key", as_of)
     vintage_attrs = gold.vintage_attributes("vintage_date_key", "vintage_year", as_of)
     status_attrs = gold.status_attributes("status_name")
-    keyed = gold.with_fact_keys(stg).where(reduce(and_, [F.col(k).isNotNull() for k in STAR_KEYS]))
-    return keyed.withColumns({
+    return reportable_loans(stg).withColumns({
         "issue_date": F.col("date_key"),
         **{n: date_attrs[n] for n in ("calendar_year", "calendar_quarter", "year_quarter_label")},
         **{n: vintage_attrs[n] for n in ("vintage_era", "vintage_cohort_label")},

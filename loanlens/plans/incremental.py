@@ -1,28 +1,36 @@
-"""Incremental refresh of Silver and Gold from newly loaded Bronze rows.
+"""Silver, the loan fact and the vintage mart kept up to date from newly loaded Bronze rows.
 
-A loan's Silver row is that of its latest record alone, so the new rows are cleaned by themselves and
-replace the stored rows of the loans that they deliver again; no old Bronze row is read. The stored rows that
-stay get the age, date rule and verdict of the new day. The result equals a full rebuild row for row: a
-re-delivered loan that now fails leaves the accepted set and one that now passes enters it.
+Loans are stored in buckets of consecutive loan ids. A refresh cleans the new rows alone, since a loan's Silver row
+is that of its latest record, and rewrites only the buckets that hold a loan delivered again or for the first time;
+the files of all other buckets stay as they are. The vintage mart is kept as exact sums per issue date: what
+the replaced rows had added is taken off, and what the new ones add is put on.
+
+What depends on the day of the build (a loan's age, the rule on issue dates, the verdict) is worked out when
+the tables are read, so a new day needs no rewrite. Everything equals a full build row for row.
+
+A refresh writes to folders of its own and becomes visible by one small write at its end. A stopped one
+changes nothing for readers, and one that runs again gives the same tables. Refreshes run one at a time.
 """
 
 from __future__ import annotations
 
 import datetime as dt
+import uuid
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from loanlens.functions import rules
-from loanlens.operators import gold, silver
+from loanlens.functions.cache import per_jvm
+from loanlens.operators import gold, reports, silver, star
+from loanlens.session import path_exists
 
+IDS_PER_BUCKET = 1_000_000
+OTHER_IDS = -1  # the bucket of ids that aren't whole numbers
 
-@dataclass
-class RefreshedLayers:
-    silver: DataFrame
-    fact: DataFrame
-    dims: dict[str, DataFrame]
+CHANGES = ("entered", "left", "status_changed", "defaults_change", "funded_change", "outstanding_change")
 
 
 def refresh_silver(old_silver: DataFrame, new_loans: DataFrame, as_of: dt.date = rules.DEFAULT_AS_OF) -> DataFrame:
@@ -40,19 +48,146 @@ def refresh_silver(old_silver: DataFrame, new_loans: DataFrame, as_of: dt.date =
     return silver.as_of_day(kept, as_of).unionByName(newer)
 
 
-def refresh_layers(spark: SparkSession, old_silver: DataFrame, new_rows: DataFrame, snapshot_dir: str,
-                   as_of: dt.date = rules.DEFAULT_AS_OF) -> RefreshedLayers:
-    """Writes the refreshed Silver, fact and dimensions as a new snapshot.
+def _star_rows(cleaned: DataFrame, as_of: dt.date | None = None) -> DataFrame:
+    """What the vintage mart reads of the reportable loans: those of `as_of`, or of any day."""
+    accepted = silver.accepted_on_some_day(cleaned)
+    if as_of is not None:
+        accepted = accepted.where(F.col("issue_date") <= F.lit(as_of))
+    return star.reportable_loans(accepted).select(
+        "loan_id", "date_key", "vintage_date_key", "status_name", "is_default", "funded_amnt", "outstanding_principal", "int_rate")
+
 
-    The snapshot folder must be new: the previous snapshot is still being read.
+def vintage_changes(before: DataFrame, after: DataFrame, as_of: dt.date = rules.DEFAULT_AS_OF) -> DataFrame:
+    """What replacing some loans' Silver rows `before` by those `after` changes in each vintage quarter of the star.
+
+    A loan whose issue date moves to another quarter leaves one and enters the other. Quarters without a
+    change have no row.
     """
-    def stored(df: DataFrame, name: str) -> DataFrame:
-        path = f"{snapshot_dir.rstrip('/')}/{name}"
-        df.write.mode("errorifexists").parquet(path)
-        return spark.read.parquet(path)
-
-    new_loans = stored(silver.clean_loans(new_rows, as_of), "silver/new_loans")
-    refreshed = stored(refresh_silver(old_silver, new_loans, as_of), "silver/int_loans_cleaned")
-    stg = silver.accepted_loans(refreshed)
-    dims = {name: stored(dim, f"gold/{name}") for name, dim in gold.build_dimensions(stg, as_of).items()}
-    return RefreshedLayers(refreshed, stored(gold.fct_loans(stg), "gold/fct_loans"), dims)
+    sides = (_star_rows(before, as_of).withColumn("side", F.lit(-1))
+             .unionByName(_star_rows(after, as_of).withColumn("side", F.lit(1))))
+    side, money = F.col("side"), "decimal(18,2)"
+
+    def change(c: str) -> Column:
+        return F.sum(side * F.coalesce(F.col(c), F.lit(0)))
+
+    loans = sides.groupBy("loan_id", "vintage_date_key").agg(
+        (F.sum(side) > 0).alias("enters"), (F.sum(side) < 0).alias("leaves"),
+        ((F.count("*") == 2) & (F.min("status_name") != F.max("status_name"))).alias("changes"),
+        change("is_default").alias("defaults"), change("funded_amnt").cast(money).alias("funded"),
+        change("outstanding_principal").cast(money).alias("outstanding"))
+    quarters = loans.groupBy("vintage_date_key").agg(
+        F.count_if("enters").alias("entered"), F.count_if("leaves").alias("left"), F.count_if("changes").alias("status_changed"),
+        F.sum("defaults").cast("bigint").alias("defaults_change"), F.sum("funded").cast("decimal(38,2)").alias("funded_change"),
+        F.sum("outstanding").cast("decimal(38,2)").alias("outstanding_change"))
+    return quarters.where(" or ".join(f"{c} <> 0" for c in CHANGES))
+
+
+@per_jvm
+def _fact_schema() -> StructType:
+    return gold.fct_loans(SparkSession.active().createDataFrame([], silver.silver_schema())).schema
+
+
+@dataclass
+class LoanTables:
+    """The tables under `root`; a new or empty folder holds no loans."""
+
+    spark: SparkSession
+    root: str
+    ids_per_bucket: int = IDS_PER_BUCKET
+
+    def _versions(self) -> DataFrame | None:
+        path = f"{self.root}/versions"
+        return self.spark.read.parquet(path) if path_exists(self.spark, path) else None
+
+    def _current(self) -> dict[int, tuple[str, int]]:
+        """Per bucket, the version that holds its files and its number of fact rows. Only these pass through Spark's driver."""
+        versions = self._versions()
+        if versions is None:
+            return {}
+        newest = versions.groupBy("bucket").agg(F.max_by(F.struct("version", "fact_rows"), "number").alias("v"))
+        return {r.bucket: tuple(r.v) for r in newest.collect()}
+
+    def files(self, table: str) -> list[str]:
+        """The folders that hold the current rows of 'silver' or 'fact'."""
+        return [f"{self.root}/{table}/version={version}/bucket={bucket}" for bucket, (version, rows) in sorted(self._current().items())
+                if table == "silver" or rows]
+
+    def _read(self, table: str, folders: list[str], schema) -> DataFrame:
+        return self.spark.read.schema(schema).parquet(*folders) if folders else self.spark.createDataFrame([], schema)
+
+    def silver(self, as_of: dt.date = rules.DEFAULT_AS_OF) -> DataFrame:
+        """int_loans_cleaned as of a day."""
+        schema = silver.silver_schema()
+        return silver.as_of_day(self._read("silver", self.files("silver"), schema), as_of).select(schema.names)
+
+    def fact(self, as_of: dt.date = rules.DEFAULT_AS_OF) -> DataFrame:
+        """fct_loans as of a day."""
+        return self._read("fact", self.files("fact"), _fact_schema()).where(F.col("date_key") <= F.lit(as_of))
+
+    def dimensions(self, as_of: dt.date = rules.DEFAULT_AS_OF) -> dict[str, DataFrame]:
+        """The eight dimensions of the accepted loans of a day."""
+        return gold.build_dimensions(silver.accepted_loans(self.silver(as_of)), as_of)
+
+    def _mart_sums(self) -> DataFrame | None:
+        versions = self._versions()
+        if versions is None:
+            return None
+        return self.spark.read.parquet(f"{self.root}/mart/version={versions.agg(F.max_by('version', 'number')).first()[0]}")
+
+    def vintage_mart(self, as_of: dt.date = rules.DEFAULT_AS_OF) -> DataFrame:
+        """mart_vintage_performance as of a day, from the stored sums."""
+        sums = self._mart_sums()
+        if sums is None:
+            sums = reports.vintage_sums(_star_rows(self.silver(as_of)), "date_key")
+        return reports.vintage_mart_of_sums(sums.where(F.col("date_key") <= F.lit(as_of)))
+
+    def refresh(self, new_rows: DataFrame, as_of: dt.date = rules.DEFAULT_AS_OF) -> DataFrame:
+        """Applies newly loaded Bronze rows; returns what they changed in each vintage (see `vintage_changes`).
+
+        Rows applied before change nothing when they are applied again.
+        """
+        spark, version = self.spark, uuid.uuid4().hex
+
+        def stored(df: DataFrame, table: str, by_bucket: bool = False) -> DataFrame:
+            path = f"{self.root}/{table}/version={version}"
+            writer = df.repartition("bucket").write.partitionBy("bucket") if by_bucket else df.write
+            writer.parquet(path)
+            return spark.read.schema(df.schema).parquet(path)
+
+        number = F.col("loan_id").try_cast("bigint")
+        bucket = F.coalesce(F.floor(number / self.ids_per_bucket), F.lit(OTHER_IDS)).cast("bigint")
+        current = self._current()
+        cleaned = silver.clean_loans(new_rows, as_of).withColumn("bucket", bucket)
+        new = stored(cleaned, "new_loans") if current else stored(cleaned, "silver", by_bucket=True)
+        touched = {r.bucket for r in new.select("bucket").distinct().collect()} if current else set()
+        folders = [f"{self.root}/silver/version={current[b][0]}/bucket={b}" for b in sorted(touched & current.keys())]
+        old = self._read("silver", folders, silver.silver_schema())
+        merged = stored(refresh_silver(old, new.drop("bucket"), as_of).withColumn("bucket", bucket), "silver", by_bucket=True) if current else new
+        fact = gold.fct_loans(silver.accepted_on_some_day(merged), carry=("bucket",))
+        stored(fact, "fact", by_bucket=True)
+
+        # Of the old and new rows, only those of delivered loans can differ.
+        before, after = (df.join(new.select("loan_id"), "loan_id", "left_semi") for df in (old, merged))
+        changes = stored(vintage_changes(before, after, as_of).coalesce(1), "mart_changes")
+        sums = [reports.vintage_sums(_star_rows(before), "date_key", sign=-1), reports.vintage_sums(_star_rows(after), "date_key")]
+        mart = self._mart_sums()
+        stored(reports.total_sums([*sums, *([] if mart is None else [mart])], "date_key").coalesce(1), "mart")
+
+        facts = F.count_if(silver.passes_but_date()).alias("fact_rows")
+        last = 0 if not current else self._versions().agg(F.max("number")).first()[0]
+        row = merged.groupBy("bucket").agg(facts).select("bucket", "fact_rows", F.lit(version).alias("version"), F.lit(last + 1).alias("number"))
+        row.coalesce(1).write.mode("append").parquet(f"{self.root}/versions")
+        return changes
+
+
+def apply_loads(tables: LoanTables, raw: DataFrame, as_of: dt.date = rules.DEFAULT_AS_OF) -> DataFrame:
+    """Applies the loads of `raw` one after the other, in order of time; returns (loaded_at, changes per vintage)."""
+    out = None
+    for (loaded_at,) in raw.select("_loaded_at").distinct().orderBy("_loaded_at").collect():
+        at = silver.timestamp_literal(loaded_at)
+        changes = tables.refresh(raw.where(F.col("_loaded_at") == at), as_of).select(
+            at.alias("loaded_at"), "vintage_date_key", *CHANGES)
+        out = changes if out is None else out.unionByName(changes)
+    if out is None:
+        out = tables.refresh(raw, as_of).select(silver.timestamp_literal().alias("loaded_at"), "vintage_date_key", *CHANGES)
+    return out

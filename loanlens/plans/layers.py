@@ -1,20 +1,27 @@
-"""Compositions of the layer operators: Bronze → Silver → Gold → star.
+"""Compositions of the layer operators (Bronze → Silver → Gold → star) and writers of their tables.
 
-These build lazy plans only. A caller that runs many actions over one build (the daily publish)
+The former build lazy plans only. A caller that runs many actions over one build (the daily publish)
 writes Silver once and derives everything from that copy; see `loanlens.plans.publish`.
 """
 
 from __future__ import annotations
 
 import datetime as dt
+from collections.abc import Mapping
 from dataclasses import dataclass
+from multiprocessing.pool import ThreadPool
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
+from pyspark.sql import functions as F
 
 from loanlens.functions import rules
 from loanlens.operators import checks, gold, silver, star
 
 
+def utc_now() -> dt.datetime:
+    return dt.datetime.now(dt.timezone.utc).replace(tzinfo=None)
+
+
 @dataclass
 class GoldLayer:
     fact: DataFrame
@@ -40,6 +47,29 @@ def build_star(raw: DataFrame, as_of: dt.date = rules.DEFAULT_AS_OF) -> DataFram
     return star.reporting_star(stg, as_of)
 
 
+def write_counted(df: DataFrame, path: str, **counts: Column) -> dict[str, int]:
+    """Writes a table to a new folder; returns its number of `rows` and further aggregates, taken while it is written."""
+    seen = Observation()
+    columns = df.columns
+    df.observe(seen, F.count(F.lit(1)).alias("rows"), *[c.alias(n) for n, c in counts.items()]).select(columns).write.parquet(path)
+    return seen.get
+
+
+def write_together(tables: Mapping[str, DataFrame], folder: str) -> dict[str, tuple[int, dt.datetime, dt.datetime]]:
+    """Writes several tables to `<folder>/<name>` at the same time; returns each one's rows, start and end.
+
+    Small tables don't fill a cluster one by one, so their jobs share it.
+    """
+    def write(item: tuple[str, DataFrame]) -> tuple[str, tuple[int, dt.datetime, dt.datetime]]:
+        name, df = item
+        started = utc_now()
+        rows = write_counted(df, f"{folder}/{name}")["rows"]
+        return name, (rows, started, utc_now())
+
+    with ThreadPool(max(1, len(tables))) as pool:
+        return dict(pool.map(write, tables.items()))
+
+
 def write_loan_tables(spark: SparkSession, raw: DataFrame, folder: str,
                       as_of: dt.date = rules.DEFAULT_AS_OF) -> dict[str, DataFrame]:
     """Writes all cleaned loans, the accepted and the quarantined ones, each with all Silver columns.

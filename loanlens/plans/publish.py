@@ -2,7 +2,7 @@
 
 Silver is written once and every Gold table, count and assertion reads that written copy, so
 the de-duplication shuffle runs once per build and the lineage of Gold starts at a stored
-table (a lost executor costs a re-read, not a rebuild). Each run writes to its own folder under the
+table (a lost executor costs a re-read, not a rebuild). Rows are counted while they are written. Each run writes to its own folder under the
 output root. Readers ask `published_tables` for the current build. A build becomes current by one
 small write after its assertions have passed, so all tables change together; a build that fails is logged as
 FAILED and changes nothing for readers.
@@ -20,6 +20,7 @@ from pyspark.sql import functions as F
 
 from loanlens.functions import rules
 from loanlens.operators import audit, checks, gold, reports, silver, star
+from loanlens.plans.layers import utc_now, write_counted, write_together
 
 GOLD_TABLES = ("fct_loans",) + gold.DIMENSION_NAMES
 
@@ -36,10 +37,6 @@ class PublishedBuild:
     assertions: DataFrame
 
 
-def _now() -> dt.datetime:
-    return dt.datetime.now(dt.timezone.utc).replace(tzinfo=None)
-
-
 def new_run_id() -> str:
     return uuid.uuid4().hex
 
@@ -75,23 +72,19 @@ def publish_layers(spark: SparkSession, bronze: DataFrame, output_root: str,
     run_dir = f"{output_root.rstrip('/')}/build-{run_id}"
     counts: dict[str, tuple[str, int, dt.datetime, dt.datetime]] = {}
 
-    started = _now()
+    started = utc_now()
     silver_path = f"{run_dir}/silver/int_loans_cleaned"
-    silver.clean_loans(bronze, as_of, processed_at=started).write.mode("errorifexists").parquet(silver_path)
-    cleaned = spark.read.parquet(silver_path)
-    stg = silver.accepted_loans(cleaned)
-    for name, df in (("INT_LOANS_CLEANED", cleaned), ("STG_LOANS", stg), ("STG_LOANS_REJECTED", silver.rejected_loans(cleaned))):
-        counts[name] = ("SILVER", df.count(), started, _now())
+    written = write_counted(silver.clean_loans(bronze, as_of, processed_at=started), silver_path, accepted=F.count_if("is_dq_passed"))
+    for name, rows in (("INT_LOANS_CLEANED", written["rows"]), ("STG_LOANS", written["accepted"]),
+                       ("STG_LOANS_REJECTED", written["rows"] - written["accepted"])):
+        counts[name] = ("SILVER", rows, started, utc_now())
 
+    stg = silver.accepted_loans(spark.read.parquet(silver_path))
     built = {"fct_loans": gold.fct_loans(stg, processed_at=started), **gold.build_dimensions(stg, as_of)}
-    for name in GOLD_TABLES:
-        t0 = _now()
-        path = f"{run_dir}/gold/{name}"
-        change = (adjust or {}).get(name, lambda table: table)
-        change(built[name]).write.mode("errorifexists").parquet(path)
-        counts[name.upper()] = ("GOLD", spark.read.parquet(path).count(), t0, _now())
-    mart = reports.vintage_performance_mart(star.reporting_star(stg, as_of))
-    mart.write.mode("errorifexists").parquet(f"{run_dir}/gold/mart_vintage_performance")
+    built |= {name: change(built[name]) for name, change in (adjust or {}).items()}
+    built["mart_vintage_performance"] = reports.vintage_performance_mart(star.reporting_star(stg, as_of))
+    times = write_together(built, f"{run_dir}/gold")
+    counts |= {name.upper(): ("GOLD", *times[name]) for name in GOLD_TABLES}
 
     tables = _stored_tables(spark, run_dir)
     checks.table_assertions(tables).write.mode("errorifexists").parquet(f"{run_dir}/assertions")
@@ -102,5 +95,5 @@ def publish_layers(spark: SparkSession, bronze: DataFrame, output_root: str,
     if failed and fail_on_violation:
         raise BuildAssertionError(f"build {run_id} failed table assertions: {failed}")
     if not failed:
-        spark.createDataFrame([(run_dir, _now().isoformat())], "run_dir string, published_at string").coalesce(1).write.mode("append").parquet(_builds_path(output_root))
+        spark.createDataFrame([(run_dir, utc_now().isoformat())], "run_dir string, published_at string").coalesce(1).write.mode("append").parquet(_builds_path(output_root))
     return PublishedBuild(run_dir, tables, ledger, assertions)

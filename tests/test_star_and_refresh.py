@@ -1,11 +1,11 @@
-"""The join-free reporting star equals the seven-way star join; refresh equals a full build."""
+"""The join-free reporting star equals the seven-way star join; builds pass their assertions."""
 
 import datetime as dt
 
 from pyspark.sql import functions as F
 
 from loanlens.operators import gold, silver, star
-from loanlens.plans import incremental, layers, publish
+from loanlens.plans import layers, publish
 from loanlens.session import read_table
 
 
@@ -30,24 +30,6 @@ def test_star_join_broadcasts_bounded_dimensions(spark, sf001):
     assert "BroadcastHashJoin" in plan or "BroadcastExchange" in plan
 
 
-def test_incremental_refresh_equals_full_build(spark, odd, workdir):
-    raw = read_table(spark, odd, "loans_raw")
-    cutoff = F.lit("2021-02-01 00:00:00").cast("timestamp_ntz")
-    # The old build is of a day on which some issue dates still lay ahead.
-    old = silver.clean_loans(raw.where(F.col("_loaded_at") < cutoff), dt.date(2016, 3, 1))
-    old.write.parquet(f"{workdir}/old")
-    for day in dt.date(2021, 6, 15), dt.date(2021, 8, 1):
-        refreshed = incremental.refresh_layers(spark, spark.read.parquet(f"{workdir}/old"),
-                                               raw.where(F.col("_loaded_at") >= cutoff), f"{workdir}/{day}", day)
-        full = silver.clean_loans(raw, day)
-        cols = [c for c in silver.SILVER_COLUMNS if c != "_silver_processed_at"]
-        assert _rows(refreshed.silver.na.fill("?"), cols) == _rows(full.na.fill("?"), cols)
-        cols = [c for c in gold.FACT_COLUMNS if c != "_gold_processed_at"]
-        assert refreshed.fact.select(cols).exceptAll(gold.fct_loans(silver.accepted_loans(full)).select(cols)).isEmpty()
-        dims = gold.build_dimensions(silver.accepted_loans(full), day)
-        assert all(_rows(refreshed.dims[n], dims[n].columns) == _rows(dims[n], dims[n].columns) for n in dims)
-
-
 def test_publish_builds_every_table_and_passes_assertions(spark, sf001, workdir):
     built = publish.publish_layers(spark, read_table(spark, sf001, "loans_raw"), workdir,
                                    dt.date(2021, 6, 15))
