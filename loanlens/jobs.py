@@ -13,8 +13,8 @@ from pyspark.sql import functions as F
 
 from loanlens.functions import measures, rules
 from loanlens.operators import analytics, audit, checks, deliveries, early_warning, gold, models, payments, profiling, reports, silver, star
-from loanlens.plans import daily, dashboard, incremental, ingest, layers, publish
-from loanlens.session import read_table, scratch_dir
+from loanlens.plans import daily, dashboard, expiry, incremental, ingest, layers, publish
+from loanlens.session import path_exists, read_table, scratch_dir
 from loanlens.sources import landing
 from loanlens.sources.schemas import AUDIT_SCHEMA
 from loanlens.streaming import bronze as stream
@@ -333,6 +333,29 @@ def publish_layers(spark: SparkSession, folder: str) -> DataFrame:
                               "status", "started_at", "completed_at")
 
 
+def expire_old_builds(spark: SparkSession, folder: str) -> DataFrame:
+    """Publishes three builds of growing tables while a reader holds the first, cleaning up before and after it ends.
+
+    Returns each build's fact rows and whether its files were there after each clean-up.
+    """
+    raw = _raw(spark, folder)
+    first, last = raw.agg(F.min("_loaded_at"), F.max("_loaded_at")).first()
+    keeper = expiry.BuildKeeper(spark, scratch_dir(spark, "builds"))
+    at = F.col("_loaded_at")
+    rows = [at == silver.timestamp_literal(first), at < silver.timestamp_literal(last), F.lit(True)]
+    builds = [keeper.publish(raw.where(rows[0]), AS_OF)]
+    with keeper.open() as reader:
+        builds += [keeper.publish(raw.where(r), AS_OF) for r in rows[1:]]
+        facts = [r.rows_loaded for b in builds for r in b.audit.where("table_name = 'FCT_LOANS'").collect()]
+        keeper.expire()
+        if reader.tables["fct_loans"].count() != facts[0]:
+            raise RuntimeError("a build changed while it was read")
+        while_read = [path_exists(spark, b.run_dir) for b in builds]
+    keeper.expire()
+    found = [(k + 1, facts[k], while_read[k], path_exists(spark, b.run_dir)) for k, b in enumerate(builds)]
+    return spark.createDataFrame(found, "build int, fact_rows bigint, stored_while_read boolean, stored_at_end boolean")
+
+
 def incremental_fact_refresh(spark: SparkSession, folder: str,
                              cutoff: dt.datetime = dt.datetime(2021, 4, 1)) -> DataFrame:
     """Builds the tables from rows loaded before `cutoff`, refreshes them with the rest and writes the dimensions."""

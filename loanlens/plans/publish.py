@@ -45,7 +45,22 @@ def _builds_path(output_root: str) -> str:
     return f"{output_root.rstrip('/')}/published_builds"
 
 
-def _stored_tables(spark: SparkSession, run_dir: str) -> dict[str, DataFrame]:
+def run_folder(output_root: str, run_id: str) -> str:
+    return f"{output_root.rstrip('/')}/build-{run_id}"
+
+
+def published_builds(spark: SparkSession, output_root: str) -> list[str]:
+    """Folders of all builds ever published under `output_root`, the current one last."""
+    return [r.run_dir for r in spark.read.parquet(_builds_path(output_root)).orderBy("published_at").select("run_dir").collect()]
+
+
+def current_build(spark: SparkSession, output_root: str) -> str:
+    """The folder of the build published last."""
+    return spark.read.parquet(_builds_path(output_root)).agg(F.max_by("run_dir", "published_at")).first()[0]
+
+
+def stored_tables(spark: SparkSession, run_dir: str) -> dict[str, DataFrame]:
+    """The tables of one build, by name."""
     cleaned = spark.read.parquet(f"{run_dir}/silver/int_loans_cleaned")
     return {"int_loans_cleaned": cleaned, "stg_loans": silver.accepted_loans(cleaned),
             "stg_loans_rejected": silver.rejected_loans(cleaned),
@@ -54,8 +69,7 @@ def _stored_tables(spark: SparkSession, run_dir: str) -> dict[str, DataFrame]:
 
 def published_tables(spark: SparkSession, output_root: str) -> dict[str, DataFrame]:
     """The tables of the build published last under `output_root`, by name."""
-    current = spark.read.parquet(_builds_path(output_root)).agg(F.max_by("run_dir", "published_at")).first()[0]
-    return _stored_tables(spark, current)
+    return stored_tables(spark, current_build(spark, output_root))
 
 
 def publish_layers(spark: SparkSession, bronze: DataFrame, output_root: str,
@@ -69,7 +83,7 @@ def publish_layers(spark: SparkSession, bronze: DataFrame, output_root: str,
     `fail_on_violation`. `adjust` holds last changes to Gold tables by name, made before they are written.
     """
     run_id = run_id or new_run_id()
-    run_dir = f"{output_root.rstrip('/')}/build-{run_id}"
+    run_dir = run_folder(output_root, run_id)
     counts: dict[str, tuple[str, int, dt.datetime, dt.datetime]] = {}
 
     started = utc_now()
@@ -86,7 +100,7 @@ def publish_layers(spark: SparkSession, bronze: DataFrame, output_root: str,
     times = write_together(built, f"{run_dir}/gold")
     counts |= {name.upper(): ("GOLD", *times[name]) for name in GOLD_TABLES}
 
-    tables = _stored_tables(spark, run_dir)
+    tables = stored_tables(spark, run_dir)
     checks.table_assertions(tables).write.mode("errorifexists").parquet(f"{run_dir}/assertions")
     assertions = spark.read.parquet(f"{run_dir}/assertions")
     failed = [r.test_name for r in assertions.where(~F.col("passed")).select("test_name").collect()]
