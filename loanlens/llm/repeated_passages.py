@@ -25,7 +25,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from loanlens.llm.storage import stored
-from loanlens.llm.words import prefix_hashes, range_hashes, utf8
+from loanlens.llm.words import mix, prefix_hashes, range_hashes, utf8
 from loanlens.session import read_table
 
 LENGTH = 100
@@ -181,8 +181,20 @@ def _stretches(docs: np.ndarray, starts: np.ndarray) -> tuple[np.ndarray, np.nda
     return docs[new], starts[new], starts[np.r_[new[1:], True][:len(docs)]]
 
 
+def _split(rows: np.ndarray, parts: np.ndarray, split: int) -> np.ndarray:
+    """Each part as `split` ones, by a hash of the rows' bytes; equal rows stay together."""
+    if split == 1:
+        return parts
+    hashes = np.zeros(len(rows), np.uint64)
+    for column in np.ascontiguousarray(rows[:, :rows.shape[1] // 8 * 8]).view(np.uint64).T:
+        hashes = mix(hashes + column)
+    return parts * split + (hashes % np.uint64(split)).astype(np.int64)
+
+
 def _run(found: Suffixes, parts: np.ndarray) -> Iterator[tuple]:
     """One front-coded row for each part of the sorted suffixes."""
+    order = np.argsort(parts, kind="stable")
+    found, parts = found.take(order), parts[order]
     cuts = np.flatnonzero(np.r_[True, parts[1:] != parts[:-1]]) if len(parts) else []
     for x, y in zip(cuts, np.r_[cuts[1:], len(parts)].astype(int)):
         some = found.take(slice(x, y))
@@ -196,7 +208,7 @@ def _sorted_runs(plan):
     """(id, text) to front-coded runs, and to the stretches repeated inside a run (without strings)."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        borders, common = plan.value
+        borders, common, split = plan.value
         whole, cores = np.array(borders, f"S{LENGTH}"), np.unique(np.array([b[:CORE] for b in borders], f"S{CORE}"))
         common = np.array(common, f"S{CORE}")
         for batch in batches:
@@ -209,10 +221,11 @@ def _sorted_runs(plan):
                 found = found.take(~known)
                 core = _strings(found.right[:, :CORE])
                 often = np.isin(core, common)
-                out = list(_run(found.take(~often), np.searchsorted(cores, core[~often], "right")))
-                out += _run(*_one_by_one(found.take(often), whole))
+                rest = found.take(~often)
+                out = list(_run(rest, _split(rest.right[:, :CORE], np.searchsorted(cores, core[~often], "right"), split)))
+                out += _run(*_one_by_one(found.take(often), whole, split))
                 if len(docs):
-                    out.append((int(docs[0] % (len(cores) + 1)), None, None, docs.tobytes(), first.tobytes(), last.tobytes(), None))
+                    out.append((int(docs[0] % ((len(cores) + 1) * split)), None, None, docs.tobytes(), first.tobytes(), last.tobytes(), None))
                 if out:
                     kinds = (pa.int32(), *[pa.binary()] * 6)
                     yield pa.RecordBatch.from_arrays([pa.array(c, k) for c, k in zip(zip(*out), kinds)], RUN_COLUMNS)
@@ -220,7 +233,7 @@ def _sorted_runs(plan):
     return run
 
 
-def _one_by_one(found: Suffixes, borders: np.ndarray) -> tuple[Suffixes, np.ndarray]:
+def _one_by_one(found: Suffixes, borders: np.ndarray, split: int) -> tuple[Suffixes, np.ndarray]:
     """Every string as a suffix of its own, each text of it once, with its part (below 0)."""
     sizes = found.far.astype(np.int64) - found.near + 1
     rows = np.repeat(np.arange(len(found)), sizes)
@@ -231,7 +244,7 @@ def _one_by_one(found: Suffixes, borders: np.ndarray) -> tuple[Suffixes, np.ndar
     order = np.lexsort((found.at[rows] - back, found.docs[rows]))
     alone = Suffixes(right, np.zeros((len(rows), BEFORE), np.uint8), found.docs[rows], found.at[rows] - back, none, none).take(order).sorted()
     alone = alone.take(_shared(alone.right) < LENGTH)
-    return alone, -1 - np.searchsorted(borders, _strings(alone.right), "right")
+    return alone, -1 - _split(alone.right, np.searchsorted(borders, _strings(alone.right), "right"), split)
 
 
 def _merge(table: pa.Table) -> pa.Table:
@@ -277,10 +290,11 @@ def _cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
                                          ["id", "n_bytes", "n_removed", "n_spans", "kept_sha256", "kept"])
 
 
-def _plan(source: DataFrame, range_bytes: int, common: int) -> tuple[list[bytes], list[bytes]]:
+def _plan(source: DataFrame, range_bytes: int, common: int) -> tuple[list[bytes], list[bytes], int]:
     """Borders of the ranges and the cores that stand in over `common` places, from about SAMPLE strings.
 
-    The sample only spreads the work; which strings repeat doesn't depend on it.
+    The last number says in how many parts each range is split once more, by a hash of the cores: the sample is
+    bounded, but the ranges must go on growing in number, not in size. The sample only spreads the work; which strings repeat doesn't depend on it.
     """
     total = source.agg(F.coalesce(F.sum(F.octet_length("text")), F.lit(0))).first()[0]
     step = max(1009, total // SAMPLE)
@@ -290,7 +304,7 @@ def _plan(source: DataFrame, range_bytes: int, common: int) -> tuple[list[bytes]
     parts = total // range_bytes + 1
     borders = sorted({strings[k * len(strings) // parts] for k in range(1, parts)}) if strings else []
     counts = Counter(s[:CORE] for s in strings)
-    return borders, [c for c, n in counts.items() if n > 1 and n * step > common]
+    return borders, [c for c, n in counts.items() if n > 1 and n * step > common], max(1, parts // (len(borders) + 1))
 
 
 def _keyed(source: DataFrame) -> DataFrame:

@@ -30,7 +30,8 @@ def test_equals_brute_force(spark):
         texts.append(own[:60] + "a" * rng.randint(40, 95) + own[:rng.randint(0, 60)])  # around one common core
     rows = [(i * 7 % 1009 - 5, t) for i, t in enumerate(texts)]
     docs = spark.createDataFrame([(d, t, "x") for d, t in rows], "doc_id long, text string, doc string").repartition(6)
-    for limits in {}, {"range_bytes": 2000}, {"range_bytes": 2000, "common": 1}:  # one range, many, and common cores
+    # One range, many, more than there are sampled strings, and common cores.
+    for limits in {}, {"range_bytes": 2000}, {"range_bytes": 40}, {"range_bytes": 2000, "common": 1}, {"range_bytes": 40, "common": 1}:
         got = remove_repeats(docs, **limits).collect()
         assert {r.doc_id: (r.n_bytes, r.n_removed, r.n_spans, r.kept_sha256) for r in got} == plain(rows), limits
     assert remove_repeats(docs.where("false")).count() == 0
