@@ -2,7 +2,8 @@
 
 A target model is counted on texts of the wanted kind, a background model on the whole corpus; both
 share one vocabulary. The mean difference of their losses per word says how much more a text
-resembles the target than the corpus at large.
+resembles the target than the corpus at large. A text's own words count in neither model when it is scored, so
+texts of the target and others are judged alike.
 
 Every word and every word pair is part of the models, so they grow with the corpus and no process holds
 them whole. Texts are gathered in blocks. A block sends each of its distinct words and pairs once, as packed
@@ -99,6 +100,12 @@ class Block:
         self.keys = np.r_[self.hashes, pairs]
         self.order = np.argsort(self.keys, kind="stable")
 
+    def own(self, values: np.ndarray) -> np.ndarray:
+        """For each word, how often its value stands in its own text."""
+        text = np.repeat(np.arange(len(self.sizes)), self.sizes)
+        _, at, n = np.unique(text * (values.max(initial=0) + 1) + values, return_inverse=True, return_counts=True)
+        return n[at]
+
     def counts(self, texts: np.ndarray, pairs: bool) -> np.ndarray:
         """How often each word, and each pair, stands in the chosen texts."""
         chosen = np.repeat(texts, self.sizes)
@@ -179,11 +186,17 @@ def _score(share: float, known_words: int, totals: tuple[int, int], unknown: tup
         known = counts[1][:n_single] >= max(share * totals[1], 1)
         known[-1] = True
         both = known[block.before] & known[block.number]
+        # A text is judged by what the others have: its own words and pairs are taken off the models that hold it.
+        own_pair, own_single = block.own(block.pair), block.own(np.where(known[block.number], block.number, n_single))
+        own_before = np.r_[1, own_single[:-1]][:len(own_single)]
+        own_before[block.first] = 1
         means = []
-        for n, total, other in zip(counts, totals, unknown):
-            single, pair = np.where(known, n[:n_single], other), n[n_single:]
-            pair = np.where(pair >= share * total, pair, 0)[block.pair] * both
-            loss = -np.log(PAIR * pair / np.maximum(single, 1)[block.before] + SINGLE * single[block.number] / max(total, 1) + EVEN / (known_words + 1))
+        for n, total, other, holds in zip(counts, totals, unknown, (block.wanted, block.scored)):
+            single, pair, held = np.where(known, n[:n_single], other), n[n_single:], np.repeat(holds, block.sizes)
+            pair = np.maximum(np.where(pair >= share * total, pair, 0)[block.pair] - held * own_pair, 0) * both
+            others = np.maximum(total - held * np.repeat(block.sizes, block.sizes), 1)
+            loss = -np.log(PAIR * pair / np.maximum(single[block.before] - held * own_before, 1)
+                           + SINGLE * (single[block.number] - held * own_single) / others + EVEN / (known_words + 1))
             ends = np.cumsum(block.sizes)
             sums = np.r_[0, np.cumsum(loss)]
             means.append((sums[ends] - sums[ends - block.sizes]) / np.maximum(block.sizes, 1))
@@ -217,11 +230,12 @@ def _differences(texts: DataFrame, share: float = 0.0, block_words: int = BLOCK_
             .withColumn("score", F.col("background_loss") - F.col("target_loss")))
 
 
-def loss_differences(docs: DataFrame, target: DataFrame, id_col: str = "doc_id", text_col: str = "text",
+def loss_differences(docs: DataFrame, target: DataFrame | str, id_col: str = "doc_id", text_col: str = "text",
                      share: float = 0.0, block_words: int = BLOCK_WORDS) -> DataFrame:
     """(id, n_words, target_loss, background_loss, score) for every row of `docs`.
 
-    `target` holds wanted texts in its column `text_col`; all of `docs` is the background. The score is the
+    `target` holds wanted texts in its column `text_col`, or is a condition that says which of `docs` are wanted; all
+    of `docs` is the background. The score is the
     background's loss less the target's, in nats per word: the higher, the closer to the target. Every word of
     the background and every pair counts, unless a `share` is given: then words that make up less of
     the background are one unknown word, and a pair below that share in a model falls back to its single
@@ -230,6 +244,10 @@ def loss_differences(docs: DataFrame, target: DataFrame, id_col: str = "doc_id",
     A task works on about `block_words` words at a time.
     """
     scored = docs.select(F.col(id_col).alias("id"), F.col(text_col).alias("text"), F.lit(True).alias("scored"), F.lit(False).alias("wanted"))
+    if isinstance(target, str):
+        chosen = docs.select(F.col(id_col).alias("id"), F.col(text_col).alias("text"), F.lit(True).alias("scored"),
+                             F.coalesce(F.expr(target), F.lit(False)).alias("wanted"))
+        return _differences(chosen, share, block_words).withColumnRenamed("id", id_col)
     wanted = target.select(F.lit(None).cast(scored.schema["id"].dataType).alias("id"), F.col(text_col).alias("text"),
                            F.lit(False).alias("scored"), F.lit(True).alias("wanted"))
     return _differences(scored.unionByName(wanted), share, block_words).withColumnRenamed("id", id_col)
