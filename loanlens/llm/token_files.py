@@ -50,10 +50,11 @@ def token_counts(spark: SparkSession, path: str, end_id: int, width: int = 2, bl
 
     Documents are numbered from 0 in each file; the end marks are not counted. Two marks in a row
     enclose an empty document, and tokens after a file's last mark are a document too. `width` is
-    the bytes of an id, least significant first; an empty file has no documents.
+    the bytes of an id, least significant first; an empty file has no documents. Where a file was cut inside an id, the
+    bytes of that id are left out.
     """
     block_bytes -= block_bytes % width
-    files = spark.read.format("binaryFile").load(path).select("path", "length").where("length > 0")
+    files = spark.read.format("binaryFile").load(path).select("path", F.expr(f"length - length % {width}").alias("length")).where("length > 0")
     blocks = files.withColumn("block", F.explode(F.expr(f"sequence(0L, (length - 1) div {block_bytes})"))).select(
         F.col("path").alias("file"), "block", (F.col("block") * block_bytes).alias("start"),
         F.expr(f"least({block_bytes}, length - block * {block_bytes})").alias("size"))

@@ -11,6 +11,7 @@ from __future__ import annotations
 import base64
 import gzip
 import hashlib
+import re
 import uuid
 from collections.abc import Iterator
 
@@ -27,6 +28,7 @@ ARC_FIELDS = {
 }
 CAPTURE = "file string, position bigint, url string, ip string, captured string, type string, http binary, payload binary, payload_digest string"
 ROWS, BATCH_BYTES = 500, 8 << 20
+LONGEST_HEADER = 1 << 16
 
 
 def digest(payload: bytes) -> str:
@@ -42,6 +44,17 @@ def split_http(content: bytes) -> tuple[bytes, bytes]:
     return head + blank, payload
 
 
+def _header(data: bytes, at: int, fields: tuple[str, ...] | None) -> int:
+    """Where the header line at `at` ends. An address may hold line breaks, so the line must have all fields."""
+    line = re.compile(rb"(?s).* \d+" if fields is None else rb"(?s).+ \S+ \d{4,14}(?: \S+){%d} \d+" % (len(fields) - 4))
+    end = data.find(b"\n", at)
+    while end >= 0 and end - at < LONGEST_HEADER:
+        if line.fullmatch(data, at, end):
+            return end
+        end = data.find(b"\n", end + 1)
+    raise ValueError(f"no record begins at byte {at}")
+
+
 def arc_records(data: bytes) -> Iterator[tuple[int, dict[str, str], bytes]]:
     """(position, header fields, content) of each record after the version block."""
     at, fields = 0, None
@@ -49,7 +62,7 @@ def arc_records(data: bytes) -> Iterator[tuple[int, dict[str, str], bytes]]:
         if data[at:at + 1] == b"\n":
             at += 1
             continue
-        end = data.index(b"\n", at)
+        end = _header(data, at, fields)
         line = data[at:end].decode("utf-8", "replace")
         length = int(line.rsplit(" ", 1)[1])
         content = data[end + 1:end + 1 + length]
@@ -63,12 +76,13 @@ def arc_records(data: bytes) -> Iterator[tuple[int, dict[str, str], bytes]]:
 
 
 def warc_records(data: bytes) -> Iterator[tuple[dict[str, str], bytes]]:
-    """(header fields, content) of each record."""
+    """(header fields by their names in lower case, content) of each record."""
     at = 0
     while at < len(data):
         end = data.index(b"\r\n\r\n", at)
-        fields = dict(line.split(": ", 1) for line in data[at:end].decode().split("\r\n")[1:])
-        length = int(fields["Content-Length"])
+        lines = re.sub("\r\n[ \t]+", " ", data[at:end].decode("utf-8", "replace")).split("\r\n")[1:]
+        fields = {name.lower(): value.strip() for name, _, value in (line.partition(":") for line in lines)}
+        length = int(fields["content-length"])
         yield fields, data[end + 4:end + 4 + length]
         at = end + 8 + length
 
@@ -117,7 +131,7 @@ def _record(row: dict) -> bytes:
         "WARC-Type": "revisit" if revisit else "response",
         "WARC-Record-ID": f"<urn:uuid:{record_id(row['file'], row['position'])}>",
         "WARC-Date": row["captured"],
-        "WARC-Target-URI": row["url"],
+        "WARC-Target-URI": re.sub("[\r\n]", lambda c: f"%{ord(c[0]):02X}", row["url"]),
         "WARC-IP-Address": row["ip"],
         "WARC-Payload-Digest": f"sha1:{row['payload_digest']}",
         "WARC-Block-Digest": f"sha1:{digest(content)}",
@@ -141,12 +155,13 @@ def _to_warc(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
                         pa.schema([("record", pa.binary())]))
 
 
-def convert_arc(spark: SparkSession, source: str, target: str, order: Column, least_bytes: int = 0) -> None:
+def convert_arc(spark: SparkSession, source: str, target: str, order: Column, least_bytes: int = 0,
+                records_per_file: int = 20_000) -> None:
     """Writes the captures in the ARC folder `source` as gzip-compressed WARC files to the new folder `target`.
 
     Of captures with equal payloads of at least `least_bytes` bytes, the first by `order` (an expression over the
     columns of `read_arc`; ties go by file and position) is a response, and the others are revisits that refer to
-    it and leave the payload out. Only digests are compared between files; pages stay where they were read unless
+    it and leave the payload out. Files hold `records_per_file` records at most. Line breaks in addresses are escaped. Only digests are compared between files; pages stay where they were read unless
     there are too many revisits to send to every task.
     """
     place = F.struct(order.alias("order"), "file", "position")
@@ -156,18 +171,22 @@ def convert_arc(spark: SparkSession, source: str, target: str, order: Column, le
     revisits = stored(seen.join(first, "payload_digest").where("place != first").select(
         "place.file", "place.position", F.struct("first.file", "first.position").alias("refers_to")), "revisits")
     records = read_arc(spark, source).join(revisits, ["file", "position"], "left").mapInArrow(_to_warc, "record binary")
-    records.select(F.col("record").cast("string")).write.option("compression", "gzip").text(target)
+    records.select(F.col("record").cast("string")).write.option("compression", "gzip").option("maxRecordsPerFile", records_per_file).text(target)
 
 
 def _read(path: str, data: bytes) -> Iterator[tuple]:
     for f, content in warc_records(data):
         http, payload = split_http(content)
-        yield (f["WARC-Record-ID"], f["WARC-Type"], f["WARC-Target-URI"], f["WARC-Date"], f["WARC-Payload-Digest"].removeprefix("sha1:"),
-               int(f["WARC-Payload-Length"]), f.get("WARC-Refers-To"), http, payload)
+        yield (f.get("warc-record-id"), f.get("warc-type"), f.get("warc-target-uri"), f.get("warc-date"),
+               f["warc-payload-digest"].removeprefix("sha1:") if "warc-payload-digest" in f else None,
+               int(f.get("warc-payload-length", len(payload))), f.get("warc-refers-to"), http, payload)
 
 
 def read_warc(spark: SparkSession, path: str) -> DataFrame:
-    """Records in the WARC files that `convert_arc` wrote: one row each, with the HTTP headers apart."""
+    """Records in WARC files: one row each, with the HTTP headers apart.
+
+    What a record's header doesn't say is null; a payload without a stated length has that of what is stored.
+    """
     text, data = pa.string(), pa.binary()
     schema = pa.schema([("record_id", text), ("record_type", text), ("url", text), ("captured", text), ("payload_digest", text),
                         ("payload_bytes", pa.int64()), ("refers_to", text), ("http", data), ("payload", data)])

@@ -20,19 +20,19 @@ def arc(version, pages):
 
 def test_round_trip(spark, workdir):
     odd = [b"", b"\n\nWARC/1.0\r\n\r\nhttp://a 1.2.3.4 20200101000000 text/html 9\n", bytes(range(256)), "é😀".encode(), b"\r\n\r\n"]
-    one = [(b"http://a/%d" % i, p) for i, p in enumerate(odd)] + [(b"http://with space/", b"same")]
+    one = [(b"http://a/%d" % i, p) for i, p in enumerate(odd)] + [(b"http://with space/", b"same"), (b"http://line\nbreak 7\n/", b"broken")]
     two = [(b"http://b/0", b"same"), (b"-", b""), (b"http://b/2", b"other")]
     import os
     os.mkdir(f"{workdir}/in")
     open(f"{workdir}/in/1.arc", "wb").write(arc(1, one))
     open(f"{workdir}/in/2.arc.gz", "wb").write(gzip.compress(arc(2, two)) + gzip.compress(b""))
-    assert read_arc(spark, f"{workdir}/in").count() == 9
+    assert read_arc(spark, f"{workdir}/in").count() == 10
     convert_arc(spark, f"{workdir}/in", f"{workdir}/out", order=F.col("url"))
     rows = read_warc(spark, f"{workdir}/out").collect()
-    pages = dict(one + two)
+    pages = {u.replace(b"\n", b"%0A"): p for u, p in one + two}
     assert sorted(r.url.encode() for r in rows) == sorted(pages)
     by_id = {r.record_id: r for r in rows}
-    assert len(by_id) == 9
+    assert len(by_id) == 10
     for r in rows:
         page = pages[r.url.encode()]
         first = min(u for u, p in pages.items() if p == page).decode()
@@ -42,3 +42,15 @@ def test_round_trip(spark, workdir):
             assert r.record_type == "response" and bytes(r.payload) == page and r.refers_to is None
         else:
             assert r.record_type == "revisit" and bytes(r.payload) == b"" and by_id[r.refers_to].url == first
+
+
+def test_files_of_other_writers(spark, workdir):
+    # A made-up archive with an information record, a response without extra fields and names in other letter cases.
+    record = lambda head, body: b"WARC/1.0\r\n" + head + b"Content-Length: %d\r\n\r\n" % len(body) + body + b"\r\n\r\n"
+    page = b"HTTP/1.1 200 OK\r\n\r\nhi"
+    with open(f"{workdir}/a.warc.gz", "wb") as f:
+        f.write(gzip.compress(record(b"WARC-Type: warcinfo\r\nWARC-Record-ID:<urn:x>\r\n", b"software: x\r\n")))
+        f.write(gzip.compress(record(b"warc-type: response\r\nWARC-Target-URI: http://a/\r\n  b\r\n", page)))
+    rows = sorted(read_warc(spark, workdir).collect(), key=lambda r: r.record_type)
+    assert [(r.record_type, r.record_id, r.url, r.payload_bytes, r.payload_digest) for r in rows] == [
+        ("response", None, "http://a/ b", 2, None), ("warcinfo", "<urn:x>", None, 13, None)]
