@@ -403,6 +403,18 @@ def monthly_roll_rates(spark: SparkSession, folder: str) -> DataFrame:
     return payments.monthly_roll_rates(read_table(spark, folder, "loan_payments"), AS_OF)
 
 
+def loan_month_panel(spark: SparkSession, folder: str) -> DataFrame:
+    """Writes every loan's delinquency, payments and arrears at each month end, and returns them."""
+    path = f"{scratch_dir(spark, 'month-panel')}/loan_month_panel"
+    payments.loan_month_panel(read_table(spark, folder, "loan_payments"), AS_OF).write.parquet(path)
+    return spark.read.parquet(path)
+
+
+def prepayment_and_default_curves(spark: SparkSession, folder: str) -> DataFrame:
+    """How fast loans are paid off early or lost, by term and number of instalments."""
+    return payments.prepayment_and_default_curves(_star(spark, folder), read_table(spark, folder, "loan_payments"), AS_OF)
+
+
 def vintage_loss_curve(spark: SparkSession, folder: str) -> DataFrame:
     """Cumulative net loss per vintage quarter by months on book."""
     return payments.vintage_loss_curve(_star(spark, folder), read_table(spark, folder, "loan_payments"), AS_OF)
