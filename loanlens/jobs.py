@@ -562,10 +562,16 @@ def daily_load_volume_stream(spark: SparkSession, folder: str) -> DataFrame:
 
 # --- Models -----------------------------------------------------------------------------------
 
+def _model_input(spark: SparkSession, folder: str, work: str) -> DataFrame:
+    """The accepted loans with the columns that the models read, written once."""
+    _stg(spark, folder).select(*models.INPUT_FIELDS).write.parquet(f"{work}/loans")
+    return spark.read.parquet(f"{work}/loans")
+
+
 def default_model_training(spark: SparkSession, folder: str) -> DataFrame:
     """Trains the default classifier, saves it with its holdout AUC and log loss, returns every loan's score."""
-    trained = models.train_default_model(_stg(spark, folder))
     work = scratch_dir(spark, "default-model")
+    trained = models.train_default_model(_model_input(spark, folder, work))
     trained.model.write().save(f"{work}/model")
     spark.createDataFrame([(trained.holdout_auc, trained.grade_only_auc, trained.holdout_log_loss)],
                           "holdout_auc double, grade_only_auc double, holdout_log_loss double").write.parquet(f"{work}/metrics")
@@ -573,4 +579,5 @@ def default_model_training(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def borrower_clusters(spark: SparkSession, folder: str) -> DataFrame:
-    return models.cluster_borrowers(_stg(spark, folder)).assignments
+    loans = _model_input(spark, folder, scratch_dir(spark, "borrower-clusters"))
+    return models.cluster_borrowers(loans).assignments
