@@ -9,7 +9,7 @@ from __future__ import annotations
 import datetime as dt
 from collections.abc import Mapping
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from loanlens.operators.silver import timestamp_literal
@@ -105,14 +105,18 @@ def ledger_vs_bronze(ledger: DataFrame, bronze: DataFrame) -> DataFrame:
 def out_of_order_loads(bronze: DataFrame) -> DataFrame:
     """Files loaded earlier than some file whose name sorts before them, with how many such files.
 
-    Works on one row per file (a metadata-sized table). The pair condition is a non-equi join
-    between files; it emits only the out-of-order pairs, which are then counted.
+    Counts as a merge sort does, without pairing files. Files are numbered by name, and on each level blocks of
+    1, 2, 4, ... neighbours meet the block on their left: in the order of load times, latest first, a running total
+    of the left block's files tells each file of the right one how many of them were loaded later.
     """
-    files = bronze.groupBy(F.col("_source_file").alias("source_file")).agg(
-        F.min("_loaded_at").alias("loaded_at"))
-    later = files.select(F.col("source_file").alias("other"), F.col("loaded_at").alias("other_at"))
-    pairs = files.join(later, (F.col("other") < F.col("source_file"))
-                       & (F.col("other_at") > F.col("loaded_at")), "inner")
-    return (pairs.groupBy("source_file", "loaded_at")
-            .agg(F.count(F.lit(1)).alias("later_files")))
-
+    files = (bronze.groupBy(F.col("_source_file").alias("source_file")).agg(F.min("_loaded_at").alias("loaded_at"))
+             .where("source_file is not null and loaded_at is not null"))
+    numbered = files.select("*", (F.row_number().over(Window.orderBy("source_file")) - 1).alias("place"),
+                            F.count("*").over(Window.partitionBy()).alias("files"))
+    halves = numbered.select("source_file", "loaded_at", "place", F.explode(F.expr("sequence(0, length(bin(files - 1)) - 1)")).alias("level"))
+    halves = halves.selectExpr("source_file", "loaded_at", "level", "shiftright(place, level + 1) as block",
+                               "1 - (shiftright(place, level) & 1) as is_left")
+    latest_first = (Window.partitionBy("level", "block").orderBy(F.desc("loaded_at"), "is_left")
+                    .rowsBetween(Window.unboundedPreceding, Window.currentRow))
+    return (halves.withColumn("later", F.sum("is_left").over(latest_first)).where("is_left = 0 and later > 0")
+            .groupBy("source_file", "loaded_at").agg(F.sum("later").alias("later_files")))

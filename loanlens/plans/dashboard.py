@@ -1,9 +1,9 @@
 """Saved dashboard filters applied to the star, one request or all of them at once.
 
 Matching many requests against the loans never pairs loans with requests. The star is first
-reduced to one row per combination of the filterable attributes with exact partial sums; only
-those cells meet the (fixed, small) request table, and the matched cells are summed per
-request. The cell count is bounded by the attribute domains, not by the number of loans.
+reduced to one row per combination of the filterable attributes with exact partial sums. A bitmap
+index tells which of these cells a request selects, and they are summed per request. The number of
+cells is bounded by the attribute domains, not by the number of loans.
 """
 
 from __future__ import annotations
@@ -15,7 +15,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from loanlens.functions import measures, rules
-from loanlens.operators import reports, star
+from loanlens.operators import filter_index, reports, star
+from loanlens.session import scratch_dir
 
 FILTER_ATTRIBUTES = ("issue_date",) + tuple(c for _, c in star.FILTER_LISTS)
 
@@ -42,23 +43,25 @@ def filtered_portfolio(star_df: DataFrame, requests: DataFrame,
 
 
 def filtered_kpis_per_request(star_df: DataFrame, requests: DataFrame) -> DataFrame:
-    """Headline KPIs for every saved request, including requests that match nothing."""
+    """Headline KPIs for every saved request, including requests that match nothing.
+
+    The cells are written once to the shared checkpoint folder, where the index and the sums read them.
+    """
     cells = star_df.groupBy(*FILTER_ATTRIBUTES).agg(
         F.count(F.lit(1)).alias("loans"),
         F.sum("funded_amnt").cast("decimal(38,2)").alias("funded"),
         F.sum("is_default").cast("bigint").alias("defaults"),
         F.sum("fico_avg").cast("bigint").alias("fico_sum"),
         F.count("fico_avg").alias("fico_n"))
-    req = request_columns(requests)
-    matched = cells.join(F.broadcast(req), star.request_predicate(prefix="r_"), "inner")
-    per_request = matched.groupBy("r_request_id").agg(
+    cells = filter_index.numbered(cells, scratch_dir(star_df.sparkSession, "cells"), "issue_date")
+    index = filter_index.value_bitmaps(cells, "issue_date", FILTER_ATTRIBUTES[1:])
+    matched = filter_index.matching_cells(requests, index, "issue_date", dict(star.FILTER_LISTS)).join(cells, "cell")
+    per_request = matched.groupBy("request_id").agg(
         F.sum("loans").alias("total_loans"), F.sum("funded").cast("decimal(38,2)").alias("total_funded"),
         F.sum("defaults").alias("_defaults"), F.sum("fico_sum").alias("_fico_sum"),
         F.sum("fico_n").alias("_fico_n"))
-    every = requests.select(F.col("request_id").alias("r_request_id"))
-    joined = every.join(per_request, "r_request_id", "left")
-    return joined.select(
-        F.col("r_request_id").alias("request_id"),
+    return requests.select("request_id").join(per_request, "request_id", "left").select(
+        "request_id",
         F.coalesce(F.col("total_loans"), F.lit(0)).cast("bigint").alias("total_loans"),
         "total_funded",
         measures.default_rate("_defaults", "total_loans").alias("default_rate"),
