@@ -78,16 +78,31 @@ RULES: Mapping[str, str] = {
 
 
 def cascade_order(docs: DataFrame, text_col: str = "text", rules: Mapping[str, str] = RULES,
-                  sample_rows: int = 2000) -> list[str]:
-    """The rules' names by rejections per second on a random sample of about `sample_rows` rows."""
+                  sample_rows: int = 2000, repeats: int = 5) -> list[str]:
+    """The rules' names by rejections per second on a random sample of about `sample_rows` rows.
+
+    Each rule is tried `repeats` times on every row. Starting a job and reading the rows take longer than a cheap
+    rule does, so the time of an empty rule over the same columns is taken off. The shorter of two runs counts:
+    the first one also compiles the rule.
+    """
     share = min(1.0, sample_rows / max(docs.count(), 1))
     sample = stored(text_measures(docs.select(text_col).sample(share, seed=5), text_col), "sample")
-    sample.agg(F.count("*")).first()
+    tried = sample.withColumn("_try", F.explode(F.sequence(F.lit(1), F.lit(repeats))))
+    read = F.max(F.struct(*[F.size(c) if c in ("_words", "_lines") else F.length("_text") if c == "_text" else F.col(c)
+                            for c in sample.columns if c != text_col]))
+
+    def run(rule: str) -> tuple[int, float]:
+        began = time.perf_counter()
+        return tried.agg(F.count_if(F.expr(rule)), read).first()[0], time.perf_counter() - began
+
+    def best_run(rule: str) -> tuple[int, float]:
+        return min(run(rule), run(rule))
+
+    overhead = best_run("n_words < 0")[1]
     worth = {}
     for name, rule in rules.items():
-        began = time.perf_counter()
-        rejected = sample.agg(F.count_if(F.expr(rule))).first()[0]
-        worth[name] = rejected / (time.perf_counter() - began)
+        rejected, seconds = best_run(rule)
+        worth[name] = rejected / max(seconds - overhead, 0.001)
     return sorted(rules, key=worth.get, reverse=True)
 
 
