@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from loanlens.functions import measures, rules
-from loanlens.operators import analytics, audit, checks, deliveries, early_warning, gold, models, payments, profiling, reports, silver, star
+from loanlens.operators import analytics, audit, checks, deliveries, early_warning, gold, models, outlook, payments, profiling, reports, silver, star
 from loanlens.plans import daily, dashboard, expiry, incremental, ingest, layers, publish
 from loanlens.session import path_exists, read_table, scratch_dir
 from loanlens.sources import landing
@@ -436,6 +436,25 @@ def early_warning_scores(spark: SparkSession, folder: str) -> DataFrame:
     return trained.scores
 
 
+# --- Outlook ----------------------------------------------------------------------------------
+
+def cash_flow_forecast(spark: SparkSession, folder: str) -> DataFrame:
+    """Interest, principal and balance per future month, if every active loan pays as agreed."""
+    return outlook.cash_flow_forecast(_star(spark, folder), AS_OF)
+
+
+def loan_loss_provision(spark: SparkSession, folder: str) -> DataFrame:
+    """Provision for expected losses per loan status, over the horizon of its IFRS 9 stage."""
+    return outlook.loan_loss_provision(_star(spark, folder), read_table(spark, folder, "loan_payments"), AS_OF)
+
+
+def portfolio_loss_distribution(spark: SparkSession, folder: str) -> DataFrame:
+    """How much of the portfolio is lost in bad times, when defaults come together."""
+    loans = f"{scratch_dir(spark, 'loss-distribution')}/loans"
+    _star(spark, folder).select("grade", "is_default", "net_loss_amount", "loan_amnt", "outstanding_principal").write.parquet(loans)
+    return outlook.portfolio_loss_distribution(spark.read.parquet(loans))
+
+
 # --- Bronze, landing and the ledger -----------------------------------------------------------
 
 def _landing(spark: SparkSession, folder: str):
