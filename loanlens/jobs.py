@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from loanlens.functions import measures, rules
 from loanlens.operators import analytics, audit, checks, deliveries, early_warning, gold, models, outlook, payments, profiling, reports, silver, star
-from loanlens.plans import daily, dashboard, expiry, incremental, ingest, layers, publish
+from loanlens.plans import daily, dashboard, expiry, incremental, ingest, layers, publish, removal
 from loanlens.session import path_exists, read_table, scratch_dir
 from loanlens.sources import landing
 from loanlens.sources.schemas import AUDIT_SCHEMA
@@ -374,6 +374,27 @@ def mart_changes_by_load(spark: SparkSession, folder: str) -> DataFrame:
     return incremental.apply_loads(tables, _raw(spark, folder), AS_OF)
 
 
+def withdraw_bad_file(spark: SparkSession, folder: str, source_file: str | None = None) -> DataFrame:
+    """Takes a landing file, by default the one loaded last, out of every layer; returns what that changed for its loans."""
+    store, raw = removal.LoanStore(spark, scratch_dir(spark, "withdrawal")), _raw(spark, folder)
+    if source_file is None:
+        newest = raw.where("_source_file is not null").agg(F.max(F.struct("_loaded_at", "_source_file"))).first()[0]
+        source_file = newest._source_file if newest else ""
+    store.add(removal.BRONZE, raw)
+    return store.withdraw_file(source_file, AS_OF)
+
+
+def erase_borrowers(spark: SparkSession, folder: str, requests: DataFrame | None = None) -> DataFrame:
+    """Erases the borrowers in `requests` (member_id), by default those whose id ends in 00, from every layer; returns the rows per table."""
+    store, raw = removal.LoanStore(spark, scratch_dir(spark, "erasure")), _raw(spark, folder)
+    if requests is None:
+        requests = raw.where(F.col("member_id").endswith("00")).select("member_id").distinct()
+    store.add(removal.BRONZE, raw)
+    store.add(removal.PAYMENTS, read_table(spark, folder, "loan_payments"))
+    store.keeper.publish(store.rows(removal.BRONZE), AS_OF)
+    return store.erase_borrowers(requests, AS_OF)
+
+
 # --- Deliveries and payment histories ---------------------------------------------------------
 
 def loan_status_history(spark: SparkSession, folder: str) -> DataFrame:
