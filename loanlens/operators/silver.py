@@ -109,9 +109,9 @@ def latest_per_key(df: DataFrame, key: str | list[str], order: list[Column]) ->
     return ranked.where(F.col("_rank") == 1).select(*columns)
 
 
-def dedupe_latest(df: DataFrame) -> DataFrame:
+def dedupe_latest(df: DataFrame, key: str | list[str] = "id") -> DataFrame:
     """The most recently loaded record of each loan (ties: greatest source file, then digest)."""
-    return latest_per_key(df, "id", [F.col("_loaded_at"), F.col("_source_file"), record_digest()])
+    return latest_per_key(df, key, [F.col("_loaded_at"), F.col("_source_file"), record_digest()])
 
 
 def standardized_columns(scale: int = 2) -> dict[str, Column]:
@@ -259,6 +259,12 @@ def clean_loans(raw: DataFrame, as_of: dt.date = rules.DEFAULT_AS_OF,
     return latest.select(*[c.alias(n) for n, c in silver_columns(as_of, processed_at, scale).items()])
 
 
+def clean_deliveries(raw: DataFrame, as_of: dt.date = rules.DEFAULT_AS_OF) -> DataFrame:
+    """As `clean_loans`, but one row per loan and load: its latest record of that load."""
+    latest = dedupe_latest(select_loan_columns(raw), ["id", "_loaded_at"])
+    return latest.select(*[c.alias(n) for n, c in silver_columns(as_of).items()])
+
+
 def as_of_day(silver: DataFrame, as_of: dt.date) -> DataFrame:
     """Silver rows with everything that depends on the day of the build (age, date rule, verdict) as of `as_of`."""
     issued = F.col("issue_date")

@@ -18,7 +18,7 @@ import datetime as dt
 import uuid
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
@@ -48,13 +48,13 @@ def refresh_silver(old_silver: DataFrame, new_loans: DataFrame, as_of: dt.date =
     return silver.as_of_day(kept, as_of).unionByName(newer)
 
 
-def _star_rows(cleaned: DataFrame, as_of: dt.date | None = None) -> DataFrame:
-    """What the vintage mart reads of the reportable loans: those of `as_of`, or of any day."""
+def _star_rows(cleaned: DataFrame, as_of: dt.date | None = None, carry: tuple[str, ...] = ()) -> DataFrame:
+    """What the vintage mart reads of the reportable loans, and `carry`: those of `as_of`, or of any day."""
     accepted = silver.accepted_on_some_day(cleaned)
     if as_of is not None:
         accepted = accepted.where(F.col("issue_date") <= F.lit(as_of))
     return star.reportable_loans(accepted).select(
-        "loan_id", "date_key", "vintage_date_key", "status_name", "is_default", "funded_amnt", "outstanding_principal", "int_rate")
+        "loan_id", "date_key", "vintage_date_key", "status_name", "is_default", "funded_amnt", "outstanding_principal", "int_rate", *carry)
 
 
 def vintage_changes(before: DataFrame, after: DataFrame, as_of: dt.date = rules.DEFAULT_AS_OF) -> DataFrame:
@@ -65,23 +65,46 @@ def vintage_changes(before: DataFrame, after: DataFrame, as_of: dt.date = rules.
     """
     sides = (_star_rows(before, as_of).withColumn("side", F.lit(-1))
              .unionByName(_star_rows(after, as_of).withColumn("side", F.lit(1))))
+    return _quarter_changes(sides)
+
+
+def _quarter_changes(sides: DataFrame, *keys: str) -> DataFrame:
+    """Changes per `keys` and quarter, from star rows that go (`side` -1) or come (1)."""
     side, money = F.col("side"), "decimal(18,2)"
 
     def change(c: str) -> Column:
         return F.sum(side * F.coalesce(F.col(c), F.lit(0)))
 
-    loans = sides.groupBy("loan_id", "vintage_date_key").agg(
+    loans = sides.groupBy(*keys, "loan_id", "vintage_date_key").agg(
         (F.sum(side) > 0).alias("enters"), (F.sum(side) < 0).alias("leaves"),
         ((F.count("*") == 2) & (F.min("status_name") != F.max("status_name"))).alias("changes"),
         change("is_default").alias("defaults"), change("funded_amnt").cast(money).alias("funded"),
         change("outstanding_principal").cast(money).alias("outstanding"))
-    quarters = loans.groupBy("vintage_date_key").agg(
+    quarters = loans.groupBy(*keys, "vintage_date_key").agg(
         F.count_if("enters").alias("entered"), F.count_if("leaves").alias("left"), F.count_if("changes").alias("status_changed"),
         F.sum("defaults").cast("bigint").alias("defaults_change"), F.sum("funded").cast("decimal(38,2)").alias("funded_change"),
         F.sum("outstanding").cast("decimal(38,2)").alias("outstanding_change"))
     return quarters.where(" or ".join(f"{c} <> 0" for c in CHANGES))
 
 
+def star_steps(old_silver: DataFrame, new_rows: DataFrame, as_of: dt.date = rules.DEFAULT_AS_OF) -> DataFrame:
+    """The star rows that go (`side` -1) or come (1) with each load of `new_rows` (`loaded_at`), of any day.
+
+    A loan's record of one load stands until its next delivery, so all loads are followed in one pass over each loan's
+    deliveries. Deliveries before the stored row change nothing.
+    """
+    order = F.struct("_loaded_at", "_source_file")
+    rows = silver.clean_deliveries(new_rows, as_of).withColumn("_new", F.lit(True)).unionByName(old_silver.withColumn("_new", F.lit(False)))
+    loan = Window.partitionBy("loan_id")
+    stored = F.max(F.when(~F.col("_new"), order)).over(loan)
+    rows = rows.withColumn("_stored", stored).where(F.col("_stored").isNull() | (order >= F.col("_stored")))
+    rows = rows.withColumn("_until", F.lead("_loaded_at").over(loan.orderBy("_loaded_at", "_source_file", "_new")))
+    known = _star_rows(rows, carry=("_loaded_at", "_until", "_new"))
+    step = lambda at, side: F.struct(at.alias("loaded_at"), F.lit(side).alias("side"))
+    steps = F.array(step(F.when(F.col("_new"), F.col("_loaded_at")), 1), step(F.col("_until"), -1))
+    return known.select("*", F.inline(steps)).where("loaded_at is not null").drop("_loaded_at", "_until", "_new")
+
+
 @per_jvm
 def _fact_schema() -> StructType:
     return gold.fct_loans(SparkSession.active().createDataFrame([], silver.silver_schema())).schema
@@ -134,16 +157,21 @@ class LoanTables:
             return None
         return self.spark.read.parquet(f"{self.root}/mart/version={versions.agg(F.max_by('version', 'number')).first()[0]}")
 
-    def vintage_mart(self, as_of: dt.date = rules.DEFAULT_AS_OF) -> DataFrame:
-        """mart_vintage_performance as of a day, from the stored sums."""
+    def vintage_mart(self, as_of: dt.date = rules.DEFAULT_AS_OF, load: dt.datetime | None = None) -> DataFrame:
+        """mart_vintage_performance as of a day, from the stored sums; as it stood after `load` if that came with the last `apply_loads`."""
         sums = self._mart_sums()
+        if load is not None:
+            newest = self._versions().agg(F.max_by("version", "number")).first()[0]
+            later = self.spark.read.parquet(f"{self.root}/mart_steps/version={newest}").where(F.col("loaded_at") > silver.timestamp_literal(load))
+            sums = sums.unionByName(later.select("date_key", *[(-F.col(n)).cast(t).alias(n) for n, t in reports.VINTAGE_SUMS.items()]))
         if sums is None:
             sums = reports.vintage_sums(_star_rows(self.silver(as_of)), "date_key")
         return reports.vintage_mart_of_sums(sums.where(F.col("date_key") <= F.lit(as_of)))
 
-    def refresh(self, new_rows: DataFrame, as_of: dt.date = rules.DEFAULT_AS_OF) -> DataFrame:
+    def refresh(self, new_rows: DataFrame, as_of: dt.date = rules.DEFAULT_AS_OF, by_load: bool = False) -> DataFrame:
         """Applies newly loaded Bronze rows; returns what they changed in each vintage (see `vintage_changes`).
 
+        With `by_load`, the mart is also stored as it stood after each load, and the changes are those of each load (`loaded_at`).
         Rows applied before change nothing when they are applied again.
         """
         spark, version = self.spark, uuid.uuid4().hex
@@ -166,10 +194,16 @@ class LoanTables:
         fact = gold.fct_loans(silver.accepted_on_some_day(merged), carry=("bucket",))
         stored(fact, "fact", by_bucket=True)
 
-        # Of the old and new rows, only those of delivered loans can differ.
-        before, after = (df.join(new.select("loan_id"), "loan_id", "left_semi") for df in (old, merged))
-        changes = stored(vintage_changes(before, after, as_of).coalesce(1), "mart_changes")
-        sums = [reports.vintage_sums(_star_rows(before), "date_key", sign=-1), reports.vintage_sums(_star_rows(after), "date_key")]
+        if by_load:
+            steps = stored(star_steps(old, new_rows, as_of), "star_steps")
+            changes = stored(_quarter_changes(steps.where(F.col("date_key") <= F.lit(as_of)), "loaded_at"), "mart_changes")
+            sums = [reports.vintage_sums(steps.where(F.col("side") == side), "loaded_at", "date_key", sign=side) for side in (-1, 1)]
+            sums = [stored(sums[0].unionByName(sums[1]), "mart_steps").drop("loaded_at")]
+        else:
+            # Of the old and new rows, only those of delivered loans can differ.
+            before, after = (df.join(new.select("loan_id"), "loan_id", "left_semi") for df in (old, merged))
+            changes = stored(vintage_changes(before, after, as_of).coalesce(1), "mart_changes")
+            sums = [reports.vintage_sums(_star_rows(before), "date_key", sign=-1), reports.vintage_sums(_star_rows(after), "date_key")]
         mart = self._mart_sums()
         stored(reports.total_sums([*sums, *([] if mart is None else [mart])], "date_key").coalesce(1), "mart")
 
@@ -181,13 +215,8 @@ class LoanTables:
 
 
 def apply_loads(tables: LoanTables, raw: DataFrame, as_of: dt.date = rules.DEFAULT_AS_OF) -> DataFrame:
-    """Applies the loads of `raw` one after the other, in order of time; returns (loaded_at, changes per vintage)."""
-    out = None
-    for (loaded_at,) in raw.select("_loaded_at").distinct().orderBy("_loaded_at").collect():
-        at = silver.timestamp_literal(loaded_at)
-        changes = tables.refresh(raw.where(F.col("_loaded_at") == at), as_of).select(
-            at.alias("loaded_at"), "vintage_date_key", *CHANGES)
-        out = changes if out is None else out.unionByName(changes)
-    if out is None:
-        out = tables.refresh(raw, as_of).select(silver.timestamp_literal().alias("loaded_at"), "vintage_date_key", *CHANGES)
-    return out
+    """Applies the loads of `raw` in order of time; returns (loaded_at, changes per vintage).
+
+    However many loads there are, they take one refresh; `LoanTables.vintage_mart` gives the mart as it stood after any of them.
+    """
+    return tables.refresh(raw, as_of, by_load=True).select("loaded_at", "vintage_date_key", *CHANGES)

@@ -66,6 +66,22 @@ def test_changes_add_up_and_a_load_counts_once(spark, workdir, loads):
     assert sorted(map(repr, tables.vintage_mart().collect())) == before
 
 
+def test_loads_applied_together_equal_single_refreshes(spark, workdir, loads):
+    raw = loads[1].unionByName(loads[2])
+    tables, single = (incremental.LoanTables(spark, f"{workdir}/{name}", ids_per_bucket=5000) for name in ("together", "single"))
+    for t in (tables, single):
+        t.refresh(loads[0], DAY)
+    changes = incremental.apply_loads(tables, raw, DAY).cache()
+    times = [r[0] for r in raw.select("_loaded_at").distinct().orderBy("_loaded_at").collect()]
+    assert len(times) > 2 and len(os.listdir(f"{tables.root}/mart")) == 2  # one refresh for all loads
+    for at in times:
+        want = single.refresh(raw.where(F.col("_loaded_at") == silver.timestamp_literal(at)), DAY)
+        got = changes.where(F.col("loaded_at") == silver.timestamp_literal(at)).drop("loaded_at")
+        assert sorted(map(repr, got.select(want.columns).collect())) == sorted(map(repr, want.collect()))
+        assert _same(tables.vintage_mart(DAY, load=at), single.vintage_mart(DAY))
+    assert _same(tables.fact(DAY), single.fact(DAY))
+
+
 def test_changes_of_single_loans(spark):
     # Invented Silver rows: one loan moves to another quarter, one defaults, one stays, one fails a rule, one is new.
     flags = {f: F.lit(True) for f in silver.FLAG_COLUMNS}
