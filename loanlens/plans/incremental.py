@@ -178,7 +178,8 @@ class LoanTables:
 
         def stored(df: DataFrame, table: str, by_bucket: bool = False) -> DataFrame:
             path = f"{self.root}/{table}/version={version}"
-            writer = df.repartition("bucket").write.partitionBy("bucket") if by_bucket else df.write
+            # Large buckets are written by several tasks, small ones by one.
+            writer = df.hint("rebalance", "bucket").write.partitionBy("bucket") if by_bucket else df.write
             writer.parquet(path)
             return spark.read.schema(df.schema).parquet(path)
 
