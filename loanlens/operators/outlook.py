@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from loanlens.functions import rules
 from loanlens.operators import analytics, gold
-from loanlens.operators.payments import month_end_states
+from loanlens.operators.payments import delinquency_state
 
 PERFORMING_MONTHS, TROUBLED_MONTHS = 12, 36
 
@@ -46,18 +46,27 @@ def cash_flow_forecast(star: DataFrame, as_of: dt.date = rules.DEFAULT_AS_OF) ->
 
 
 def default_shares(payments: DataFrame, as_of: dt.date = rules.DEFAULT_AS_OF) -> DataFrame:
-    """(state, months, pd): of the loans in a state so many months before the last month end, the share in default since."""
+    """(state, months, pd): of the loans in a state so many months before the last month end, the share in default since.
+
+    States are those of `month_end_states`. The earliest open instalment sets a loan's state, so a few minima over its instalments
+    tell it at one month end, and whether any open one ever waited long enough for a default; no loan's months are listed.
+    """
     last = (as_of + dt.timedelta(1)).replace(day=1) - dt.timedelta(1)
     at = lambda months: F.last_day(F.add_months(F.lit(last), -months))
-    states = month_end_states(payments, as_of).where(F.col("month_end") >= at(TROUBLED_MONTHS))
-    horizons = (PERFORMING_MONTHS, TROUBLED_MONTHS)
-    loans = states.groupBy("loan_id").agg(
-        F.max(F.when(F.col("state") == "Default", F.col("month_end"))).alias("defaulted"),
-        *[F.max(F.when(F.col("month_end") == at(m), F.col("state"))).alias(f"state_{m}") for m in horizons])
-    starts = loans.select("defaulted", F.inline(F.array(*[
-        F.struct(F.col(f"state_{m}").alias("state"), F.lit(m).alias("months"), at(m).alias("start")) for m in horizons])))
-    later = F.coalesce(F.col("defaulted") > F.col("start"), F.lit(False))
-    return starts.where("state is not null").groupBy("state", "months").agg((F.count_if(later) / F.count("*")).alias("pd"))
+    horizons, due = (PERFORMING_MONTHS, TROUBLED_MONTHS), F.col("due_on")
+    open_until = F.coalesce(F.last_day(F.add_months("paid_on", -1)), F.lit(last))  # the last month end before it was paid
+    in_default = lambda day, since: delinquency_state(F.datediff(day, since)) == "Default"
+    first_due = lambda condition: F.min(F.when(condition, due))
+    loans = payments.where("due_on is not null").groupBy("loan_id").agg(
+        F.min("due_on").alias("first"), F.least(F.last_day(F.max("due_on")), F.lit(last)).alias("end"),
+        *[first_due((due <= at(m)) & (open_until >= at(m))).alias(f"open_{m}") for m in horizons],
+        *[first_due(in_default(open_until, due) & (open_until > at(m))).alias(f"lost_{m}") for m in horizons])
+    starts = loans.select("first", "end", F.inline(F.array(*[
+        F.struct(F.lit(m).alias("months"), at(m).alias("start"), F.col(f"open_{m}").alias("open"), F.col(f"lost_{m}").alias("lost")) for m in horizons])))
+    later = (F.col("end") > F.col("start")) & F.col("lost").isNotNull() & in_default(F.col("end"), F.col("lost"))
+    state = delinquency_state(F.datediff("start", "open"))
+    return (starts.where("start between first and end").groupBy(state.alias("state"), "months")
+            .agg((F.count_if(later) / F.count("*")).alias("pd")))
 
 
 def loan_loss_provision(star: DataFrame, payments: DataFrame, as_of: dt.date = rules.DEFAULT_AS_OF) -> DataFrame:

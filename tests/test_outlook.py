@@ -2,6 +2,7 @@
 
 import datetime as dt
 import itertools
+import random
 from collections import Counter, defaultdict
 from decimal import Decimal
 from statistics import NormalDist
@@ -77,6 +78,34 @@ def test_provision_follows_the_histories(spark, odd):
         assert (float(r.exposure), r.pd, r.lgd, r.provision) == pytest.approx((float(exposure), chance, lgd, float(exposure) * chance * lgd))
 
 
+def test_default_shares_of_random_histories(spark):
+    from loanlens.operators.payments import month_end_states
+    # Invented loans that pay early, late, on the last day of a month or never.
+    draw, rows = random.Random(5), []
+    for loan in range(400):
+        first, unpaid = draw.randrange(60), draw.random() * 0.3
+        for k in range(first, first + draw.randrange(1, 50)):
+            due = dt.date(2016 + k // 12, k % 12 + 1, draw.choice((1, 15, 28)))
+            paid = None if draw.random() < unpaid else due + dt.timedelta(draw.choice((-40, 0, 3, 16, 30, 90, 150, 400)))
+            if paid and draw.random() < 0.2:
+                paid = paid.replace(day=1) - dt.timedelta(1)
+            rows.append((str(loan), due, paid))
+    payments = spark.createDataFrame(rows, "loan_id string, due_on date, paid_on date")
+    histories = defaultdict(dict)
+    for r in month_end_states(payments).collect():
+        histories[r.loan_id][r.month_end] = r.state
+    want = defaultdict(list)
+    for months, start in ((12, dt.date(2020, 5, 31)), (36, dt.date(2018, 5, 31))):
+        for h in histories.values():
+            if start in h:
+                want[h[start], months].append(any(m > start and s == "Default" for m, s in h.items()))
+    shares = outlook.default_shares(payments)
+    assert {(r.state, r.months): r.pd for r in shares.collect()} == {k: pytest.approx(sum(v) / len(v)) for k, v in want.items()}
+    assert len(want) == 10
+    # No task sorts whole payment histories.
+    assert "Window" not in shares._jdf.queryExecution().executedPlan().toString()
+
+
 STAR = "grade string, is_default int, net_loss_amount decimal(18,2), loan_amnt decimal(18,2), outstanding_principal decimal(18,2)"
 
 
