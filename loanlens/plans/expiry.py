@@ -52,13 +52,13 @@ class BuildKeeper:
     root: str
     made: dict[str, bool] = field(default_factory=dict)  # by folder: whether it is still being written
 
-    def publish(self, bronze: DataFrame, as_of: dt.date = rules.DEFAULT_AS_OF) -> publish.PublishedBuild:
+    def publish(self, bronze: DataFrame, as_of: dt.date = rules.DEFAULT_AS_OF, cleaned: DataFrame | None = None) -> publish.PublishedBuild:
         """As `publish_layers`, in a folder that this keeper may remove later."""
         run_id = publish.new_run_id()
         folder = publish.run_folder(self.root, run_id)
         self.made[folder] = True
         try:
-            return publish.publish_layers(self.spark, bronze, self.root, as_of, run_id=run_id)
+            return publish.publish_layers(self.spark, bronze, self.root, as_of, run_id=run_id, **({} if cleaned is None else {"cleaned": cleaned}))
         finally:
             self.made[folder] = False
 

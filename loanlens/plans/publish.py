@@ -75,12 +75,14 @@ def published_tables(spark: SparkSession, output_root: str) -> dict[str, DataFra
 def publish_layers(spark: SparkSession, bronze: DataFrame, output_root: str,
                    as_of: dt.date = rules.DEFAULT_AS_OF, fail_on_violation: bool = True,
                    run_id: str | None = None,
-                   adjust: Mapping[str, Callable[[DataFrame], DataFrame]] | None = None) -> PublishedBuild:
+                   adjust: Mapping[str, Callable[[DataFrame], DataFrame]] | None = None,
+                   cleaned: DataFrame | None = None) -> PublishedBuild:
     """Rebuilds Silver and the nine Gold tables in a new folder and publishes them if they pass all assertions.
 
     Returns the tables (read back from storage), one audit row per model and the assertion
     results. A build that fails an assertion is never published; it raises BuildAssertionError too if
     `fail_on_violation`. `adjust` holds last changes to Gold tables by name, made before they are written.
+    `cleaned` holds the Silver rows of `bronze` where they are known already.
     """
     run_id = run_id or new_run_id()
     run_dir = run_folder(output_root, run_id)
@@ -88,7 +90,10 @@ def publish_layers(spark: SparkSession, bronze: DataFrame, output_root: str,
 
     started = utc_now()
     silver_path = f"{run_dir}/silver/int_loans_cleaned"
-    written = write_counted(silver.clean_loans(bronze, as_of, processed_at=started), silver_path, accepted=F.count_if("is_dq_passed"))
+    if cleaned is None:
+        cleaned = silver.clean_loans(bronze, as_of)
+    cleaned = cleaned.withColumn("_silver_processed_at", silver.timestamp_literal(started))
+    written = write_counted(cleaned, silver_path, accepted=F.count_if("is_dq_passed"))
     for name, rows in (("INT_LOANS_CLEANED", written["rows"]), ("STG_LOANS", written["accepted"]),
                        ("STG_LOANS_REJECTED", written["rows"] - written["accepted"])):
         counts[name] = ("SILVER", rows, started, utc_now())

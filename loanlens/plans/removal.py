@@ -2,7 +2,8 @@
 
 Bronze and the payments are stored in parts, one for each load. A removal first notes what must go. It then rewrites only
 the parts that hold such rows, rebuilds Silver and Gold from what is left, and logs itself. Readers see the parts
-change by one small write and the built tables by another. The note stays: later loads pass by it, so that nothing comes back,
+change by one small write and the built tables by another. If the current build was made from the stored rows, only loans that lose
+the record that counts are cleaned anew. The note stays: later loads pass by it, so that nothing comes back,
 and `resume` completes a removal that was stopped.
 
 Borrowers are noted and logged as hashes with a `secret` that is kept elsewhere, never by their ids.
@@ -23,10 +24,11 @@ from loanlens.functions import rules
 from loanlens.operators import audit, silver
 from loanlens.plans.expiry import BuildKeeper
 from loanlens.plans.layers import utc_now
-from loanlens.plans.publish import published_tables
+from loanlens.plans.publish import current_build, published_tables, stored_tables
 from loanlens.session import path_exists
 
-BRONZE, PAYMENTS, WITHDRAWN = "loans_raw", "loan_payments", "withdrawn_loans"
+BRONZE, PAYMENTS, WITHDRAWN, SILVER = "loans_raw", "loan_payments", "withdrawn_loans", "int_loans_cleaned"
+FEW = 1_000_000  # keys that every task may hold
 LAYERS = {"INT_LOANS_CLEANED": "SILVER", "STG_LOANS": "SILVER", "STG_LOANS_REJECTED": "SILVER", "FCT_LOANS": "GOLD"}
 
 
@@ -40,6 +42,12 @@ def _counts(tables: Mapping[str, DataFrame]) -> DataFrame:
         F.lit(LAYERS.get(name, "BRONZE")).alias("layer"), F.lit(name).alias("table_name"), "rows") for name, df in tables.items()])
 
 
+def _sent(keys: DataFrame) -> DataFrame | None:
+    """`keys`, None without any; up to FEW are sent to all tasks, so that wide rows needn't be shuffled to meet them."""
+    count = keys.limit(FEW + 1).count()
+    return (F.broadcast(keys) if count <= FEW else keys) if count else None
+
+
 @dataclass
 class LoanStore:
     """Bronze rows, payments, their builds and the audit ledger under `root`. Loads and removals run one at a time."""
@@ -63,6 +71,7 @@ class LoanStore:
 
     _PARTS = "number bigint, parts map<string, array<string>>"
     _REMOVALS = "removal string, source_file string, event string"
+    _BUILT = "run_dir string, parts array<string>"
 
     def _parts(self) -> tuple[int, dict[str, list[str]]]:
         newest = self._log("parts", self._PARTS).agg(F.max_by(F.struct("number", "parts"), "number")).first()[0]
@@ -104,12 +113,44 @@ class LoanStore:
         """`rows` and whether each is `_gone`: it belongs to a withdrawn file, an erased borrower or one of their loans."""
         columns, loan = rows.columns, "id" if table == BRONZE else "loan_id"
         marks = {"_loan": (self._erased("loan", "_loan"), self._hash("loan", loan))}
-        if table == BRONZE:
+        if table in (BRONZE, SILVER):
             marks["_member"] = (self._erased("member", "_member"), self._hash("member", "member_id"))
             marks["_file"] = (self.withdrawn_files().select(F.col("path").alias("_file_key"), F.lit(True).alias("_file")), F.col("_source_file"))
+        found = []
         for flag, (keys, key) in marks.items():
-            rows = rows.join(keys, key == F.col(f"{flag}_key"), "left")
-        return rows.select(*columns, F.coalesce(*marks, F.lit(False)).alias("_gone"))
+            if (keys := _sent(keys)) is not None:
+                rows = rows.join(keys, key == F.col(f"{flag}_key"), "left")
+                found.append(flag)
+        return rows.select(*columns, F.coalesce(*found, F.lit(False)).alias("_gone"))
+
+    # Builds
+
+    def build(self, as_of: dt.date = rules.DEFAULT_AS_OF) -> None:
+        """Builds Silver and Gold from the stored rows and publishes them."""
+        self._publish(as_of)
+
+    def _publish(self, as_of: dt.date, *cleaned: DataFrame) -> None:
+        built = self.keeper.publish(self.rows(BRONZE), as_of, *cleaned)
+        self._note("built", [(built.run_dir, self._parts()[1][BRONZE])], self._BUILT)
+
+    def _built_silver(self) -> DataFrame | None:
+        """Silver of the current build, if that was made from the rows as they are stored now."""
+        built = self._log("built", self._BUILT)
+        if built.isEmpty():
+            return None
+        run_dir = current_build(self.spark, self.keeper.root)
+        made_from = built.where(F.col("run_dir") == run_dir).first()
+        same = made_from is not None and set(made_from.parts) == set(self._parts()[1][BRONZE])
+        return stored_tables(self.spark, run_dir)[SILVER] if same else None
+
+    def _silver_left(self, before: DataFrame, as_of: dt.date) -> DataFrame:
+        """Silver after a removal. A loan whose counting record stays keeps its row; the others fall back to what is left of them."""
+        marked = self._marked(SILVER, before)
+        left = silver.as_of_day(marked.where(~F.col("_gone")).drop("_gone"), as_of)
+        lost = _sent(marked.where("_gone").select("loan_id"))
+        if lost is None:
+            return left
+        return left.unionByName(silver.clean_loans(self.rows(BRONZE).join(lost, F.col("id") == F.col("loan_id"), "left_semi"), as_of))
 
     # Removals
 
@@ -119,7 +160,7 @@ class LoanStore:
     def _complete(self, removal: str, as_of: dt.date) -> None:
         """Rewrites what holds marked rows, rebuilds the layers, logs the removal and notes its end."""
         started, found = utc_now(), self._log("removals", self._REMOVALS).where(F.col("removal") == removal).first()
-        number, parts = self._parts()
+        before, (number, parts) = self._built_silver(), self._parts()
         for table in parts:
             marked = self._marked(table, self._stored(table))
             hit = {r.part for r in marked.where("_gone").select("part").distinct().collect()}
@@ -127,7 +168,7 @@ class LoanStore:
                 left = marked.where(F.col("part").isin(list(hit)) & ~F.col("_gone")).drop("part", "_gone")
                 parts[table] = [p for p in parts[table] if p not in hit] + [self._write(table, left)]
         self._note("parts", [(number + 1, parts)], self._PARTS)
-        self.keeper.publish(self.rows(BRONZE), as_of)
+        self._publish(as_of, *([] if before is None else [self._silver_left(before, as_of)]))
         counts = self.spark.read.parquet(f"{self.root}/removed/{removal}/counts")
         what = "WITHDRAWN" if found.source_file else "ERASED"
         ended = utc_now()
@@ -157,7 +198,8 @@ class LoanStore:
         removal, bronze = uuid.uuid4().hex, self.rows(BRONZE)
         rows = bronze.where(F.col("_source_file") == source_file)
         loans = rows.where("id is not null").groupBy(F.col("id").alias("loan_id")).agg(F.count("*").alias("rows_removed"))
-        judged = silver.clean_loans(bronze.join(loans, F.col("id") == F.col("loan_id"), "left_semi"), as_of)
+        sent = _sent(loans.select("loan_id"))
+        judged = silver.clean_loans(bronze.limit(0) if sent is None else bronze.join(sent, F.col("id") == F.col("loan_id"), "left_semi"), as_of)
         self.add(WITHDRAWN, loans.join(judged.select("loan_id", _state().alias("state_before")), "loan_id").withColumn("removal", F.lit(removal)))
         _counts({"LOANS_RAW": rows}).write.parquet(f"{self.root}/removed/{removal}/counts")
         self._begin(removal, source_file)

@@ -64,6 +64,24 @@ def test_loans_of_a_withdrawn_file(spark, odd):
         assert got == {k: (n, states[0][k][0], *states[1].get(k, ("absent", None))) for k, n in removed.items()} != {}
 
 
+def test_removal_from_a_current_build(spark, odd, workdir):
+    raw = read_table(spark, odd, "loans_raw")
+    file = raw.agg(F.max(F.struct("_loaded_at", "_source_file"))).first()[0]._source_file
+    store = removal.LoanStore(spark, workdir)
+    store.add(removal.BRONZE, raw)
+    store.build(DAY)
+    before = store._built_silver()
+    assert before is not None
+    store._begin("one", file)
+    # Few marks are sent to the rows, which stay where they are.
+    assert "Exchange hashpartitioning(_source_file" not in store._marked(removal.BRONZE, raw)._jdf.queryExecution().executedPlan().toString()
+    removal._counts({"LOANS_RAW": raw.where(F.col("_source_file") == file)}).write.parquet(f"{workdir}/removed/one/counts")
+    assert store.resume(DAY) == ["one"]
+    assert_built_from(spark, store, raw.where(F.col("_source_file") != file))
+    store.add(removal.BRONZE, raw.limit(5))
+    assert store._built_silver() is None  # the build doesn't know the new rows
+
+
 def test_erased_borrowers(spark, odd, workdir):
     raw, payments = read_table(spark, odd, "loans_raw"), read_table(spark, odd, "loan_payments")
     store = removal.LoanStore(spark, workdir, secret="invented for the test")
