@@ -391,7 +391,7 @@ def erase_borrowers(spark: SparkSession, folder: str, requests: DataFrame | None
         requests = raw.where(F.col("member_id").endswith("00")).select("member_id").distinct()
     store.add(removal.BRONZE, raw)
     store.add(removal.PAYMENTS, read_table(spark, folder, "loan_payments"))
-    store.keeper.publish(store.rows(removal.BRONZE), AS_OF)
+    store.build(AS_OF)
     return store.erase_borrowers(requests, AS_OF)
 
 
