@@ -2,8 +2,9 @@
 
 `clean_loans` is the whole chain as one Catalyst plan. Its only shuffle is the hash partitioning
 on the loan id that keeps each loan's latest record; Spark applies the top-1 limit on both sides
-of that shuffle, so a loan delivered many times still sends one row per map task. Everything
-after the shuffle is a narrow projection that stays in whole-stage codegen.
+of that shuffle, so a loan delivered many times still sends one row per map task. Text is parsed
+before the shuffle: typed rows are smaller to sort and send, and every band, key and rule after it
+reads parsed values instead of parsing them again.
 
 Order matters: de-duplication comes before validation, so a newer bad record replaces an older
 good one and sends the loan to quarantine.
@@ -44,6 +45,9 @@ SILVER_SOURCE_FIELDS = (
     "earliest_cr_line", "_source_file", "_loaded_at",
 )
 
+# Text that no rule, band or key reads; it is cleaned for the latest records only.
+UNJUDGED_TEXT = ("emp_title", "title", "zip_code", "sub_grade", "hardship_flag", "debt_settlement_flag")
+
 FLAG_COLUMNS = tuple(flag for flag, _ in rules.QUALITY_RULES)
 
 # Final Silver layout (int_loans_cleaned), in order.
@@ -89,8 +93,8 @@ NULL_MARK = "\u0001"
 @per_jvm
 def record_digest() -> Column:
     """MD5 of a record's Silver fields, each NULL written as U+0001, joined by U+001F."""
-    return F.md5(F.concat_ws(FIELD_SEPARATOR, *[F.coalesce(F.col(f), F.lit(NULL_MARK))
-                                                for f in TIEBREAK_FIELDS]))
+    fields = F.transform(F.array(*TIEBREAK_FIELDS), lambda field: F.coalesce(field, F.lit(NULL_MARK)))
+    return F.md5(F.array_join(fields, FIELD_SEPARATOR))
 
 
 def latest_order_struct() -> Column:
@@ -227,17 +231,18 @@ def quality_flags(c: dict[str, Column], as_of: dt.date = rules.DEFAULT_AS_OF) ->
 
 def verdict_columns(flags: dict[str, Column]) -> dict[str, Column]:
     """The overall verdict and the failed reason codes in rule order, joined by ', '."""
-    reasons = F.array_compact(F.array(*[F.when(~flags[flag], F.lit(code))
-                                        for flag, code in rules.QUALITY_RULES]))
     return {
         "is_dq_passed": reduce(and_, [flags[f] for f in FLAG_COLUMNS]),
-        "dq_fail_reasons": F.array_join(reasons, ", "),
+        "dq_fail_reasons": F.concat_ws(", ", *[F.when(~flags[flag], F.lit(code)) for flag, code in rules.QUALITY_RULES]),
     }
 
 
 @per_jvm
-def _silver_expressions(as_of: dt.date, scale: int) -> dict[str, Column]:
+def _silver_expressions(as_of: dt.date, scale: int, parsed: bool = False) -> dict[str, Column]:
     std = standardized_columns(scale)
+    if parsed:
+        std = {name: c if name in UNJUDGED_TEXT else F.col(name) for name, c in std.items()}
+        std["dti"] = F.coalesce(F.col("dti_raw"), F.lit(0).cast(f"decimal(18,{scale})"))
     enr = enriched_columns(std, as_of)
     flags = quality_flags(std, as_of)
     return {**std, **enr, **flags, **verdict_columns(flags),
@@ -245,24 +250,31 @@ def _silver_expressions(as_of: dt.date, scale: int) -> dict[str, Column]:
 
 
 def silver_columns(as_of: dt.date = rules.DEFAULT_AS_OF, processed_at: dt.datetime | None = None,
-                   scale: int = 2) -> dict[str, Column]:
-    """All 84 Silver expressions over de-duplicated Bronze fields, in Silver order."""
-    every = {**_silver_expressions(as_of, scale),
+                   scale: int = 2, parsed: bool = False) -> dict[str, Column]:
+    """All 84 Silver expressions in Silver order, over Bronze fields or, if `parsed`, over `latest_parsed`."""
+    every = {**_silver_expressions(as_of, scale, parsed),
              "_silver_processed_at": timestamp_literal(processed_at)}
     return {name: every[name] for name in SILVER_COLUMNS}
 
 
+def latest_parsed(raw: DataFrame, key: str | list[str] = "id", scale: int = 2) -> DataFrame:
+    """The `standardized_columns` of the records that `dedupe_latest` keeps, without `dti` and with `UNJUDGED_TEXT` as delivered."""
+    columns = {n: F.col(n) if n in UNJUDGED_TEXT else c for n, c in standardized_columns(scale).items() if n != "dti"}
+    parsed = select_loan_columns(raw).select(*[c.alias(n) for n, c in columns.items()], record_digest().alias("_digest"))
+    return latest_per_key(parsed, key, [F.col("_loaded_at"), F.col("_source_file"), F.col("_digest")])
+
+
 def clean_loans(raw: DataFrame, as_of: dt.date = rules.DEFAULT_AS_OF,
                 processed_at: dt.datetime | None = None, scale: int = 2) -> DataFrame:
     """int_loans_cleaned: one row per loan id, the 84 Silver columns in order."""
-    latest = dedupe_latest(select_loan_columns(raw))
-    return latest.select(*[c.alias(n) for n, c in silver_columns(as_of, processed_at, scale).items()])
+    columns = silver_columns(as_of, processed_at, scale, parsed=True)
+    return latest_parsed(raw, scale=scale).select(*[c.alias(n) for n, c in columns.items()])
 
 
 def clean_deliveries(raw: DataFrame, as_of: dt.date = rules.DEFAULT_AS_OF) -> DataFrame:
     """As `clean_loans`, but one row per loan and load: its latest record of that load."""
-    latest = dedupe_latest(select_loan_columns(raw), ["id", "_loaded_at"])
-    return latest.select(*[c.alias(n) for n, c in silver_columns(as_of).items()])
+    latest = latest_parsed(raw, ["id", "_loaded_at"])
+    return latest.select(*[c.alias(n) for n, c in silver_columns(as_of, parsed=True).items()])
 
 
 def as_of_day(silver: DataFrame, as_of: dt.date) -> DataFrame:

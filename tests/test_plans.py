@@ -42,3 +42,8 @@ def test_reports_have_no_join_and_prune_columns(spark, sf001, name):
 def test_latest_record_uses_window_group_limit(spark, sf001):
     plan = _plan(jobs.quality_verdicts(spark, sf001))
     assert plan.count("WindowGroupLimit") >= 1
+
+
+def test_loans_are_parsed_once_before_the_shuffle(spark, sf001):
+    after, before = _plan(jobs.silver_build(spark, sf001)).split("Exchange", 1)
+    assert "try_cast(annual_inc" in before and "try_cast(annual_inc" not in after
